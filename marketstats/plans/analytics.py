@@ -8,6 +8,7 @@ from marketstats.operators import liquidity, profile, quality, returns as ret, s
 from marketstats.operators.model import market_beta
 from marketstats.operators.sketches import daily_median_return, return_quantiles
 from marketstats.plans import inputs
+from marketstats.plans.inputs import CURRENT_BARS_SQL, RETURN_SQL, RETURNS_SQL, sql_exact_mean, sql_round
 from marketstats.sources.tables import read_prices
 
 
@@ -124,3 +125,162 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_median_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_median_return(inputs.returns(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+
+_CENTS = "CAST(ROUND(return * 100) AS BIGINT)"
+
+PRICE_RETURNS_SQL = f"SELECT *, {RETURN_SQL} AS return FROM daily_prices"
+
+DAILY_MEAN_RETURN_SQL = f"""WITH {RETURNS_SQL}
+SELECT date, {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS daily_return
+FROM returns GROUP BY date ORDER BY date"""
+
+MARKET_BREADTH_SQL = f"""WITH {RETURNS_SQL}
+SELECT date, COUNT(*) FILTER (WHERE return > 0) AS advancing,
+       COUNT(*) FILTER (WHERE return < 0) AS declining,
+       COUNT(*) FILTER (WHERE return = 0) AS unchanged,
+       COUNT(*) FILTER (WHERE return IS NULL) AS missing
+FROM returns GROUP BY date"""
+
+DAILY_RETURN_DISPERSION_SQL = f"""WITH {RETURNS_SQL}
+SELECT date, COUNT(return) AS n, {sql_round('STDDEV_SAMP(return)')} AS dispersion
+FROM returns GROUP BY date"""
+
+SECTOR_DAILY_RETURN_SQL = f"""WITH {RETURNS_SQL}
+SELECT s.sector, r.date, {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS daily_return,
+       COUNT(return) AS tickers
+FROM returns r JOIN securities s ON r.ticker = s.ticker GROUP BY s.sector, r.date"""
+
+CLOSE_TO_CLOSE_RETURNS_SQL = f"""WITH {CURRENT_BARS_SQL},
+p AS (SELECT ticker, date, close, LAG(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close
+      FROM current_bars)
+SELECT ticker, date, close, prev_close,
+  CASE WHEN prev_close IS NULL OR close IS NULL OR prev_close = 0 THEN NULL
+       ELSE {sql_round('(close - prev_close) / prev_close * 100')} END AS ctc_return
+FROM p"""
+
+_TRADED_VALUE_ROWS_CTE = f"""{CURRENT_BARS_SQL},
+v AS (SELECT ticker, date, close, volume,
+        AVG(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)
+          AS avg_volume
+      FROM current_bars),
+tv AS (SELECT *, CAST(TRUNC(close * avg_volume) AS BIGINT) AS frequency FROM v)"""
+
+TRADED_VALUE_ROWS_SQL = f"WITH {_TRADED_VALUE_ROWS_CTE} SELECT * FROM tv"
+
+TICKER_TRADED_VALUE_SQL = f"""WITH {_TRADED_VALUE_ROWS_CTE}
+SELECT ticker, CAST(SUM(frequency) AS BIGINT) AS total_frequency FROM tv GROUP BY ticker"""
+
+MOST_TRADED_SQL = f"""WITH {_TRADED_VALUE_ROWS_CTE},
+t AS (SELECT ticker, CAST(SUM(frequency) AS BIGINT) AS total_frequency FROM tv GROUP BY ticker)
+SELECT CAST(row_number() OVER (ORDER BY total_frequency DESC NULLS LAST, ticker) AS INTEGER) AS position,
+       ticker, total_frequency
+FROM t ORDER BY position LIMIT 20"""
+
+MOST_TRADED_BY_YEAR_SQL = f"""WITH {_TRADED_VALUE_ROWS_CTE},
+t AS (SELECT CAST(YEAR(date) AS INTEGER) AS year, ticker, CAST(SUM(frequency) AS BIGINT) AS total_frequency
+      FROM tv GROUP BY 1, 2),
+r AS (SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY total_frequency DESC NULLS LAST, ticker)
+        AS INTEGER) AS position, ticker, total_frequency FROM t)
+SELECT * FROM r WHERE position <= 10"""
+
+EXCHANGE_TRADED_VALUE_SQL = f"""WITH {_TRADED_VALUE_ROWS_CTE}
+SELECT s.exchange, CAST(YEAR(tv.date) AS INTEGER) AS year, e.currency,
+       CAST(SUM(frequency) AS BIGINT) AS total_frequency, COUNT(DISTINCT tv.ticker) AS tickers
+FROM tv JOIN securities s ON tv.ticker = s.ticker LEFT JOIN exchanges e ON s.exchange = e.exchange
+GROUP BY 1, 2, 3"""
+
+_YEARLY_CTE = f"""{RETURNS_SQL},
+y AS (SELECT CAST(YEAR(date) AS INTEGER) AS year, ticker,
+        {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS average_return,
+        {sql_round('STDDEV_SAMP(return)')} AS stddev
+      FROM returns GROUP BY 1, 2),
+ys AS (SELECT *, {sql_round('stddev * SQRT(252)')} AS annualized_volatility FROM y)"""
+
+YEARLY_RETURN_STATS_SQL = f"WITH {_YEARLY_CTE} SELECT * FROM ys"
+
+MOST_VOLATILE_SQL = f"""WITH {_YEARLY_CTE}
+SELECT CAST(row_number() OVER (ORDER BY annualized_volatility DESC NULLS LAST, year, ticker) AS INTEGER)
+         AS position, year, ticker, average_return, stddev, annualized_volatility
+FROM ys ORDER BY position LIMIT 20"""
+
+MOST_VOLATILE_BY_SECTOR_SQL = f"""WITH {_YEARLY_CTE},
+r AS (SELECT s.sector, ys.year, CAST(row_number() OVER (PARTITION BY s.sector, ys.year
+        ORDER BY annualized_volatility DESC NULLS LAST, ys.ticker) AS INTEGER) AS position,
+        ys.ticker, annualized_volatility
+      FROM ys JOIN securities s ON ys.ticker = s.ticker)
+SELECT * FROM r WHERE position <= 5"""
+
+ROLLING_VOLATILITY_SQL = f"""WITH {RETURNS_SQL},
+r AS (SELECT ticker, date, return,
+        {sql_round('STDDEV_SAMP(return) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)')}
+          AS rolling_stddev
+      FROM returns)
+SELECT *, {sql_round('rolling_stddev * SQRT(252)')} AS annualized_volatility FROM r"""
+
+TICKER_SUMMARY_SQL = f"""WITH {_TRADED_VALUE_ROWS_CTE},
+r AS (SELECT ticker, date, {RETURN_SQL} AS return FROM current_bars),
+a AS (SELECT ticker, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS bars,
+        COUNT(*) FILTER (WHERE return IS NULL) AS missing_returns,
+        {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS mean_return
+      FROM r GROUP BY ticker),
+f AS (SELECT ticker, CAST(SUM(frequency) AS BIGINT) AS total_frequency FROM tv GROUP BY ticker)
+SELECT a.*, f.total_frequency FROM a JOIN f USING (ticker)"""
+
+TICKER_MARKET_BETA_SQL = f"""WITH {RETURNS_SQL},
+d AS (SELECT date, {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS daily_return
+      FROM returns GROUP BY date),
+p AS (SELECT r.ticker, d.daily_return AS x, r.return AS y FROM returns r JOIN d USING (date)
+      WHERE r.return IS NOT NULL AND d.daily_return IS NOT NULL),
+s AS (SELECT ticker, COUNT(*) AS n, COVAR_POP(x, y) AS c, VAR_POP(x) AS v FROM p GROUP BY ticker),
+t AS (SELECT DISTINCT ticker FROM current_bars)
+SELECT t.ticker, COALESCE(s.n, 0) AS n, CASE WHEN s.n >= 20 AND s.v <> 0 THEN s.c / s.v END AS beta
+FROM t LEFT JOIN s USING (ticker)"""
+
+LISTING_WINDOW_VIOLATIONS_SQL = f"""WITH {CURRENT_BARS_SQL},
+j AS (SELECT b.ticker, b.date, s.ticker AS known, s.listed_on, s.delisted_on
+      FROM current_bars b LEFT JOIN securities s ON b.ticker = s.ticker),
+i AS (SELECT ticker, date, CASE WHEN known IS NULL THEN 'unknown_ticker'
+        WHEN date < listed_on THEN 'before_listing'
+        WHEN delisted_on IS NOT NULL AND date > delisted_on THEN 'after_delisting' END AS issue FROM j)
+SELECT * FROM i WHERE issue IS NOT NULL"""
+
+PRICE_GAPS_SQL = f"""WITH {CURRENT_BARS_SQL},
+span AS (SELECT b.ticker, s.exchange, MIN(b.date) AS first, MAX(b.date) AS last
+         FROM current_bars b JOIN securities s ON b.ticker = s.ticker GROUP BY 1, 2),
+sessions AS (SELECT DISTINCT exchange, date FROM market_days WHERE status IN ('open', 'half'))
+SELECT span.ticker, sessions.date FROM span JOIN sessions
+  ON sessions.exchange = span.exchange AND sessions.date BETWEEN span.first AND span.last
+WHERE NOT EXISTS (SELECT 1 FROM current_bars b WHERE b.ticker = span.ticker AND b.date = sessions.date)"""
+
+PRICE_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN ticker IS NULL THEN 'no_ticker'
+    WHEN open IS NULL OR close IS NULL THEN 'no_price'
+    WHEN open <= 0 OR close <= 0 THEN 'bad_price'
+    WHEN volume IS NULL OR volume < 0 THEN 'bad_volume'
+    WHEN high IS NOT NULL AND low IS NOT NULL AND high < low THEN 'bad_range'
+    WHEN DAYOFWEEK(date) IN (0, 6) THEN 'weekend' END AS reason
+  FROM daily_prices) q
+WHERE reason IS NOT NULL"""
+
+EARLIEST_PRICES_SQL = f"""WITH {CURRENT_BARS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY date, ticker) AS INTEGER) AS position,
+       date, ticker, open, high, low, close, volume, loaded_at
+FROM current_bars ORDER BY date, ticker LIMIT 20"""
+
+PRICE_PROFILE_SQL = """
+SELECT 'date' AS "column", COUNT(date) AS count, NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev,
+       NULL::DOUBLE AS min, NULL::DOUBLE AS max,
+       strftime(MIN(date), '%Y-%m-%d') AS min_text, strftime(MAX(date), '%Y-%m-%d') AS max_text
+FROM daily_prices
+UNION ALL SELECT 'open', COUNT(open), AVG(open), STDDEV_SAMP(open), MIN(open), MAX(open), NULL, NULL FROM daily_prices
+UNION ALL SELECT 'high', COUNT(high), AVG(high), STDDEV_SAMP(high), MIN(high), MAX(high), NULL, NULL FROM daily_prices
+UNION ALL SELECT 'low', COUNT(low), AVG(low), STDDEV_SAMP(low), MIN(low), MAX(low), NULL, NULL FROM daily_prices
+UNION ALL SELECT 'close', COUNT(close), AVG(close), STDDEV_SAMP(close), MIN(close), MAX(close), NULL, NULL
+  FROM daily_prices
+UNION ALL SELECT 'volume', COUNT(volume), AVG(volume), STDDEV_SAMP(volume), MIN(volume), MAX(volume), NULL, NULL
+  FROM daily_prices
+UNION ALL SELECT 'ticker', COUNT(ticker), NULL, NULL, NULL, NULL, MIN(ticker), MAX(ticker) FROM daily_prices"""

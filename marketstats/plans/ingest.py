@@ -108,3 +108,19 @@ def price_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated bar table built from the whole feed."""
     table = ingest_feed(spark, read_prices(spark, data_dir), run_folder(spark, "price_feed_ingest"))
     return table.read()
+
+
+# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+
+CURATED_BARS_SQL = """
+WITH good AS (
+  SELECT * FROM daily_prices
+  WHERE ticker IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL AND open > 0 AND close > 0
+    AND volume IS NOT NULL AND volume >= 0 AND NOT (high IS NOT NULL AND low IS NOT NULL AND high < low)
+    AND DAYOFWEEK(date) NOT IN (0, 6))
+SELECT date, open, high, low, close, volume, ticker, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date
+    ORDER BY loaded_at DESC, close DESC, volume DESC, open DESC NULLS LAST, high DESC NULLS LAST,
+             low DESC NULLS LAST) AS rn
+  FROM good) t
+WHERE rn = 1"""

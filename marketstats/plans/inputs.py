@@ -29,3 +29,38 @@ def exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_days")
+
+
+# Reference SQL (DuckDB) for the inputs above, used by the tests to state independently what
+# the queries return. Spark rounds a double through its shortest decimal text, half away from
+# zero; sql_round does the same in DuckDB (and "+ 0.0" turns a negative zero into zero).
+def sql_round(expr: str, places: int = 2) -> str:
+    return (
+        f"(CAST(ROUND(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,18)), {places}) AS DOUBLE) + 0.0)"
+    )
+
+
+def sql_exact_mean(total: str, count: str) -> str:
+    """Exact mean of 2-place values given their sum in cents, rounded half away from zero."""
+    q = f"((2 * ABS({total}) + {count}) // (2 * {count}))"
+    return f"(CASE WHEN {count} > 0 THEN SIGN({total}) * {q} / 100.0 END)"
+
+
+RETURN_SQL = (
+    "CASE WHEN open IS NULL OR close IS NULL OR open = 0 THEN NULL ELSE "
+    + sql_round("(close - open) / open * 100")
+    + " END"
+)
+
+CURRENT_BARS_SQL = """
+current_bars AS (
+  SELECT date, open, high, low, close, volume, ticker, loaded_at FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ticker, date
+      ORDER BY loaded_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+               high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+    FROM daily_prices WHERE ticker IS NOT NULL) t
+  WHERE rn = 1)"""
+
+RETURNS_SQL = f"""{CURRENT_BARS_SQL},
+returns AS (SELECT *, {RETURN_SQL} AS return FROM current_bars)"""

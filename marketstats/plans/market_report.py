@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketstats.operators import liquidity, profile, volatility
 from marketstats.operators.bars import current_bars
 from marketstats.operators.returns import daily_mean_return, with_return
+from marketstats.plans.inputs import RETURNS_SQL
 from marketstats.sources.schemas import DAILY_SERIES_SCHEMA
 from marketstats.sources.sinks import write_table
 from marketstats.sources.tables import read_csv, read_prices
@@ -102,3 +103,8 @@ def daily_returns_store(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_mean_return(with_return(current_bars(read_prices(spark, data_dir))))
     out = run_folder(spark, "daily_returns")
     return store_daily_series(spark, daily, f"{out}/daily_parquet", f"{out}/daily_csv")
+
+
+# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+
+RETURNS_TABLE_SQL = f"WITH {RETURNS_SQL} SELECT * FROM returns"

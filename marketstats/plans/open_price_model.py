@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketstats.operators import model as m
 from marketstats.plans import inputs
+from marketstats.plans.inputs import CURRENT_BARS_SQL
 from marketstats.plans.market_report import store_returns_table
 from marketstats.sources.sinks import write_table
 from marketstats.sources.workspace import run_folder
@@ -176,3 +177,32 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, model = _fitted(spark, data_dir)
     path = save_model(model, f"{run_folder(spark, 'saved_model')}/model")
     return score_saved_model(path, rows)
+
+
+# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+
+_FEATURES_CTE = f"""{CURRENT_BARS_SQL},
+w AS (SELECT ticker, date, open, close,
+        LAG(open, 1, 0) OVER (PARTITION BY ticker ORDER BY date) AS prev_open,
+        LAG(close, 1, 0) OVER (PARTITION BY ticker ORDER BY date) AS prev_close,
+        SUM(CAST(ROUND(close * 1000000) AS BIGINT)) OVER f AS s,
+        COUNT(close) OVER f AS n
+      FROM current_bars
+      WINDOW f AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 30 PRECEDING AND CURRENT ROW)),
+features AS (SELECT ticker, date, open, close, prev_open, prev_close,
+        CASE WHEN n > 0 THEN SIGN(s) * ((2 * ABS(s) + n * 10000) // (2 * n * 10000)) / 100.0 END
+          AS avg_close_price
+      FROM w),
+model_rows AS (SELECT * FROM features WHERE prev_open <> 0 AND open IS NOT NULL
+        AND prev_close IS NOT NULL AND avg_close_price IS NOT NULL)"""
+
+PRICE_FEATURES_SQL = f"WITH {_FEATURES_CTE} SELECT * FROM features"
+
+MODEL_INPUT_ROWS_SQL = f"""WITH {_FEATURES_CTE}
+SELECT ticker, date, open AS label, [prev_open, prev_close, avg_close_price] AS features FROM model_rows"""
+
+TRAIN_TEST_ASSIGNMENT_SQL = f"""WITH {_FEATURES_CTE}
+SELECT ticker, date,
+  CASE WHEN ('0x' || substr(md5('42|' || ticker || '|' || strftime(date, '%Y-%m-%d')), 1, 8))::UBIGINT
+            < 0.75 * 4294967296 THEN 'train' ELSE 'test' END AS split
+FROM model_rows"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstats.operators import sketches, tape
 from marketstats.plans import inputs
+from marketstats.plans.inputs import CURRENT_BARS_SQL
 from marketstats.sources.tables import read_trades
 
 
@@ -52,3 +53,70 @@ def approx_distinct_tickers_per_day(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(read_trades(spark, data_dir))
+
+
+# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+
+CLEAN_TRADES_SQL = """
+messages AS (SELECT DISTINCT * FROM trades),
+per_trade AS (
+  SELECT trade_id, COALESCE(BOOL_OR(condition = 'C'), FALSE) AS cancelled,
+         COALESCE(BOOL_OR(condition = 'K'), FALSE) AS corrected, MIN(reported_at) AS first_reported_at
+  FROM messages GROUP BY trade_id),
+first_msg AS (
+  SELECT * FROM (
+    SELECT trade_id, ticker, ts, venue, row_number() OVER (PARTITION BY trade_id
+      ORDER BY reported_at, COALESCE(condition = 'K', FALSE), ticker NULLS FIRST, ts NULLS FIRST,
+               venue NULLS FIRST) AS rn
+    FROM messages) t WHERE rn = 1),
+last_msg AS (
+  SELECT * FROM (
+    SELECT trade_id, price, size, row_number() OVER (PARTITION BY trade_id
+      ORDER BY reported_at DESC, COALESCE(condition = 'K', FALSE) DESC, price DESC NULLS LAST,
+               size DESC NULLS LAST) AS rn
+    FROM messages) t WHERE rn = 1),
+clean AS (
+  SELECT p.trade_id, f.ticker, f.ts, l.price, l.size, f.venue, p.corrected, p.first_reported_at
+  FROM per_trade p JOIN first_msg f USING (trade_id) JOIN last_msg l USING (trade_id)
+  WHERE NOT p.cancelled)"""
+
+TRADE_TAPE_INGEST_SQL = f"WITH {CLEAN_TRADES_SQL} SELECT * FROM clean"
+
+_OHLC = """first(price ORDER BY ts, trade_id) AS open, MAX(price) AS high, MIN(price) AS low,
+       last(price ORDER BY ts, trade_id) AS close, SUM(size) AS volume, COUNT(*) AS trades"""
+
+TRADE_DAILY_BARS_SQL = f"""WITH {CLEAN_TRADES_SQL}
+SELECT ticker, CAST(timezone('UTC', ts) AS DATE) AS date, {_OHLC},
+       SUM(price * size) / SUM(size) AS vwap
+FROM clean GROUP BY 1, 2"""
+
+TRADE_MINUTE_BARS_SQL = f"""WITH {CLEAN_TRADES_SQL}
+SELECT ticker, date_trunc('minute', timezone('UTC', ts)) AS minute, {_OHLC}
+FROM clean GROUP BY 1, 2"""
+
+TRADE_TRADED_VALUE_SQL = f"""WITH {CLEAN_TRADES_SQL}
+SELECT ticker, SUM(size) AS volume, COUNT(*) AS trades, SUM(price * size) AS value,
+       SUM(price * size) / SUM(size) AS vwap
+FROM clean GROUP BY ticker"""
+
+VENUE_SHARE_SQL = f"""WITH {CLEAN_TRADES_SQL},
+v AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS date, venue, SUM(size) AS volume, COUNT(*) AS trades
+      FROM clean GROUP BY 1, 2)
+SELECT *, volume / SUM(volume) OVER (PARTITION BY date) AS share FROM v"""
+
+LATE_TRADE_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM trades WHERE condition IS NULL OR condition = 'O')
+SELECT venue, CAST(timezone('UTC', ts) AS DATE) AS date, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE epoch_us(reported_at) - epoch_us(ts) > 60000000) AS late,
+       COUNT(*) FILTER (WHERE CAST(timezone('UTC', reported_at) AS DATE) > CAST(timezone('UTC', ts) AS DATE))
+         AS next_day,
+       COUNT(*) FILTER (WHERE epoch_us(reported_at) - epoch_us(ts) > 60000000) / COUNT(*) AS late_share
+FROM o GROUP BY 1, 2"""
+
+BAR_RECONCILIATION_SQL = f"""WITH {CLEAN_TRADES_SQL}, {CURRENT_BARS_SQL},
+t AS (SELECT ticker, CAST(timezone('UTC', ts) AS DATE) AS date, {_OHLC} FROM clean GROUP BY 1, 2)
+SELECT t.ticker, t.date, t.open AS trade_open, b.open AS vendor_open, t.close AS trade_close,
+       b.close AS vendor_close, t.volume AS trade_volume, b.volume AS vendor_volume,
+       CASE WHEN b.close IS NULL OR b.close = 0 THEN NULL ELSE (t.close - b.close) / b.close END AS close_diff,
+       CASE WHEN b.volume IS NULL OR b.volume = 0 THEN NULL ELSE t.volume / b.volume END AS volume_ratio
+FROM t JOIN current_bars b ON t.ticker = b.ticker AND t.date = b.date"""
