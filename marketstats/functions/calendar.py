@@ -18,7 +18,7 @@ def trading_year(date: str | Column = "date", fmt: str | None = None) -> Column:
     """Calendar year of a date; a string is parsed with ``fmt`` and gives null when unparsable."""
     c = _col(date)
     if fmt is not None:
-        c = F.try_to_date(c.cast(StringType()), F.lit(fmt))
+        c = F.try_to_date(c.cast(StringType()), fmt)
     return F.year(c)
 
 
