@@ -9,6 +9,8 @@ every map task instead of landing whole in one reducer.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,9 @@ def clean_trades(tape: DataFrame) -> DataFrame:
     is_k = _flag(CORRECTION)
     first = F.min(F.struct("reported_at", is_k.alias("k"), "ticker", "ts", "venue"))
     last = F.max(F.struct("reported_at", is_k.alias("k"), "price", "size"))
-    trades = tape.groupBy("trade_id").agg(
+    # Most trades have a single message, so combining before the shuffle would save almost
+    # nothing; shuffling by trade_id first leaves one sort for the whole reduction.
+    trades = tape.repartition("trade_id").groupBy("trade_id").agg(
         first.alias("first"),
         last.alias("last"),
         F.max(_flag(CANCEL)).alias("cancelled"),
@@ -51,18 +55,34 @@ def clean_trades(tape: DataFrame) -> DataFrame:
     )
 
 
+# A long spans 2**64 values; shifting trade_id by 2**63 makes it non-negative.
+_ID_SPAN = 10**20
+_ID_SHIFT = 2**63
+
+
+def time_then_id(ts: str = "ts", trade_id: str = "trade_id") -> Column:
+    """One exact number ordered like (ts, trade_id): microseconds * 10**20 + shifted id.
+
+    A single fixed-width decimal keeps ``min_by``/``max_by`` in Spark's hash aggregate,
+    which combines map-side; an ordering struct would force a sort-based aggregate.
+    """
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    ident = F.col(trade_id).cast("decimal(38,0)") + F.lit(Decimal(_ID_SHIFT))
+    return (micros * F.lit(Decimal(_ID_SPAN)) + ident).cast("decimal(38,0)")
+
+
 def ohlc_bars(trades: DataFrame, period: Column, name: str) -> DataFrame:
     """Open, high, low, close, volume and trade count per (ticker, period).
 
     Open is the price at the earliest ts (tie: smallest trade_id), close at the latest ts
     (tie: largest trade_id). ``value`` is the sum of price * size.
     """
-    order = F.struct("ts", "trade_id", "price")
+    order = time_then_id()
     return trades.groupBy("ticker", period.alias(name)).agg(
-        F.min(order)["price"].alias("open"),
+        F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max(order)["price"].alias("close"),
+        F.max_by("price", order).alias("close"),
         F.sum("size").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
         F.sum(F.col("price") * F.col("size")).alias("value"),
