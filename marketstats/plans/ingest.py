@@ -77,7 +77,9 @@ class CuratedBarTable:
             stored = self.read_partitions(months)
         else:
             stored = self.spark.createDataFrame([], PRICE_SCHEMA)
-        merged = merge_bars(stored, good).withColumn(PARTITION, _month())
+        # Rebalancing on the partition column lets adaptive execution size the write tasks:
+        # small months are coalesced into one file, large ones split across tasks.
+        merged = merge_bars(stored, good).withColumn(PARTITION, _month()).hint("rebalance", PARTITION)
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         merged.write.partitionBy(PARTITION).parquet(staging)
         (
