@@ -25,25 +25,22 @@ def _flag(condition: str) -> Column:
     return F.coalesce(F.col("condition") == condition, F.lit(False))
 
 
-def clean_trades(tape: DataFrame) -> DataFrame:
-    """One row per live trade.
+def reduce_trades(tape: DataFrame) -> DataFrame:
+    """Per trade_id: the cleaned trade plus ``cancelled`` and ``last_reported_at``.
 
-    Trades with a cancel message are dropped. Ticker, ts and venue come from the earliest
-    reported message, price and size from the latest (a correction wins a tie on
-    ``reported_at``). ``corrected`` tells whether a correction exists.
+    Min and max merge in any order, so the same reduction also runs as a streaming
+    aggregation whose state is one small row per trade.
     """
     is_k = _flag(CORRECTION)
     first = F.min(F.struct("reported_at", is_k.alias("k"), "ticker", "ts", "venue"))
     last = F.max(F.struct("reported_at", is_k.alias("k"), "price", "size"))
-    # Most trades have a single message, so combining before the shuffle would save almost
-    # nothing; shuffling by trade_id first leaves one sort for the whole reduction.
-    trades = tape.repartition("trade_id").groupBy("trade_id").agg(
+    trades = tape.groupBy("trade_id").agg(
         first.alias("first"),
         last.alias("last"),
         F.max(_flag(CANCEL)).alias("cancelled"),
         F.max(is_k).alias("corrected"),
     )
-    return trades.where(~F.col("cancelled")).select(
+    return trades.select(
         "trade_id",
         F.col("first.ticker").alias("ticker"),
         F.col("first.ts").alias("ts"),
@@ -52,9 +49,31 @@ def clean_trades(tape: DataFrame) -> DataFrame:
         F.col("first.venue").alias("venue"),
         "corrected",
         F.col("first.reported_at").alias("first_reported_at"),
+        "cancelled",
+        F.col("last.reported_at").alias("last_reported_at"),
     )
 
 
+CLEAN_COLUMNS = ("trade_id", "ticker", "ts", "price", "size", "venue", "corrected", "first_reported_at")
+
+
+def live(trades: DataFrame) -> DataFrame:
+    """Reduced trades without the cancelled ones, in the clean-trade columns."""
+    return trades.where(~F.col("cancelled")).select(*CLEAN_COLUMNS)
+
+
+def clean_trades(tape: DataFrame) -> DataFrame:
+    """One row per live trade.
+
+    Trades with a cancel message are dropped. Ticker, ts and venue come from the earliest
+    reported message, price and size from the latest (a correction wins a tie on
+    ``reported_at``). ``corrected`` tells whether a correction exists.
+    """
+    # Most trades have a single message, so combining before the shuffle would save almost
+    # nothing; shuffling by trade_id first leaves one sort for the whole reduction.
+    return live(reduce_trades(tape.repartition("trade_id")))
+
+
 # A long spans 2**64 values; shifting trade_id by 2**63 makes it non-negative.
 _ID_SPAN = 10**20
 _ID_SHIFT = 2**63

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.operators.quality import good_rows, merge_bars, quarantined_rows
+from marketstats.operators.bars import latest_per_key
+from marketstats.operators.quality import CURATED_ORDER, good_rows, quarantined_rows
 from marketstats.sources.schemas import PRICE_SCHEMA
 from marketstats.sources.tables import read_prices
 from marketstats.sources.workspace import run_folder
@@ -34,12 +35,24 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 class CuratedBarTable:
-    """One curated bar per (ticker, date), kept at ``path``; rejected rows go to ``quarantine``."""
+    """One bar per (ticker, date), kept at ``path``; rejected rows go to ``quarantine``.
 
-    def __init__(self, spark: SparkSession, path: str, quarantine: str | None = None):
+    With ``validate`` (the default) a bar is the latest *good* delivery and rejected rows
+    are quarantined. Without it every row with a ticker counts and the latest delivery wins
+    (ties: greater close, null lowest): the current bars of the raw feed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, quarantine: str | None = None, validate: bool = True
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.quarantine = quarantine.rstrip("/") if quarantine else None
+        self.validate = validate
+        self.order = CURATED_ORDER if validate else ("loaded_at", "close")
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        return good_rows(rows) if self.validate else rows.where(F.col("ticker").isNotNull())
 
     def exists(self) -> bool:
         try:
@@ -57,29 +70,33 @@ class CuratedBarTable:
     def read_quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine).select(*PRICE_SCHEMA.fieldNames(), "reason")
 
-    def merge(self, batch: DataFrame, batch_id: str | int | None = None) -> None:
+    def merge(self, batch: DataFrame, batch_id: str | int | None = None) -> list[str]:
         """Merge ``batch`` so each (ticker, date) keeps its latest good delivery.
 
         Idempotent: merging the same batch again changes nothing, and batches commute. With
         a quarantine folder, the batch's rejected rows are written under ``batch=<batch_id>``
-        (replaced, never appended, when the same batch is replayed).
+        (replaced, never appended, when the same batch is replayed). Returns the months the
+        batch touched.
         """
         batch = batch.select(*PRICE_SCHEMA.fieldNames())
         if self.quarantine is not None:
             tag = str(batch_id if batch_id is not None else uuid.uuid4().hex)
             quarantined_rows(batch).write.mode("overwrite").parquet(f"{self.quarantine}/batch={tag}")
-        good = good_rows(batch)
-        # The months a batch touches: a handful of calendar values, bounded by the calendar.
-        months = [r[0] for r in good.select(_month()).distinct().collect()]
+        good = self._keep(batch)
+        months = self.touched_months(good)
         if not months:
-            return
+            return []
         if self.exists():
             stored = self.read_partitions(months)
         else:
             stored = self.spark.createDataFrame([], PRICE_SCHEMA)
         # Rebalancing on the partition column lets adaptive execution size the write tasks:
         # small months are coalesced into one file, large ones split across tasks.
-        merged = merge_bars(stored, good).withColumn(PARTITION, _month()).hint("rebalance", PARTITION)
+        merged = (
+            latest_per_key(stored.unionByName(good), order=self.order)
+            .withColumn(PARTITION, _month())
+            .hint("rebalance", PARTITION)
+        )
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         merged.write.partitionBy(PARTITION).parquet(staging)
         (
@@ -90,6 +107,12 @@ class CuratedBarTable:
             .parquet(self.path)
         )
         _delete(self.spark, staging)
+        return months
+
+    @staticmethod
+    def touched_months(rows: DataFrame) -> list[str]:
+        """The months a batch touches: a handful of values, bounded by the calendar."""
+        return sorted(r[0] for r in rows.select(_month()).distinct().collect())
 
     def read_partitions(self, months: list[str]) -> DataFrame:
         return (
