@@ -101,54 +101,58 @@ def price_gaps(bars: DataFrame, securities: DataFrame, market_days: DataFrame) -
     return expected.join(bars.select("ticker", "date"), ["ticker", "date"], "left_anti")
 
 
-def bad_ticks(
-    bars: DataFrame, neighbours: int = 5, min_log10_ratio: float = 1.5
-) -> DataFrame:
+def bad_ticks(bars: DataFrame, neighbours: int = 2, min_log10_ratio: float = 1.5) -> DataFrame:
     """Bars whose open or close is off from the ticker's neighbouring closes by a power of ten.
 
-    The reference level of a bar is the median close of the ``neighbours`` bars on each side
-    (the bar itself excluded), so a single misplaced decimal point among them cannot move it.
-    A price whose ratio to that level is at least 10**min_log10_ratio (about 31x) either way
-    is flagged, with the power of ten it is off by and the price scaled back.
+    The reference level of a bar is the median of the positive closes of the ``neighbours``
+    bars on each side (the bar itself excluded), so one misplaced decimal point among them
+    cannot move it. A price whose ratio to that level is at least 10**min_log10_ratio (about
+    31x) either way is flagged, with the power of ten it is off by and the close scaled back;
+    a price that is zero or negative is flagged as such. The neighbours come from lag and
+    lead over the ticker's bars, so the whole check is one window pass.
     """
     w = Window.partitionBy("ticker").orderBy("date")
-    around = F.concat(
-        F.collect_list("close").over(w.rowsBetween(-neighbours, -1)),
-        F.collect_list("close").over(w.rowsBetween(1, neighbours)),
-    )
-    sorted_closes = F.array_sort(F.filter(around, lambda x: x > 0))
-    n = F.size(sorted_closes)
+    around = [F.lag("close", i).over(w) for i in range(1, neighbours + 1)]
+    around += [F.lead("close", i).over(w) for i in range(1, neighbours + 1)]
+    closes = F.array_sort(F.filter(F.array(*around), lambda x: x.isNotNull() & (x > 0)))
+    n = F.size(closes)
     median = F.when(
         n > 0,
-        (F.element_at(sorted_closes, F.floor((n + 1) / 2).cast("int"))
-         + F.element_at(sorted_closes, F.floor(n / 2 + 1).cast("int"))) / 2,
+        (
+            F.element_at(closes, F.floor((n + 1) / 2).cast("int"))
+            + F.element_at(closes, F.floor(n / 2 + 1).cast("int"))
+        )
+        / 2,
     )
-    scored = bars.select("ticker", "date", "open", "close").withColumn("reference", median)
+    scored = bars.select("ticker", "date", "open", "close", median.alias("reference"))
 
     def shift(c: str) -> Column:
         return F.when(
-            (F.col(c) > 0) & F.col("reference").isNotNull(),
-            F.log10(F.col(c) / F.col("reference")),
+            (F.col(c) > 0) & F.col("reference").isNotNull(), F.log10(F.col(c) / F.col("reference"))
         )
 
     scored = scored.withColumn("close_shift", shift("close")).withColumn("open_shift", shift("open"))
     flagged_close = F.abs(F.col("close_shift")) >= min_log10_ratio
     flagged_open = F.abs(F.col("open_shift")) >= min_log10_ratio
+    not_positive = F.coalesce(F.col("open") <= 0, F.lit(False)) | F.coalesce(F.col("close") <= 0, F.lit(False))
     issue = (
-        F.when(flagged_close & flagged_open, "open_and_close_scaled")
+        F.when(not_positive, "not_positive")
+        .when(flagged_close & flagged_open, "open_and_close_scaled")
         .when(flagged_close, "close_scaled")
         .when(flagged_open, "open_scaled")
     )
-    power = F.round(F.when(flagged_close, F.col("close_shift")).otherwise(F.col("open_shift"))).cast("int")
+    power = F.round(
+        F.when(flagged_close, F.col("close_shift")).otherwise(F.col("open_shift"))
+    ).cast("int")
+    suggested = F.when(
+        flagged_close & ~not_positive, F.col("close") / F.pow(F.lit(10.0), power)
+    ).otherwise(F.col("close"))
     return (
         scored.withColumn("issue", issue)
         .where(F.col("issue").isNotNull())
-        .withColumn("power_of_ten", power)
-        .withColumn(
-            "suggested_close",
-            F.when(flagged_close, F.col("close") / F.pow(F.lit(10.0), F.col("power_of_ten"))).otherwise(
-                F.col("close")
-            ),
+        .select(
+            "ticker", "date", "open", "close", "reference", "issue",
+            F.when(F.col("issue") != "not_positive", power).alias("power_of_ten"),
+            suggested.alias("suggested_close"),
         )
-        .select("ticker", "date", "open", "close", "reference", "issue", "power_of_ten", "suggested_close")
     )
