@@ -38,6 +38,14 @@ def latest_per_key(
     )
 
 
-def current_bars(prices: DataFrame) -> DataFrame:
-    """One current bar per (ticker, date) among the rows with a ticker."""
+def current_bars(prices: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One current bar per (ticker, date) among the rows with a ticker.
+
+    ``columns`` names the bar columns a caller needs beyond ticker, date, loaded_at and
+    close (all of them when None). Only those are read and carried through the reduction,
+    and a tie on (loaded_at, close) goes to the greater of them in feed order.
+    """
+    if columns is not None:
+        wanted = set(KEY) | {"loaded_at", "close"} | set(columns)
+        prices = prices.select(*[c for c in prices.columns if c in wanted])
     return latest_per_key(prices.where(F.col("ticker").isNotNull()))

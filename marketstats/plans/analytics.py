@@ -8,7 +8,15 @@ from marketstats.operators import liquidity, profile, quality, returns as ret, s
 from marketstats.operators.model import market_beta
 from marketstats.operators.sketches import daily_median_return, return_quantiles
 from marketstats.plans import inputs
-from marketstats.plans.inputs import CURRENT_BARS_SQL, RETURN_SQL, RETURNS_SQL, sql_exact_mean, sql_round
+from marketstats.plans.inputs import (
+    CURRENT_BARS_SQL,
+    RETURN_SQL,
+    VALUE_COLUMNS,
+    current_bars_sql,
+    returns_sql,
+    sql_exact_mean,
+    sql_round,
+)
 from marketstats.sources.tables import read_prices
 
 
@@ -45,11 +53,11 @@ def sector_daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_to_close_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ret.close_to_close_returns(inputs.bars(spark, data_dir))
+    return ret.close_to_close_returns(inputs.bars(spark, data_dir, columns=()))
 
 
 def traded_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return liquidity.traded_value_rows(inputs.bars(spark, data_dir))
+    return liquidity.traded_value_rows(inputs.bars(spark, data_dir, inputs.VALUE_COLUMNS))
 
 
 def ticker_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +99,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.ticker_summary(inputs.returns(spark, data_dir))
+    return summary.ticker_summary(inputs.returns(spark, data_dir, ("open", "volume")))
 
 
 def ticker_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +108,21 @@ def ticker_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.listing_window_violations(inputs.bars(spark, data_dir), inputs.securities(spark, data_dir))
+    return quality.listing_window_violations(
+        inputs.bars(spark, data_dir, columns=()), inputs.securities(spark, data_dir)
+    )
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_gaps(
-        inputs.bars(spark, data_dir), inputs.securities(spark, data_dir), inputs.market_days(spark, data_dir)
+        inputs.bars(spark, data_dir, columns=()),
+        inputs.securities(spark, data_dir),
+        inputs.market_days(spark, data_dir),
     )
 
 
 def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.bad_ticks(inputs.bars(spark, data_dir))
+    return quality.bad_ticks(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))
 
 
 def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,30 +142,31 @@ def approx_daily_median_return(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB over the tables registered as views) ------------------------------
 
 _CENTS = "CAST(ROUND(return * 100) AS BIGINT)"
+_RETURNS = returns_sql()
 
 PRICE_RETURNS_SQL = f"SELECT *, {RETURN_SQL} AS return FROM daily_prices"
 
-DAILY_MEAN_RETURN_SQL = f"""WITH {RETURNS_SQL}
+DAILY_MEAN_RETURN_SQL = f"""WITH {_RETURNS}
 SELECT date, {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS daily_return
 FROM returns GROUP BY date ORDER BY date"""
 
-MARKET_BREADTH_SQL = f"""WITH {RETURNS_SQL}
+MARKET_BREADTH_SQL = f"""WITH {_RETURNS}
 SELECT date, COUNT(*) FILTER (WHERE return > 0) AS advancing,
        COUNT(*) FILTER (WHERE return < 0) AS declining,
        COUNT(*) FILTER (WHERE return = 0) AS unchanged,
        COUNT(*) FILTER (WHERE return IS NULL) AS missing
 FROM returns GROUP BY date"""
 
-DAILY_RETURN_DISPERSION_SQL = f"""WITH {RETURNS_SQL}
+DAILY_RETURN_DISPERSION_SQL = f"""WITH {_RETURNS}
 SELECT date, COUNT(return) AS n, {sql_round('STDDEV_SAMP(return)')} AS dispersion
 FROM returns GROUP BY date"""
 
-SECTOR_DAILY_RETURN_SQL = f"""WITH {RETURNS_SQL}
+SECTOR_DAILY_RETURN_SQL = f"""WITH {_RETURNS}
 SELECT s.sector, r.date, {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS daily_return,
        COUNT(return) AS tickers
 FROM returns r JOIN securities s ON r.ticker = s.ticker GROUP BY s.sector, r.date"""
 
-CLOSE_TO_CLOSE_RETURNS_SQL = f"""WITH {CURRENT_BARS_SQL},
+CLOSE_TO_CLOSE_RETURNS_SQL = f"""WITH {current_bars_sql(())},
 p AS (SELECT ticker, date, close, LAG(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close
       FROM current_bars)
 SELECT ticker, date, close, prev_close,
@@ -161,7 +174,7 @@ SELECT ticker, date, close, prev_close,
        ELSE {sql_round('(close - prev_close) / prev_close * 100')} END AS ctc_return
 FROM p"""
 
-_TRADED_VALUE_ROWS_CTE = f"""{CURRENT_BARS_SQL},
+_TRADED_VALUE_ROWS_CTE = f"""{current_bars_sql(VALUE_COLUMNS)},
 v AS (SELECT ticker, date, close, volume,
         AVG(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)
           AS avg_volume
@@ -192,7 +205,7 @@ SELECT s.exchange, CAST(YEAR(tv.date) AS INTEGER) AS year, e.currency,
 FROM tv JOIN securities s ON tv.ticker = s.ticker LEFT JOIN exchanges e ON s.exchange = e.exchange
 GROUP BY 1, 2, 3"""
 
-_YEARLY_CTE = f"""{RETURNS_SQL},
+_YEARLY_CTE = f"""{_RETURNS},
 y AS (SELECT CAST(YEAR(date) AS INTEGER) AS year, ticker,
         {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS average_return,
         {sql_round('STDDEV_SAMP(return)')} AS stddev
@@ -213,14 +226,16 @@ r AS (SELECT s.sector, ys.year, CAST(row_number() OVER (PARTITION BY s.sector, y
       FROM ys JOIN securities s ON ys.ticker = s.ticker)
 SELECT * FROM r WHERE position <= 5"""
 
-ROLLING_VOLATILITY_SQL = f"""WITH {RETURNS_SQL},
+ROLLING_VOLATILITY_SQL = f"""WITH {_RETURNS},
 r AS (SELECT ticker, date, return,
         {sql_round('STDDEV_SAMP(return) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)')}
           AS rolling_stddev
       FROM returns)
 SELECT *, {sql_round('rolling_stddev * SQRT(252)')} AS annualized_volatility FROM r"""
 
-TICKER_SUMMARY_SQL = f"""WITH {_TRADED_VALUE_ROWS_CTE},
+TICKER_SUMMARY_SQL = f"""WITH {current_bars_sql(("open", "volume"))},
+tv AS (SELECT ticker, CAST(TRUNC(close * AVG(volume) OVER (PARTITION BY ticker ORDER BY date
+         ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)) AS BIGINT) AS frequency FROM current_bars),
 r AS (SELECT ticker, date, {RETURN_SQL} AS return FROM current_bars),
 a AS (SELECT ticker, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS bars,
         COUNT(*) FILTER (WHERE return IS NULL) AS missing_returns,
@@ -229,7 +244,7 @@ a AS (SELECT ticker, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) A
 f AS (SELECT ticker, CAST(SUM(frequency) AS BIGINT) AS total_frequency FROM tv GROUP BY ticker)
 SELECT a.*, f.total_frequency FROM a JOIN f USING (ticker)"""
 
-TICKER_MARKET_BETA_SQL = f"""WITH {RETURNS_SQL},
+TICKER_MARKET_BETA_SQL = f"""WITH {_RETURNS},
 d AS (SELECT date, {sql_exact_mean(f'SUM({_CENTS})', 'COUNT(return)')} AS daily_return
       FROM returns GROUP BY date),
 p AS (SELECT r.ticker, d.daily_return AS x, r.return AS y FROM returns r JOIN d USING (date)
@@ -239,7 +254,7 @@ t AS (SELECT DISTINCT ticker FROM current_bars)
 SELECT t.ticker, COALESCE(s.n, 0) AS n, CASE WHEN s.n >= 20 AND s.v <> 0 THEN s.c / s.v END AS beta
 FROM t LEFT JOIN s USING (ticker)"""
 
-LISTING_WINDOW_VIOLATIONS_SQL = f"""WITH {CURRENT_BARS_SQL},
+LISTING_WINDOW_VIOLATIONS_SQL = f"""WITH {current_bars_sql(())},
 j AS (SELECT b.ticker, b.date, s.ticker AS known, s.listed_on, s.delisted_on
       FROM current_bars b LEFT JOIN securities s ON b.ticker = s.ticker),
 i AS (SELECT ticker, date, CASE WHEN known IS NULL THEN 'unknown_ticker'
@@ -247,7 +262,7 @@ i AS (SELECT ticker, date, CASE WHEN known IS NULL THEN 'unknown_ticker'
         WHEN delisted_on IS NOT NULL AND date > delisted_on THEN 'after_delisting' END AS issue FROM j)
 SELECT * FROM i WHERE issue IS NOT NULL"""
 
-PRICE_GAPS_SQL = f"""WITH {CURRENT_BARS_SQL},
+PRICE_GAPS_SQL = f"""WITH {current_bars_sql(())},
 span AS (SELECT b.ticker, s.exchange, MIN(b.date) AS first, MAX(b.date) AS last
          FROM current_bars b JOIN securities s ON b.ticker = s.ticker GROUP BY 1, 2),
 sessions AS (SELECT DISTINCT exchange, date FROM market_days WHERE status IN ('open', 'half'))

@@ -9,14 +9,20 @@ from marketstats.operators.returns import with_return
 from marketstats.sources.tables import read_prices, read_table
 
 
-def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bars of the feed under ``data_dir``."""
-    return current_bars(read_prices(spark, data_dir))
+# Bar columns a query needs beyond ticker, date, loaded_at and close.
+RETURN_COLUMNS = ("open",)
+VALUE_COLUMNS = ("volume",)
+ALL_COLUMNS = None
 
 
-def returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bars with their open-to-close return: the returns table."""
-    return with_return(bars(spark, data_dir))
+def bars(spark: SparkSession, data_dir: str, columns=ALL_COLUMNS) -> DataFrame:
+    """Current bars of the feed under ``data_dir`` (see ``current_bars`` for ``columns``)."""
+    return current_bars(read_prices(spark, data_dir), columns)
+
+
+def returns(spark: SparkSession, data_dir: str, columns=RETURN_COLUMNS) -> DataFrame:
+    """Current bars with their open-to-close return (the returns table with ``ALL_COLUMNS``)."""
+    return with_return(bars(spark, data_dir, columns))
 
 
 def securities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +58,26 @@ RETURN_SQL = (
     + " END"
 )
 
-CURRENT_BARS_SQL = """
+_FEED = ("date", "open", "high", "low", "close", "volume", "ticker", "loaded_at")
+
+
+def current_bars_sql(columns=ALL_COLUMNS) -> str:
+    """CTE ``current_bars`` keeping ``columns`` (as ``bars``), ties broken the same way."""
+    keep = [c for c in _FEED if columns is None or c in {"date", "ticker", "loaded_at", "close", *columns}]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in keep if c not in ("date", "ticker", "loaded_at", "close"))
+    order = "loaded_at DESC, close DESC NULLS LAST" + (f", {ties}" if ties else "")
+    return f"""
 current_bars AS (
-  SELECT date, open, high, low, close, volume, ticker, loaded_at FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY ticker, date
-      ORDER BY loaded_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
-               high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  SELECT {", ".join(keep)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {order}) AS rn
     FROM daily_prices WHERE ticker IS NOT NULL) t
   WHERE rn = 1)"""
 
-RETURNS_SQL = f"""{CURRENT_BARS_SQL},
+
+def returns_sql(columns=RETURN_COLUMNS) -> str:
+    return f"""{current_bars_sql(columns)},
 returns AS (SELECT *, {RETURN_SQL} AS return FROM current_bars)"""
+
+
+CURRENT_BARS_SQL = current_bars_sql()
+RETURNS_SQL = returns_sql(ALL_COLUMNS)

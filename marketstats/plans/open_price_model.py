@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketstats.operators import model as m
 from marketstats.plans import inputs
-from marketstats.plans.inputs import CURRENT_BARS_SQL
+from marketstats.plans.inputs import RETURN_COLUMNS, current_bars_sql
 from marketstats.plans.market_report import store_returns_table
 from marketstats.sources.sinks import write_table
 from marketstats.sources.workspace import run_folder
@@ -76,7 +76,7 @@ def run_open_price_model(spark: SparkSession, returns: DataFrame, out_dir: str)
 def open_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole model job from the stored returns table; returns held-out predictions."""
     out = run_folder(spark, "open_price_model")
-    stored = store_returns_table(spark, inputs.returns(spark, data_dir), f"{out}/returns_csv")
+    stored = store_returns_table(spark, inputs.returns(spark, data_dir, inputs.ALL_COLUMNS), f"{out}/returns_csv")
     return run_open_price_model(spark, stored, out).predictions
 
 
@@ -84,21 +84,21 @@ def open_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.price_features(inputs.bars(spark, data_dir))
+    return m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))
 
 
 def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = m.model_rows(m.price_features(inputs.bars(spark, data_dir)))
+    rows = m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS)))
     return rows.select("ticker", "date", "label", F.array(*m.FEATURES).alias("features"))
 
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = m.with_split(m.model_rows(m.price_features(inputs.bars(spark, data_dir))))
+    rows = m.with_split(m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))))
     return rows.select("ticker", "date", "split")
 
 
 def _fitted(spark: SparkSession, data_dir: str, include_current: bool = True):
-    rows = split_rows(inputs.bars(spark, data_dir), include_current)
+    rows = split_rows(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS), include_current)
     return rows, m.fit_open_price_model(train_of(rows))
 
 
@@ -139,7 +139,7 @@ def open_model_time_split(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2018, 1, 1)
 ) -> DataFrame:
     """Trained on bars before ``cutoff``, tested on the rest."""
-    rows = m.model_rows(m.price_features(inputs.bars(spark, data_dir))).checkpoint(eager=True)
+    rows = m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))).checkpoint(eager=True)
     train = rows.where(F.col("date") < F.lit(cutoff))
     test = rows.where(F.col("date") >= F.lit(cutoff))
     model = m.fit_open_price_model(train)
@@ -158,7 +158,7 @@ def regression_n(model: PipelineModel) -> int:
 
 
 def per_ticker_open_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.per_ticker_fit(m.model_rows(m.price_features(inputs.bars(spark, data_dir))))
+    return m.per_ticker_fit(m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))))
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -181,7 +181,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB over the tables registered as views) ------------------------------
 
-_FEATURES_CTE = f"""{CURRENT_BARS_SQL},
+_FEATURES_CTE = f"""{current_bars_sql(RETURN_COLUMNS)},
 w AS (SELECT ticker, date, open, close,
         LAG(open, 1, 0) OVER (PARTITION BY ticker ORDER BY date) AS prev_open,
         LAG(close, 1, 0) OVER (PARTITION BY ticker ORDER BY date) AS prev_close,

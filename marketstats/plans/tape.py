@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstats.operators import sketches, tape
 from marketstats.plans import inputs
-from marketstats.plans.inputs import CURRENT_BARS_SQL
+from marketstats.plans.inputs import current_bars_sql
 from marketstats.sources.tables import read_trades
 
 
@@ -40,7 +40,9 @@ def late_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tape.bar_reconciliation(trade_daily_bars(spark, data_dir), inputs.bars(spark, data_dir))
+    return tape.bar_reconciliation(
+        trade_daily_bars(spark, data_dir), inputs.bars(spark, data_dir, ("open", "volume"))
+    )
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ SELECT venue, CAST(timezone('UTC', ts) AS DATE) AS date, COUNT(*) AS messages,
        COUNT(*) FILTER (WHERE epoch_us(reported_at) - epoch_us(ts) > 60000000) / COUNT(*) AS late_share
 FROM o GROUP BY 1, 2"""
 
-BAR_RECONCILIATION_SQL = f"""WITH {CLEAN_TRADES_SQL}, {CURRENT_BARS_SQL},
+BAR_RECONCILIATION_SQL = f"""WITH {CLEAN_TRADES_SQL}, {current_bars_sql(("open", "volume"))},
 t AS (SELECT ticker, CAST(timezone('UTC', ts) AS DATE) AS date, {_OHLC} FROM clean GROUP BY 1, 2)
 SELECT t.ticker, t.date, t.open AS trade_open, b.open AS vendor_open, t.close AS trade_close,
        b.close AS vendor_close, t.volume AS trade_volume, b.volume AS vendor_volume,
