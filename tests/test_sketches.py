@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from marketstats.plans import analytics, tape
+from marketstats.plans.inputs import returns_sql
 from tests.compare import duck
-from marketstats.plans.analytics import RETURNS_SQL
+
+RETURNS_SQL = returns_sql()
 
 
 def within_rank(values, q, v):
