@@ -86,10 +86,8 @@ class CuratedBarTable:
         months = self.touched_months(good)
         if not months:
             return []
-        if self.exists():
-            stored = self.read_partitions(months)
-        else:
-            stored = self.spark.createDataFrame([], PRICE_SCHEMA)
+        exists = self.exists()
+        stored = self.read_partitions(months) if exists else self.spark.createDataFrame([], PRICE_SCHEMA)
         # Rebalancing on the partition column lets adaptive execution size the write tasks:
         # small months are coalesced into one file, large ones split across tasks.
         merged = (
@@ -97,6 +95,10 @@ class CuratedBarTable:
             .withColumn(PARTITION, _month())
             .hint("rebalance", PARTITION)
         )
+        if not exists:
+            # A new table: written directly, and never over a folder that already holds files.
+            merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(self.path)
+            return months
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         merged.write.partitionBy(PARTITION).parquet(staging)
         (
