@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import RFormula, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,14 @@ def price_features(bars: DataFrame, window: int = 31, include_current: bool = Tr
     )
 
 
+OPEN_PRICE_FORMULA = "open ~ prev_open + prev_close + avg_close_price"
+
+
+def formula_features(df: DataFrame, formula: str = OPEN_PRICE_FORMULA) -> DataFrame:
+    """Apply an R-style formula: adds ``features`` (the terms in order) and ``label``."""
+    return RFormula(formula=formula, featuresCol="features", labelCol="label").fit(df).transform(df)
+
+
 def _usable(c: str):
     return F.col(c).isNotNull() & ~F.isnan(c)
 
@@ -56,10 +64,26 @@ def model_rows(features: DataFrame) -> DataFrame:
     A zero previous open marks a ticker's first bar, so first bars and bars after a null or
     zero open drop out. The windows were computed before this filter.
     """
-    keep = (F.col("prev_open") != 0) & _usable("open")
+    keep = _usable("open")
     for c in FEATURES:
         keep = keep & _usable(c)
-    return features.where(keep).withColumn("label", F.col("open"))
+    return drop_warmup_rows(features).where(keep).withColumn("label", F.col("open"))
+
+
+def drop_warmup_rows(features: DataFrame) -> DataFrame:
+    """Rows whose previous open is neither zero nor null: a ticker's first bar and bars after
+    a zero or null open drop out (the windows were computed before)."""
+    return features.where(F.col("prev_open") != 0)
+
+
+def train_test_split(
+    rows: DataFrame, fraction: float = 0.75, seed: int = 42
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test): a reproducible split by a hash of (seed, ticker, date)."""
+    from marketstats.functions.split import trains
+
+    side = trains(fraction=fraction, seed=seed)
+    return rows.where(side), rows.where(~side)
 
 
 def with_split(rows: DataFrame) -> DataFrame:

@@ -42,14 +42,16 @@ def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
 ) -> DataFrame:
     """A header CSV file or folder read with ``schema``: no inference pass over the data.
 
-    Files are split across tasks. Set ``multi_line`` only for text fields holding line
-    breaks; it reads each file in one task.
+    Without a schema the types are inferred, which reads the data an extra time; give one
+    for anything large. Files are split across tasks. Set ``multi_line`` only for text
+    fields holding line breaks; it reads each file in one task.
     """
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     if multi_line:
         reader = reader.option("multiLine", "true")
     return reader.csv(path)

@@ -201,3 +201,26 @@ def test_extra_columns_pass_through(spark):
     r = with_return(current_bars(df))
     assert r.columns[-2:] == ["note", "return"]
     assert {x.note for x in r.collect()} == {"x"}
+
+
+def test_formula_features_and_split(spark):
+    bars = current_bars(prices(spark, TWO_TICKERS))
+    feats = m.drop_warmup_rows(m.price_features(bars))
+    assert feats.count() == 5
+    assembled = m.formula_features(feats).orderBy("ticker", "date").collect()
+    assert [list(r.features) for r in assembled][0] == [10.0, 11.0, 10.73]
+    assert [r.label for r in assembled][0] == 11.0
+    train, test = m.train_test_split(feats)
+    keys = lambda df: {(r.ticker, r.date) for r in df.collect()}
+    assert keys(train) | keys(test) == keys(feats) and not keys(train) & keys(test)
+
+
+def test_csv_inference(spark, scratch):
+    from marketstats.sources.sinks import write_table
+    from marketstats.sources.tables import read_csv
+
+    df = prices(spark, TWO_TICKERS)
+    write_table(df, f"{scratch}/p", "csv")
+    back = read_csv(spark, f"{scratch}/p")
+    assert dict(back.dtypes)["open"] == "double" and dict(back.dtypes)["date"] == "date"
+    assert back.count() == 7
