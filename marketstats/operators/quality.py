@@ -156,3 +156,32 @@ def bad_ticks(bars: DataFrame, neighbours: int = 2, min_log10_ratio: float = 1.5
             suggested.alias("suggested_close"),
         )
     )
+
+
+def feed_restatements(prices: DataFrame) -> DataFrame:
+    """Per (ticker, date) delivered with differing values: the first and the current bar.
+
+    ``deliveries`` counts distinct delivered rows. The first delivery is the earliest
+    ``loaded_at`` (ties: smaller close, nulls first); the current one follows the
+    current-bar rule. ``delay_days`` is the time from the first to the current delivery.
+    """
+    rows = prices.where(F.col("ticker").isNotNull())
+    cols = ("loaded_at", "close", "open", "high", "low", "volume")
+    grouped = rows.groupBy("ticker", "date").agg(
+        F.min(F.struct(*cols)).alias("first"),
+        F.max(F.struct(*cols)).alias("last"),
+        F.count_distinct(F.struct(*cols)).alias("deliveries"),
+    )
+    seconds = F.unix_micros("last.loaded_at") - F.unix_micros("first.loaded_at")
+    return grouped.where(F.col("deliveries") > 1).select(
+        "ticker",
+        "date",
+        "deliveries",
+        F.col("first.loaded_at").alias("first_loaded_at"),
+        F.col("last.loaded_at").alias("last_loaded_at"),
+        F.col("first.close").alias("first_close"),
+        F.col("last.close").alias("last_close"),
+        F.col("first.volume").alias("first_volume"),
+        F.col("last.volume").alias("last_volume"),
+        (seconds / 86_400_000_000).alias("delay_days"),
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstats.functions.calendar import trading_year
@@ -65,3 +65,34 @@ def rolling_volatility(
         .withColumn("rolling_stddev", dev)
         .withColumn("annualized_volatility", annualized("rolling_stddev", trading_days))
     )
+
+
+def max_drawdown(bars: DataFrame) -> DataFrame:
+    """Per ticker, the deepest fall of the close from its running peak, in percent.
+
+    Bars are taken in date order; closes that are null or not positive are skipped. The
+    peak is the greatest close so far (on equal closes, the latest); the trough is the bar
+    where close / peak - 1 is lowest (on a tie, the earliest). ``max_drawdown`` is
+    round((trough - peak) / peak * 100, 2), 0 when the close never falls below its peak.
+    The running peak is a window over each ticker's own bars, so no partition outgrows one
+    ticker's history.
+    """
+    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    priced = bars.where(F.col("close") > 0).select("ticker", "date", "close")
+    peak = F.max(F.struct("close", "date")).over(w)
+    with_peak = priced.withColumn("peak", peak).withColumn(
+        "fall", F.col("close") / F.col("peak.close") - 1
+    )
+    # Lowest fall first; on a tie the earliest trough wins.
+    worst = F.min(F.struct("fall", "date", "close", "peak"))
+    agg = with_peak.groupBy("ticker").agg(worst.alias("w"))
+    return agg.select(
+        "ticker",
+        F.col("w.peak.date").alias("peak_date"),
+        F.col("w.peak.close").alias("peak_close"),
+        F.col("w.date").alias("trough_date"),
+        F.col("w.close").alias("trough_close"),
+        F.round(
+            (F.col("w.close") - F.col("w.peak.close")) / F.col("w.peak.close") * 100, 2
+        ).alias("max_drawdown"),
+    )

@@ -125,6 +125,16 @@ def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bad_ticks(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))
 
 
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest peak-to-trough fall of each ticker's close over its history."""
+    return volatility.max_drawdown(inputs.bars(spark, data_dir, columns=()))
+
+
+def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars delivered more than once with differing values: first and current delivery."""
+    return quality.feed_restatements(read_prices(spark, data_dir))
+
+
 def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows rejected by validation, each with the first rule it fails."""
     return quality.quarantined_rows(read_prices(spark, data_dir))
@@ -299,3 +309,30 @@ UNION ALL SELECT 'close', COUNT(close), AVG(close), STDDEV_SAMP(close), MIN(clos
 UNION ALL SELECT 'volume', COUNT(volume), AVG(volume), STDDEV_SAMP(volume), MIN(volume), MAX(volume), NULL, NULL
   FROM daily_prices
 UNION ALL SELECT 'ticker', COUNT(ticker), NULL, NULL, NULL, NULL, MIN(ticker), MAX(ticker) FROM daily_prices"""
+
+MAX_DRAWDOWN_SQL = f"""WITH {current_bars_sql(())},
+p AS (SELECT ticker, date, close FROM current_bars WHERE close > 0),
+k AS (SELECT *, MAX(close) OVER w AS peak_close,
+        (close / MAX(close) OVER w) - 1 AS fall FROM p
+      WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+pk AS (SELECT k.*, (SELECT MAX(q.date) FROM p q WHERE q.ticker = k.ticker AND q.date <= k.date
+                    AND q.close = k.peak_close) AS peak_date FROM k),
+t AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fall, date) AS rn FROM pk)
+SELECT ticker, peak_date, peak_close, date AS trough_date, close AS trough_close,
+       {sql_round('(close - peak_close) / peak_close * 100')} AS max_drawdown
+FROM t WHERE rn = 1"""
+
+FEED_RESTATEMENTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM daily_prices WHERE ticker IS NOT NULL),
+r AS (SELECT *,
+        row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at, close NULLS FIRST, open NULLS FIRST,
+          high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST) AS first_rn,
+        row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at DESC, close DESC NULLS LAST,
+          open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) AS last_rn,
+        COUNT(*) OVER (PARTITION BY ticker, date) AS deliveries
+      FROM (SELECT DISTINCT ticker, date, loaded_at, close, open, high, low, volume FROM d) x)
+SELECT f.ticker, f.date, f.deliveries, f.loaded_at AS first_loaded_at, l.loaded_at AS last_loaded_at,
+       f.close AS first_close, l.close AS last_close, f.volume AS first_volume, l.volume AS last_volume,
+       (epoch_us(l.loaded_at) - epoch_us(f.loaded_at)) / 86400000000 AS delay_days
+FROM r f JOIN r l ON f.ticker = l.ticker AND f.date = l.date AND l.last_rn = 1
+WHERE f.first_rn = 1 AND f.deliveries > 1"""

@@ -28,6 +28,8 @@ CASES = {
     "listing_window_violations": (analytics.listing_window_violations, analytics.LISTING_WINDOW_VIOLATIONS_SQL),
     "price_gaps": (analytics.price_gaps, analytics.PRICE_GAPS_SQL),
     "price_quarantine": (analytics.price_quarantine, analytics.PRICE_QUARANTINE_SQL),
+    "max_drawdown": (analytics.max_drawdown, analytics.MAX_DRAWDOWN_SQL),
+    "feed_restatements": (analytics.feed_restatements, analytics.FEED_RESTATEMENTS_SQL),
     "market_report": (market_report.market_report, market_report.RETURNS_TABLE_SQL),
     "returns_table_store": (market_report.returns_table_store, market_report.RETURNS_TABLE_SQL),
     "daily_returns_store": (market_report.daily_returns_store, analytics.DAILY_MEAN_RETURN_SQL),
