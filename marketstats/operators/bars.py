@@ -4,10 +4,10 @@ The latest delivery of a (ticker, date) is the valid one. Identical copies count
 remaining tie on ``loaded_at`` goes to the greater close (null lowest), then to the other
 columns so the choice never depends on row order.
 
-The rows are hash-partitioned by ticker before the reduction. That one exchange serves both
-the reduction per (ticker, date) and every per-ticker window that follows, and the sort it
-leaves behind is the (ticker, date) order those windows need. A ticker holds at most one bar
-per session plus its redeliveries, so no partition can grow beyond a calendar's worth of rows.
+The reduction is an aggregation with a partial step in every map task, so repeated copies
+of a bar collapse before the shuffle however many there are; only one row per (ticker, date)
+and task crosses the network. Per-ticker windows after it shuffle the reduced bars by ticker,
+and a ticker then holds at most one bar per session: no partition outgrows the calendar.
 """
 
 from __future__ import annotations
@@ -24,16 +24,14 @@ def latest_per_key(
     df: DataFrame,
     key: Sequence[str] = KEY,
     order: Sequence[str] = ("loaded_at", "close"),
-    cluster_by: str | None = "ticker",
 ) -> DataFrame:
     """Keep, per ``key``, the row greatest by ``order`` (nulls lowest), then by the other columns.
 
     The output keeps the input's column order.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
-    src = df.repartition(cluster_by) if cluster_by else df
     best = F.max(F.struct(*order, *rest)).alias("_best")
-    return src.groupBy(*key).agg(best).select(
+    return df.groupBy(*key).agg(best).select(
         *[F.col(c) if c in key else F.col(f"_best.{c}").alias(c) for c in df.columns]
     )
 

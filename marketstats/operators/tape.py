@@ -69,9 +69,10 @@ def clean_trades(tape: DataFrame) -> DataFrame:
     reported message, price and size from the latest (a correction wins a tie on
     ``reported_at``). ``corrected`` tells whether a correction exists.
     """
-    # Most trades have a single message, so combining before the shuffle would save almost
-    # nothing; shuffling by trade_id first leaves one sort for the whole reduction.
-    return live(reduce_trades(tape.repartition("trade_id")))
+    # The partial step of the aggregation collapses repeated messages in every map task, so
+    # even a trade id carried by a large share of the tape reaches its reducer as one row per
+    # task.
+    return live(reduce_trades(tape))
 
 
 # A long spans 2**64 values; shifting trade_id by 2**63 makes it non-negative.

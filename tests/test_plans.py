@@ -13,15 +13,19 @@ def count(pattern: str, text: str) -> int:
     return len(re.findall(pattern, text))
 
 
-def test_current_bars_windows_and_ticker_aggregate_share_one_exchange(spark, data_root):
+def test_bars_combine_before_the_shuffle_and_windows_reuse_the_ticker_exchange(spark, data_root):
     p = plan(analytics.ticker_summary(spark, f"{data_root}/sf0.01"))
-    assert count(r"Exchange hashpartitioning", p) == 1
+    # One exchange for the (ticker, date) reduction, after its partial step; one by ticker
+    # shared by the window and the per-ticker aggregate.
+    assert count(r"Exchange hashpartitioning\(ticker#\d+, date", p) == 1
+    assert count(r"Exchange hashpartitioning\(ticker#\d+, \d+\)", p) == 1
+    assert count(r"partial_max\(struct", p) == 1
     assert count(r"\bWindow\b", p) == 1
 
 
 def test_model_features_use_one_window_operator(spark, data_root):
     p = plan(open_price_model.price_features(spark, f"{data_root}/sf0.01"))
-    assert count(r"Exchange hashpartitioning", p) == 1
+    assert count(r"Exchange hashpartitioning", p) == 2
     assert count(r"\bWindow\b", p) == 1
 
 
