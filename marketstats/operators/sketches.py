@@ -52,7 +52,7 @@ def heavy_hitters(tape: DataFrame, share: float = 0.01) -> DataFrame:
 
     The counts are exact: a per-symbol count aggregates partially in every map task, so its
     shuffle carries one row per symbol and task however hot a symbol is. The total comes
-    from a scalar subquery rather than a driver round trip.
+    from a scalar subquery rather than a round trip through the Spark driver.
     """
     counts = tape.groupBy("ticker").agg(F.count(F.lit(1)).alias("count"))
     total = tape.select(F.count(F.lit(1))).scalar()

@@ -149,7 +149,7 @@ def approx_daily_median_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+# Result SQL (DuckDB over the tables registered as views) ------------------------------
 
 _CENTS = "CAST(ROUND(return * 100) AS BIGINT)"
 _RETURNS = returns_sql()

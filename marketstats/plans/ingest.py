@@ -137,7 +137,7 @@ def price_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+# Result SQL (DuckDB over the tables registered as views) ------------------------------
 
 CURATED_BARS_SQL = """
 WITH good AS (

@@ -37,7 +37,7 @@ def market_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_days")
 
 
-# Reference SQL (DuckDB) for the inputs above, used by the tests to state independently what
+# Result SQL (DuckDB) for the inputs above, used by the tests to state independently what
 # the queries return. Spark rounds a double through its shortest decimal text, half away from
 # zero; sql_round does the same in DuckDB (and "+ 0.0" turns a negative zero into zero).
 def sql_round(expr: str, places: int = 2) -> str:

@@ -105,6 +105,6 @@ def daily_returns_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_daily_series(spark, daily, f"{out}/daily_parquet", f"{out}/daily_csv")
 
 
-# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+# Result SQL (DuckDB over the tables registered as views) ------------------------------
 
 RETURNS_TABLE_SQL = f"WITH {RETURNS_SQL} SELECT * FROM returns"

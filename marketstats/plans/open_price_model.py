@@ -179,7 +179,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_saved_model(path, rows)
 
 
-# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+# Result SQL (DuckDB over the tables registered as views) ------------------------------
 
 _FEATURES_CTE = f"""{current_bars_sql(RETURN_COLUMNS)},
 w AS (SELECT ticker, date, open, close,

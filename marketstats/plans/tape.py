@@ -57,7 +57,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(read_trades(spark, data_dir))
 
 
-# Reference SQL (DuckDB over the tables registered as views) ------------------------------
+# Result SQL (DuckDB over the tables registered as views) ------------------------------
 
 CLEAN_TRADES_SQL = """
 messages AS (SELECT DISTINCT * FROM trades),

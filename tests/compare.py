@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB and compare row multisets with Spark results."""
+"""Run result SQL in DuckDB and compare row multisets with Spark results."""
 
 from __future__ import annotations
 
