@@ -332,6 +332,8 @@ class TradeDedupStream(_TradeStream):
         last_day = (span[1] + self.window).date()
         counted = (
             self.messages.between(first_day, last_day)
+            .select(*(f.name for f in TRADE_SCHEMA.fields))
+            .dropDuplicates()
             .join(windows, "trade_id")
             .where(F.col("reported_at") <= self._window_end("first"))
             .select(*(f.name for f in TRADE_SCHEMA.fields))

@@ -21,7 +21,7 @@ def prices(spark, rows):
     return spark.createDataFrame(out, PRICE_SCHEMA)
 
 
-# Two tickers across a year boundary.
+# Two made-up tickers across a year boundary, with hand-computed answers in the tests.
 TWO_TICKERS = [
     ("2015-12-30", 10.00, 11.00, 100, "AAA"),
     ("2015-12-31", 11.00, 10.45, 200, "AAA"),

@@ -8,6 +8,8 @@ from tests.helpers import prices
 
 T0, T1, T2 = (dt.datetime(2020, 1, d) for d in (1, 2, 3))
 
+# Made-up deliveries for the test: a restatement, a bad later delivery, one row per rule and
+# repeated copies.
 FEED = [
     ("2016-01-04", 10.0, 11.0, 100, "AAA", T0, 12.0, 9.0),
     ("2016-01-04", 10.0, 11.5, 120, "AAA", T1, 12.0, 9.0),

@@ -126,6 +126,8 @@ def test_identical_predictors_still_predict(spark):
 
 
 def test_edge_cases(spark):
+    # Made-up bars: zero and null opens, a null close, a null volume, rounding ties and a
+    # ticker with one bar.
     rows = [
         ("2016-01-04", 0.0, 10.0, 100, "ZRO"),
         ("2016-01-05", 10.0, 11.0, None, "ZRO"),
