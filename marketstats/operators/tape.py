@@ -25,6 +25,16 @@ def _flag(condition: str) -> Column:
     return F.coalesce(F.col("condition") == condition, F.lit(False))
 
 
+def traded_value(price: str = "price", size: str = "size") -> Column:
+    """Aggregate: sum of price * size, exact.
+
+    Prices carry at most a few decimals, so each product is an exact decimal and the sum does
+    not depend on summation order; the result is returned as a double.
+    """
+    product = F.col(price).cast("decimal(18,6)") * F.col(size).cast("decimal(20,0)")
+    return F.sum(product).cast("double")
+
+
 def reduce_trades(tape: DataFrame) -> DataFrame:
     """Per trade_id: the cleaned trade plus ``cancelled`` and ``last_reported_at``.
 
@@ -95,7 +105,7 @@ def ohlc_bars(trades: DataFrame, period: Column, name: str) -> DataFrame:
     """Open, high, low, close, volume and trade count per (ticker, period).
 
     Open is the price at the earliest ts (tie: smallest trade_id), close at the latest ts
-    (tie: largest trade_id). ``value`` is the sum of price * size.
+    (tie: largest trade_id). ``value`` is the exact sum of price * size.
     """
     order = time_then_id()
     return trades.groupBy("ticker", period.alias(name)).agg(
@@ -105,7 +115,7 @@ def ohlc_bars(trades: DataFrame, period: Column, name: str) -> DataFrame:
         F.max_by("price", order).alias("close"),
         F.sum("size").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
-        F.sum(F.col("price") * F.col("size")).alias("value"),
+        traded_value().alias("value"),
     )
 
 
@@ -129,7 +139,7 @@ def trade_traded_value(trades: DataFrame) -> DataFrame:
     totals = trades.groupBy("ticker").agg(
         F.sum("size").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
-        F.sum(F.col("price") * F.col("size")).alias("value"),
+        traded_value().alias("value"),
     )
     return totals.withColumn("vwap", F.col("value") / F.col("volume"))
 
