@@ -112,10 +112,12 @@ def bad_ticks(bars: DataFrame, neighbours: int = 2, min_log10_ratio: float = 1.5
     lead over the ticker's bars, so the whole check is one window pass.
     """
     w = Window.partitionBy("ticker").orderBy("date")
-    around = [F.lag("close", i).over(w) for i in range(1, neighbours + 1)]
-    around += [F.lead("close", i).over(w) for i in range(1, neighbours + 1)]
-    closes = F.array_sort(F.filter(F.array(*around), lambda x: x.isNotNull() & (x > 0)))
-    n = F.size(closes)
+    near = [F.lag("close", i).over(w) for i in range(1, neighbours + 1)]
+    near += [F.lead("close", i).over(w) for i in range(1, neighbours + 1)]
+    usable = [F.when(c > 0, c) for c in near]
+    # Nulls sort last, so the first n entries are the usable closes in ascending order.
+    closes = F.array_sort(F.array(*usable))
+    n = sum((F.when(c > 0, 1).otherwise(0) for c in near), F.lit(0))
     median = F.when(
         n > 0,
         (
