@@ -41,38 +41,47 @@ def daily_mean_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many current bars rose, fell, stayed flat or have no return."""
     return ret.market_breadth(inputs.returns(spark, data_dir))
 
 
 def daily_return_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the count and rounded sample deviation of the returns across tickers."""
     return ret.daily_return_dispersion(inputs.returns(spark, data_dir))
 
 
 def sector_daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean return per (sector, date) over bars of tickers in the security master."""
     return ret.sector_daily_return(inputs.returns(spark, data_dir), inputs.securities(spark, data_dir))
 
 
 def close_to_close_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current bar, the previous close and the return from it, overnight move included."""
     return ret.close_to_close_returns(inputs.bars(spark, data_dir, columns=()))
 
 
 def traded_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current bar, the 21-bar average volume and the traded value (close x that average)."""
     return liquidity.traded_value_rows(inputs.bars(spark, data_dir, inputs.VALUE_COLUMNS))
 
 
 def ticker_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total traded value per ticker over its whole history."""
     return liquidity.ticker_traded_value(traded_value_rows(spark, data_dir))
 
 
 def most_traded(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k tickers with the greatest total traded value, numbered from 1."""
     return liquidity.most_traded(ticker_traded_value(spark, data_dir), k)
 
 
 def most_traded_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each calendar year, the k tickers with the greatest traded value that year."""
     return liquidity.most_traded_by_year(traded_value_rows(spark, data_dir), k)
 
 
 def exchange_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total traded value per listing exchange and year, with the currency and ticker count."""
     return liquidity.exchange_traded_value(
         traded_value_rows(spark, data_dir),
         inputs.securities(spark, data_dir),
@@ -81,39 +90,47 @@ def exchange_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean return, sample deviation and annualized volatility per ticker and calendar year."""
     return volatility.yearly_return_stats(inputs.returns(spark, data_dir))
 
 
 def most_volatile(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k ticker-years with the highest annualized volatility, across all years."""
     return volatility.most_volatile(yearly_return_stats(spark, data_dir), k)
 
 
 def most_volatile_by_sector(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each sector and year, the k tickers with the highest annualized volatility."""
     return volatility.most_volatile_by_sector(
         yearly_return_stats(spark, data_dir), inputs.securities(spark, data_dir), k
     )
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current bar, the sample deviation of the last 21 returns and its annualized value."""
     return volatility.rolling_volatility(inputs.returns(spark, data_dir))
 
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ticker: history span, bar counts, exact mean return and total traded value."""
     return summary.ticker_summary(inputs.returns(spark, data_dir, ("open", "volume")))
 
 
 def ticker_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the least-squares slope of its return on the market's daily mean return."""
     r = inputs.returns(spark, data_dir)
     return market_beta(r, ret.daily_mean_return(r))
 
 
 def listing_window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars of unknown tickers, or dated outside their listing period."""
     return quality.listing_window_violations(
         inputs.bars(spark, data_dir, columns=()), inputs.securities(spark, data_dir)
     )
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each ticker's listing exchange, inside its bar history, without a bar."""
     return quality.price_gaps(
         inputs.bars(spark, data_dir, columns=()),
         inputs.securities(spark, data_dir),
@@ -122,6 +139,7 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose open or close is a power of ten away from the ticker's neighbouring closes."""
     return quality.bad_ticks(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))
 
 
@@ -141,10 +159,12 @@ def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, approximate 5th, 50th and 95th percentiles of its returns."""
     return return_quantiles(inputs.returns(spark, data_dir))
 
 
 def approx_daily_median_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the approximate median return across tickers."""
     return daily_median_return(inputs.returns(spark, data_dir))
 
 

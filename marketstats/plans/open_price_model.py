@@ -84,15 +84,18 @@ def open_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current bar: previous open and close and the exact 31-bar average close."""
     return m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))
 
 
 def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows entering the model, with label (the open) and the feature array."""
     rows = m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS)))
     return rows.select("ticker", "date", "label", F.array(*m.FEATURES).alias("features"))
 
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model row's side, 'train' or 'test', from the hash split."""
     rows = m.with_split(m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))))
     return rows.select("ticker", "date", "split")
 
@@ -103,26 +106,31 @@ def _fitted(spark: SparkSession, data_dir: str, include_current: bool = True):
 
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intercept and each named slope of the fit on the training rows."""
     _, model = _fitted(spark, data_dir)
     return m.coefficients(spark, model)
 
 
 def training_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per training row: label, prediction and residual."""
     rows, model = _fitted(spark, data_dir)
     return m.residuals(model, train_of(rows))
 
 
 def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training RMSE, R-squared and explained variance of the fit."""
     _, model = _fitted(spark, data_dir)
     return m.training_metrics(spark, model)
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction for every held-out (test) row."""
     rows, model = _fitted(spark, data_dir)
     return m.predictions(model, test_of(rows)).select("ticker", "date", "label", "prediction")
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and R-squared of the fit measured on the held-out rows."""
     rows, model = _fitted(spark, data_dir)
     stats = m.fit_metrics(m.predictions(model, test_of(rows)))
     return stats.select(F.col("n").alias("n_test"), "rmse", "r2")
@@ -154,14 +162,17 @@ def open_model_time_split(
 
 
 def regression_n(model: PipelineModel) -> int:
+    """Training rows of a fitted model."""
     return int(m.regression_of(model).summary.numInstances)
 
 
 def per_ticker_open_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression fitted separately per ticker (tickers with at least 10 rows)."""
     return m.per_ticker_fit(m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))))
 
 
 def save_model(model: PipelineModel, path: str) -> str:
+    """Save a fitted model, replacing what the folder held."""
     model.write().overwrite().save(path)
     return path
 

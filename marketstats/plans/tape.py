@@ -11,6 +11,7 @@ from marketstats.sources.tables import read_trades
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned tape: one row per live trade."""
     return tape.clean_trades(read_trades(spark, data_dir))
 
 
@@ -20,40 +21,49 @@ def trade_tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily OHLCV bars with VWAP per ticker and UTC date from the cleaned tape."""
     return tape.trade_daily_bars(clean(spark, data_dir))
 
 
 def trade_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute OHLCV bars per ticker from the cleaned tape."""
     return tape.trade_minute_bars(clean(spark, data_dir))
 
 
 def trade_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker over the whole tape: shares, trades, traded value and VWAP."""
     return tape.trade_traded_value(clean(spark, data_dir))
 
 
 def venue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date and venue: shares, trades and the venue's share of the day's volume."""
     return tape.venue_share(clean(spark, data_dir))
 
 
 def late_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue and UTC date: original messages, those reported late and those reported next day."""
     return tape.late_trade_report(read_trades(spark, data_dir))
 
 
 def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade-built daily bars beside the vendor's current bars for the same ticker and date."""
     return tape.bar_reconciliation(
         trade_daily_bars(spark, data_dir), inputs.bars(spark, data_dir, ("open", "volume"))
     )
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, live trades and the approximate median and 99th percentile size."""
     return sketches.trade_size_quantiles(clean(spark, data_dir))
 
 
 def approx_distinct_tickers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date, messages and the approximate number of distinct symbols."""
     return sketches.distinct_tickers_per_day(read_trades(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols carrying at least 1% of all tape messages, with their message counts."""
     return sketches.heavy_hitters(read_trades(spark, data_dir))
 
 
