@@ -13,10 +13,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketstats.functions.calendar import minute_start, utc_date, utc_day_end
 from marketstats.operators import tape as ops
+from marketstats.operators.joins import broadcast_if_small
 from marketstats.operators.topk import top_k
 from marketstats.sources.schemas import TRADE_SCHEMA
 from marketstats.streaming.sources import run_available
@@ -62,34 +64,49 @@ class TradeChangelog:
 
 
 class StreamClock:
-    """Stream time: the latest ``reported_at`` seen, kept per batch beside the outputs."""
+    """Stream time: the latest ``reported_at`` seen, in UTC microseconds, kept per batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def advance(self, batch_id: int, batch_time: dt.datetime | None) -> tuple:
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def latest(self) -> int | None:
+        stored = self._stored()
+        return None if stored is None else stored.agg(F.max("time_us")).first()[0]
+
+    def advance(self, batch_id: int, batch_time_us: int | None) -> tuple:
         """Record the batch's time; returns (time before this batch, time after it)."""
+        stored = self._stored()
         prev = None
-        try:
-            row = (
-                self.spark.read.parquet(self.path)
-                .where(F.col("batch") < batch_id)
-                .agg(F.max("time"))
-                .first()
-            )
-            prev = row[0] if row else None
-        except Exception:
-            prev = None
-        now = max([t for t in (prev, batch_time) if t is not None], default=None)
-        self.spark.createDataFrame([(now,)], "time timestamp").write.mode("overwrite").parquet(
+        if stored is not None:
+            prev = stored.where(F.col("batch") < batch_id).agg(F.max("time_us")).first()[0]
+        now = max([t for t in (prev, batch_time_us) if t is not None], default=None)
+        self.spark.createDataFrame([(now,)], "time_us bigint").write.mode("overwrite").parquet(
             f"{self.path}/batch={batch_id}"
         )
         return prev, now
 
 
-def _batch_time(updates: DataFrame):
-    return updates.agg(F.max("last_reported_at")).first()[0]
+_MICROS_PER_MINUTE = 60_000_000
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _utc(micros: int) -> dt.datetime:
+    return _EPOCH + dt.timedelta(microseconds=micros)
+
+
+def _micros(delta: dt.timedelta) -> int:
+    return int(delta.total_seconds()) * 1_000_000 + delta.microseconds
+
+
+def _batch_time(updates: DataFrame) -> int | None:
+    return updates.agg(F.max(F.unix_micros("last_reported_at"))).first()[0]
 
 
 class _TradeStream:
@@ -141,9 +158,9 @@ class TradeDailyBarStream(_TradeStream):
         limit = utc_day_end("ts") + F.expr(f"INTERVAL {int(self.grace.total_seconds())} SECONDS")
         return messages.where(F.col("reported_at") <= limit)
 
-    def final_through(self, time: dt.datetime) -> dt.date:
-        """The last date whose bars are final at stream time ``time`` (a UTC wall time)."""
-        return (time - self.grace).date() - dt.timedelta(days=1)
+    def final_through(self, time_us: int) -> dt.date:
+        """The last UTC date whose bars are final at stream time ``time_us``."""
+        return _utc(time_us - _micros(self.grace)).date() - dt.timedelta(days=1)
 
     def _write(self, dates) -> None:
         bars = ops.trade_daily_bars(ops.live(self.log.current(dates)))
@@ -159,12 +176,13 @@ class TradeDailyBarStream(_TradeStream):
             return
         hi = self.final_through(now)
         d = F.col("trade_date")
-        self._write((d > F.lit(self.final_through(prev))) & (d <= F.lit(hi)) if prev else d <= F.lit(hi))
+        since = (d > F.lit(self.final_through(prev))) if prev is not None else F.lit(True)
+        self._write(since & (d <= F.lit(hi)))
 
     def flush(self) -> None:
         """Write the bars of every date not yet final (call once the input is complete)."""
-        times = self.spark.read.parquet(self.clock.path).agg(F.max("time")).first()[0]
-        self._write(F.col("trade_date") > F.lit(self.final_through(times)) if times else None)
+        time_us = self.clock.latest()
+        self._write(F.col("trade_date") > F.lit(self.final_through(time_us)) if time_us is not None else None)
 
     def result(self) -> DataFrame:
         cols = ["ticker", "date", "open", "high", "low", "close", "volume", "trades", "vwap"]
@@ -187,19 +205,22 @@ class TradeMinuteBarStream(_TradeStream):
         end = minute_start("ts") + F.expr(f"INTERVAL {60 + int(self.grace.total_seconds())} SECONDS")
         return messages.where(F.col("reported_at") <= end)
 
-    def last_final_minute(self, time: dt.datetime) -> dt.datetime:
-        t = time - self.grace - dt.timedelta(minutes=1)
-        return t.replace(second=0, microsecond=0)
+    def last_final_minute(self, time_us: int) -> int:
+        """Start (UTC microseconds) of the last minute that is final at stream time ``time_us``."""
+        t = time_us - _micros(self.grace) - _MICROS_PER_MINUTE
+        return t - t % _MICROS_PER_MINUTE
 
-    def _emit(self, lo, hi, tag: str) -> None:
+    def _emit(self, lo: int | None, hi: int | None, tag: str) -> None:
+        """Write the bars of minutes starting after ``lo`` and up to ``hi`` (UTC microseconds)."""
         d = F.col("trade_date")
         dates = None
         if lo is not None:
-            dates = d >= F.lit(lo.date())
+            dates = d >= F.lit(_utc(lo).date())
         if hi is not None:
-            dates = (d <= F.lit(hi.date())) if dates is None else dates & (d <= F.lit(hi.date()))
+            upper = d <= F.lit(_utc(hi).date())
+            dates = upper if dates is None else dates & upper
         bars = ops.trade_minute_bars(ops.live(self.log.current(dates)))
-        m = F.col("minute")
+        m = F.unix_micros("minute")
         if lo is not None:
             bars = bars.where(m > F.lit(lo))
         if hi is not None:
@@ -209,14 +230,14 @@ class TradeMinuteBarStream(_TradeStream):
     def after_batch(self, updates, batch_id, prev, now) -> None:
         if now is None:
             return
-        lo = self.last_final_minute(prev) if prev else None
+        lo = self.last_final_minute(prev) if prev is not None else None
         hi = self.last_final_minute(now)
         if lo is None or hi > lo:
             self._emit(lo, hi, str(batch_id))
 
     def flush(self) -> None:
-        times = self.spark.read.parquet(self.clock.path).agg(F.max("time")).first()[0]
-        self._emit(self.last_final_minute(times) if times else None, None, "final")
+        time_us = self.clock.latest()
+        self._emit(self.last_final_minute(time_us) if time_us is not None else None, None, "final")
 
     def result(self) -> DataFrame:
         cols = ["ticker", "minute", "open", "high", "low", "close", "volume", "trades"]
@@ -318,20 +339,17 @@ class TradeDedupStream(_TradeStream):
     def result(self) -> DataFrame:
         trades = self.log.current()
         late = trades.where(F.col("last_reported_at") > self._window_end("first_reported_at"))
-        span = late.agg(F.min("first_reported_at"), F.max("first_reported_at")).first()
+        span = late.agg(
+            F.min(utc_date("first_reported_at")), F.max(utc_date(self._window_end("first_reported_at")))
+        ).first()
         if span[0] is None:
             return ops.live(trades)
-        # Trades with a message beyond their window: bounded by the tape's late corrections,
-        # checked before broadcasting.
-        from marketstats.operators.joins import broadcast_if_small
-
+        # Trades with a message beyond their window: few, and checked before broadcasting.
         windows = broadcast_if_small(
             late.select("trade_id", F.col("first_reported_at").alias("first")), materialize=True
         )
-        first_day = span[0].date()
-        last_day = (span[1] + self.window).date()
         counted = (
-            self.messages.between(first_day, last_day)
+            self.messages.between(span[0], span[1])
             .select(*(f.name for f in TRADE_SCHEMA.fields))
             .dropDuplicates()
             .join(windows, "trade_id")

@@ -106,3 +106,19 @@ def test_feed_streams_replay_a_batch_without_change(spark, scratch):
     upsert.process(prices(spark, rows2), 1)  # the last batch again, as after a restart
     assert sorted(tuple(r) for r in upsert.result().collect()) == before
     assert upsert.quarantine().count() == 1
+
+
+def test_stream_time_does_not_depend_on_the_session_time_zone(spark, scratch):
+    write_files(spark, f"{scratch}/in", [BATCH_1, BATCH_2, BATCH_3])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        job = TradeDailyBarStream(spark, f"{scratch}/job")
+        job.run(tape_stream(spark, f"{scratch}/in/*"))
+        emitted = {str(r.date) for r in job.result().collect()}
+        job.flush()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    # Stream time reached 2018-12-04 21:00 UTC: only 2018-12-03 was final before the flush.
+    assert emitted == {"2018-12-03"}
+    assert {str(r.date) for r in job.result().collect()} == {"2018-12-03", "2018-12-04"}
