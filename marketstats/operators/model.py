@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from marketstats.functions.split import split_label
+from marketstats.functions.split import split_label, trains
+from marketstats.operators.joins import broadcast_if_small
 from marketstats.operators.windows import lag_or_zero, rolling_avg_close
 
 FEATURES = ("prev_open", "prev_close", "avg_close_price")
@@ -80,8 +81,6 @@ def train_test_split(
     rows: DataFrame, fraction: float = 0.75, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
     """(train, test): a reproducible split by a hash of (seed, ticker, date)."""
-    from marketstats.functions.split import trains
-
     side = trains(fraction=fraction, seed=seed)
     return rows.where(side), rows.where(~side)
 
@@ -245,8 +244,6 @@ def market_beta(returns: DataFrame, daily: DataFrame, min_pairs: int = 20) -> Da
     ``daily`` has one row per date, so its size is bounded by the calendar; it is
     materialized and broadcast after a row-count check.
     """
-    from marketstats.operators.joins import broadcast_if_small
-
     market = broadcast_if_small(daily.select("date", "daily_return"), materialize=True)
     pairs = returns.select("ticker", "date", "return").join(market, "date", "left")
     both = F.col("return").isNotNull() & F.col("daily_return").isNotNull()
