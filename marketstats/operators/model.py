@@ -193,38 +193,41 @@ GROUP_FIT_SCHEMA = StructType(
 COLLINEAR_TOLERANCE = 1e-9
 
 
-def _solve_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Solve each group's 3x3 centred normal equations (numpy, one Arrow batch at a time)."""
-    k = len(FEATURES)
-    for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            d = r._asdict()
-            cov = np.empty((k, k))
-            for i, a in enumerate(FEATURES):
-                for j, b in enumerate(FEATURES):
-                    lo, hi = (a, b) if i <= j else (b, a)
-                    cov[i, j] = d[f"c_{lo}__{hi}"]
-            cxy = np.array([d[f"c_{c}__label"] for c in FEATURES])
-            scale = np.sqrt(np.clip(np.diag(cov), 0, None))
-            ok = scale > 0
-            if ok.all():
-                corr = cov / np.outer(scale, scale)
-                sv = np.linalg.svd(corr, compute_uv=False)
-                unique = sv[-1] > COLLINEAR_TOLERANCE * sv[0]
-            else:
+def _group_solver(features: tuple[str, ...], columns: list[str], tolerance: float):
+    """The per-batch solver for ``per_ticker_fit``.
+
+    Built as a closure so Spark ships it to the executors by value: tasks need numpy and
+    pandas, not this package.
+    """
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        k = len(features)
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                d = r._asdict()
+                cov = np.empty((k, k))
+                for i, a in enumerate(features):
+                    for j, b in enumerate(features):
+                        lo, hi = (a, b) if i <= j else (b, a)
+                        cov[i, j] = d[f"c_{lo}__{hi}"]
+                cxy = np.array([d[f"c_{c}__label"] for c in features])
+                scale = np.sqrt(np.clip(np.diag(cov), 0, None))
                 unique = False
-            beta, *_ = np.linalg.lstsq(cov, cxy, rcond=None)
-            sse_per_row = max(d["c_label"] - float(beta @ cxy), 0.0)
-            rmse = float(np.sqrt(sse_per_row))
-            if unique:
-                means = np.array([d[f"m_{c}"] for c in FEATURES])
-                intercept = d["m_label"] - float(beta @ means)
-                coefs = [intercept, *map(float, beta)]
-            else:
-                coefs = [None] * (k + 1)
-            out.append((d["ticker"], int(d["n"]), *coefs, rmse))
-        yield pd.DataFrame(out, columns=GROUP_FIT_SCHEMA.fieldNames())
+                if (scale > 0).all():
+                    sv = np.linalg.svd(cov / np.outer(scale, scale), compute_uv=False)
+                    unique = sv[-1] > tolerance * sv[0]
+                beta, *_ = np.linalg.lstsq(cov, cxy, rcond=None)
+                rmse = float(np.sqrt(max(d["c_label"] - float(beta @ cxy), 0.0)))
+                if unique:
+                    means = np.array([d[f"m_{c}"] for c in features])
+                    coefs = [d["m_label"] - float(beta @ means), *map(float, beta)]
+                else:
+                    coefs = [None] * (k + 1)
+                out.append((d["ticker"], int(d["n"]), *coefs, rmse))
+            yield pd.DataFrame(out, columns=columns)
+
+    return solve
 
 
 def per_ticker_fit(rows: DataFrame, min_rows: int = 10) -> DataFrame:
@@ -235,7 +238,8 @@ def per_ticker_fit(rows: DataFrame, min_rows: int = 10) -> DataFrame:
     rmse is still the least-squares value.
     """
     moments = group_moments(rows).where(F.col("n") >= min_rows)
-    return moments.mapInPandas(_solve_groups, GROUP_FIT_SCHEMA)
+    solver = _group_solver(FEATURES, GROUP_FIT_SCHEMA.fieldNames(), COLLINEAR_TOLERANCE)
+    return moments.mapInPandas(solver, GROUP_FIT_SCHEMA)
 
 
 def market_beta(returns: DataFrame, daily: DataFrame, min_pairs: int = 20) -> DataFrame:
