@@ -23,11 +23,18 @@ from marketstats.sources.sinks import write_table
 from marketstats.sources.workspace import run_folder
 
 
-def split_rows(returns: DataFrame, include_current: bool = True) -> DataFrame:
-    """Model rows with their train/test side, checkpointed so the fit and every diagnostic
-    reuse one computation of the windows instead of recomputing them per action."""
+def split_rows(
+    spark: SparkSession, returns: DataFrame, folder: str, include_current: bool = True
+) -> DataFrame:
+    """Model rows with their train/test side, written once as Parquet under ``folder``.
+
+    The fit and every diagnostic read this table, so the windows run once, and the lineage
+    is cut at a columnar copy on shared storage that survives lost executors.
+    """
     rows = m.with_split(m.model_rows(m.price_features(returns, include_current=include_current)))
-    return rows.checkpoint(eager=True)
+    path = f"{folder}/model_rows"
+    write_table(rows, path)
+    return spark.read.parquet(path)
 
 
 def train_of(rows: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ class OpenPriceModel:
 
 def run_open_price_model(spark: SparkSession, returns: DataFrame, out_dir: str) -> OpenPriceModel:
     """Fit, diagnose and predict; the model and every output are written under ``out_dir``."""
-    rows = split_rows(returns)
+    rows = split_rows(spark, returns, out_dir)
     model = m.fit_open_price_model(train_of(rows))
     model_path = f"{out_dir}/model"
     model.write().overwrite().save(model_path)
@@ -101,7 +108,8 @@ def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str, include_current: bool = True):
-    rows = split_rows(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS), include_current)
+    bars = inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS)
+    rows = split_rows(spark, bars, run_folder(spark, "open_price_model_rows"), include_current)
     return rows, m.fit_open_price_model(train_of(rows))
 
 
@@ -147,7 +155,9 @@ def open_model_time_split(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2018, 1, 1)
 ) -> DataFrame:
     """Trained on bars before ``cutoff``, tested on the rest."""
-    rows = m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))).checkpoint(eager=True)
+    rows = split_rows(
+        spark, inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS), run_folder(spark, "open_price_model_rows")
+    )
     train = rows.where(F.col("date") < F.lit(cutoff))
     test = rows.where(F.col("date") >= F.lit(cutoff))
     model = m.fit_open_price_model(train)
