@@ -63,3 +63,16 @@ def test_matches_brute_force(spark):
     assert got[("AAA", "2016-01-05")].suggested_close == pytest.approx(10.1)
     assert got[("AAA", "2016-01-07")].issue == "open_scaled"
     assert got[("AAA", "2016-01-13")].suggested_close == pytest.approx(10.7)
+
+
+def test_query_matches_brute_force_on_the_feed(spark, data_root):
+    from marketstats.plans import analytics
+    from marketstats.plans.inputs import current_bars_sql
+    from tests.compare import duck
+
+    d = f"{data_root}/sf0.1"
+    _, bars = duck(d, f"WITH {current_bars_sql(('open',))} SELECT date, open, close, 0, ticker FROM current_bars")
+    want = brute_force([(str(b[0]), b[1], b[2], b[3], b[4]) for b in bars])
+    got = {(r.ticker, str(r.date)): r.issue for r in analytics.bad_tick_detection(spark, d).collect()}
+    assert got == want
+    assert any(v == "close_scaled" for v in got.values())
