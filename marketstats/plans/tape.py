@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketstats.functions.calendar import utc_date
 from marketstats.operators import sketches, tape
 from marketstats.plans import inputs
 from marketstats.plans.inputs import current_bars_sql
 from marketstats.sources.tables import read_trades
+from marketstats.sources.workspace import run_folder
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,9 +17,27 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return tape.clean_trades(read_trades(spark, data_dir))
 
 
+def ingest_tape(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
+    """Write the clean trade table to ``path`` (replacing it), partitioned by UTC trade date.
+
+    Downstream jobs read it with partition pruning on ``trade_date``. Rebalancing on the
+    partition column lets adaptive execution split a heavy day across several write tasks.
+    """
+    trades = tape.clean_trades(messages).withColumn("trade_date", utc_date("ts"))
+    (
+        trades.hint("rebalance", "trade_date")
+        .write.mode("overwrite")
+        .partitionBy("trade_date")
+        .parquet(path)
+    )
+    return spark.read.parquet(path).select(*tape.CLEAN_COLUMNS)
+
+
 def trade_tape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per live trade: repeats once, cancelled trades gone, latest correction applied."""
-    return clean(spark, data_dir)
+    """One row per live trade: repeats once, cancelled trades gone, latest correction applied;
+    written as the clean trade table and read back."""
+    out = f"{run_folder(spark, 'trade_tape_ingest')}/clean_trades"
+    return ingest_tape(spark, read_trades(spark, data_dir), out)
 
 
 def trade_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

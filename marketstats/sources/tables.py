@@ -32,13 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The end-of-day feed as delivered (columns in feed order)."""
-    return read_table(spark, data_dir, "daily_prices").select(*PRICE_SCHEMA.fieldNames())
+    """The end-of-day feed as delivered, read with the feed's schema (a mismatch is an error)."""
+    return spark.read.schema(PRICE_SCHEMA).parquet(table_path(data_dir, "daily_prices"))
 
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trade tape."""
-    return read_table(spark, data_dir, "trades").select(*TRADE_SCHEMA.fieldNames())
+    """The raw trade tape, read with the tape's schema (a mismatch is an error)."""
+    return spark.read.schema(TRADE_SCHEMA).parquet(table_path(data_dir, "trades"))
 
 
 def read_csv(
