@@ -60,3 +60,16 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     t2.merge(b)
     t2.merge(a)
     assert snapshot(t2) == whole
+
+
+def test_dataframe_merge_laws(spark):
+    from marketstats.operators.quality import merge_bars
+
+    feed = prices(spark, FEED)
+    a, b = feed.where("loaded_at < '2020-01-02'"), feed.where("loaded_at >= '2020-01-02'")
+    empty = curated_bars(feed.limit(0))
+    whole = sorted(tuple(r) for r in curated_bars(feed).collect())
+    once = merge_bars(merge_bars(empty, a), b)
+    assert sorted(tuple(r) for r in once.collect()) == whole
+    assert sorted(tuple(r) for r in merge_bars(once, b).collect()) == whole
+    assert sorted(tuple(r) for r in merge_bars(merge_bars(empty, b), a).collect()) == whole
