@@ -9,20 +9,14 @@ from marketstats.functions.calendar import is_weekend
 from marketstats.operators.bars import latest_per_key
 from marketstats.operators.joins import broadcast_if_small
 
-# Validation rules of the end-of-day feed, in the order they are checked, with the reason a
-# rejected row is quarantined under.
-REJECTION_RULES = (
-    ("no_ticker", "ticker is null"),
-    ("no_price", "open or close is null"),
-    ("bad_price", "open <= 0 or close <= 0"),
-    ("bad_volume", "volume is null or negative"),
-    ("bad_range", "high < low with both present"),
-    ("weekend", "date on a Saturday or Sunday"),
-)
-
-
 def rejection_reason() -> Column:
-    """The first rule a price row fails, or null for a good row."""
+    """The first validation rule a price row fails, or null for a good row.
+
+    The rules, in the order they are checked, and the reason each gives:
+    null ticker ('no_ticker'); null open or close ('no_price'); open or close not positive
+    ('bad_price'); null or negative volume ('bad_volume'); high below low with both present
+    ('bad_range'); a Saturday or Sunday date ('weekend').
+    """
     o, c, v, h, lo = (F.col(n) for n in ("open", "close", "volume", "high", "low"))
     return (
         F.when(F.col("ticker").isNull(), "no_ticker")
