@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstats.functions.calendar import minute_start, utc_date
+from marketstats.sources.schemas import CLEAN_TRADE_SCHEMA
 
 CANCEL = "C"
 CORRECTION = "K"
@@ -64,7 +65,7 @@ def reduce_trades(tape: DataFrame) -> DataFrame:
     )
 
 
-CLEAN_COLUMNS = ("trade_id", "ticker", "ts", "price", "size", "venue", "corrected", "first_reported_at")
+CLEAN_COLUMNS = tuple(CLEAN_TRADE_SCHEMA.fieldNames())
 
 
 def live(trades: DataFrame) -> DataFrame:
