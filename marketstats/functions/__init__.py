@@ -4,6 +4,8 @@ from marketstats.functions.calendar import is_weekend, minute_start, trading_yea
 from marketstats.functions.numeric import (
     exact_mean,
     exact_rolling_mean,
+    exact_rolling_stddev,
+    exact_stddev,
     rounded_quotient,
     scaled_units,
 )
@@ -15,6 +17,8 @@ __all__ = [
     "close_to_close_return",
     "exact_mean",
     "exact_rolling_mean",
+    "exact_rolling_stddev",
+    "exact_stddev",
     "intraday_return",
     "is_weekend",
     "minute_start",

@@ -61,3 +61,32 @@ def exact_rolling_mean(
     return _rounded_mean(
         F.sum(units).over(frame), F.count(units).over(frame), input_decimals, decimals
     )
+
+
+def _stddev_from_sums(n: Column, s1: Column, s2: Column, input_decimals: int) -> Column:
+    """sqrt((n * s2 - s1^2) / (n (n - 1))) / 10**input_decimals, the numerator exact."""
+    wide = "decimal(38,0)"
+    numer = n.cast(wide) * s2.cast(wide) - s1.cast(wide) * s1.cast(wide)
+    var_units = numer.cast("double") / (n * (n - 1)).cast("double")
+    return F.when(n >= 2, F.sqrt(var_units) / float(10**input_decimals))
+
+
+def exact_stddev(value: str | Column, input_decimals: int = 2) -> Column:
+    """Aggregate: sample standard deviation of the non-null values, from exact integer sums.
+
+    The values carry at most ``input_decimals`` places (two for rounded returns), so the sums
+    of their scaled values and squares are exact and the result does not depend on
+    partitioning or summation order. Null with fewer than two values.
+    """
+    units = scaled_units(value, input_decimals)
+    square = units.cast("decimal(20,0)") * units.cast("decimal(20,0)")
+    return _stddev_from_sums(F.count(units), F.sum(units), F.sum(square), input_decimals)
+
+
+def exact_rolling_stddev(value: str | Column, frame: WindowSpec, input_decimals: int = 2) -> Column:
+    """Window: ``exact_stddev`` over ``frame``."""
+    units = scaled_units(value, input_decimals)
+    square = units.cast("decimal(20,0)") * units.cast("decimal(20,0)")
+    return _stddev_from_sums(
+        F.count(units).over(frame), F.sum(units).over(frame), F.sum(square).over(frame), input_decimals
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstats.functions.numeric import exact_mean
+from marketstats.functions.numeric import exact_mean, exact_stddev
 from marketstats.functions.returns import close_to_close_return, intraday_return
 from marketstats.operators.windows import previous
 
@@ -44,7 +44,7 @@ def daily_return_dispersion(returns: DataFrame) -> DataFrame:
     """Per date, the count and rounded sample deviation of the non-null returns."""
     return returns.groupBy("date").agg(
         F.count("return").alias("n"),
-        F.round(F.stddev_samp("return"), 2).alias("dispersion"),
+        F.round(exact_stddev("return"), 2).alias("dispersion"),
     )
 
 

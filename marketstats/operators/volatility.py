@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstats.functions.calendar import trading_year
-from marketstats.functions.numeric import exact_mean
+from marketstats.functions.numeric import exact_mean, exact_rolling_stddev, exact_stddev
 from marketstats.operators.topk import top_k, top_k_per_group
 from marketstats.operators.windows import trailing
 
@@ -27,11 +27,12 @@ def annualized(stddev: str = "stddev", trading_days: int = TRADING_DAYS):
 def yearly_return_stats(returns: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
     """(year, ticker, average_return, stddev, annualized_volatility).
 
-    The deviation is the sample one, null with fewer than two returns.
+    The deviation is the sample one from exact integer sums, null with fewer than two
+    returns.
     """
     stats = returns.groupBy(trading_year("date").alias("year"), "ticker").agg(
         exact_mean("return").alias("average_return"),
-        F.round(F.stddev_samp("return"), 2).alias("stddev"),
+        F.round(exact_stddev("return"), 2).alias("stddev"),
     )
     return stats.withColumn("annualized_volatility", annualized("stddev", trading_days))
 
@@ -59,7 +60,7 @@ def rolling_volatility(
     returns: DataFrame, bars: int = 21, trading_days: int = TRADING_DAYS
 ) -> DataFrame:
     """Per bar, the rounded sample deviation of returns over the last ``bars`` bars, annualized."""
-    dev = F.round(F.stddev_samp("return").over(trailing(bars)), 2)
+    dev = F.round(exact_rolling_stddev("return", trailing(bars)), 2)
     return (
         returns.select("ticker", "date", "return")
         .withColumn("rolling_stddev", dev)

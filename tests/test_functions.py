@@ -57,3 +57,23 @@ def test_calendar_helpers_ignore_session_time_zone(spark):
     assert r.m == int(dt.datetime(2018, 12, 3, 23, 59, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     days = spark.createDataFrame([(dt.date(2016, 1, d),) for d in (1, 2, 3, 4)], "date date")
     assert [r.w for r in days.select(is_weekend().alias("w")).collect()] == [False, True, True, False]
+
+
+def test_exact_stddev_matches_numpy(spark):
+    import numpy as np
+
+    from marketstats.functions.numeric import exact_rolling_stddev, exact_stddev
+
+    values = [1.25, -3.33, 0.0, 2.5, None, 10.01, -0.01]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = df.agg(exact_stddev("x").alias("s")).first().s
+    assert got == pytest.approx(float(np.std([v for v in values if v is not None], ddof=1)), rel=1e-12)
+    assert spark.createDataFrame([(1.0,)], "x double").agg(exact_stddev("x").alias("s")).first().s is None
+    w = Window.orderBy("i").rowsBetween(-2, 0)
+    rolled = [r.s for r in df.select(exact_rolling_stddev("x", w).alias("s")).orderBy("i").collect()]
+    for i, s in enumerate(rolled):
+        frame = [v for v in values[max(0, i - 2):i + 1] if v is not None]
+        if len(frame) < 2:
+            assert s is None
+        else:
+            assert s == pytest.approx(float(np.std(frame, ddof=1)), rel=1e-12)
