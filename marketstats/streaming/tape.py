@@ -64,28 +64,31 @@ class TradeChangelog:
 
 
 class StreamClock:
-    """Stream time: the latest ``reported_at`` seen, in UTC microseconds, kept per batch."""
+    """Stream time: the latest ``reported_at`` seen, in UTC microseconds, one entry per batch.
+
+    Stream time never decreases, so the time before batch N is the entry of batch N - 1:
+    each batch reads one small folder, however long the stream has run.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _stored(self) -> DataFrame | None:
+    def _at(self, batch_id: int) -> int | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(f"{self.path}/batch={batch_id}").first()[0]
         except AnalysisException:
             return None
 
     def latest(self) -> int | None:
-        stored = self._stored()
-        return None if stored is None else stored.agg(F.max("time_us")).first()[0]
+        try:
+            return self.spark.read.parquet(self.path).agg(F.max("time_us")).first()[0]
+        except AnalysisException:
+            return None
 
     def advance(self, batch_id: int, batch_time_us: int | None) -> tuple:
         """Record the batch's time; returns (time before this batch, time after it)."""
-        stored = self._stored()
-        prev = None
-        if stored is not None:
-            prev = stored.where(F.col("batch") < batch_id).agg(F.max("time_us")).first()[0]
+        prev = self._at(batch_id - 1) if batch_id > 0 else None
         now = max([t for t in (prev, batch_time_us) if t is not None], default=None)
         self.spark.createDataFrame([(now,)], "time_us bigint").write.mode("overwrite").parquet(
             f"{self.path}/batch={batch_id}"
@@ -247,35 +250,60 @@ class TradeMinuteBarStream(_TradeStream):
 class MostTradedStream(_TradeStream):
     """A running leaderboard of the ``k`` tickers with the most shares in live trades.
 
-    Shares per (ticker, trade date) are recomputed for the dates a batch touches; the
-    leaderboard then sums that small table, so a batch never rereads the whole tape.
+    Each batch turns the trades it changed into exact deltas per ticker (shares and live
+    trades of the new version minus those of the trade's previous version) and adds them to
+    the previous batch's totals, so a batch reads only the changelog of the trade dates it
+    touched and one row per ticker. Versions are keyed by batch id, so a replayed batch
+    computes the same totals.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, k: int = 20):
         super().__init__(spark, out_dir)
         self.k = k
-        self.volume_path = f"{out_dir}/volume"
+        self.totals_path = f"{out_dir}/totals"
         self.board_path = f"{out_dir}/leaderboard"
 
+    def _totals(self, batch_id: int) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.totals_path}/batch={batch_id}")
+        except AnalysisException:
+            return None
+
     def after_batch(self, updates, batch_id, prev, now) -> None:
-        # The trade dates a batch touches: bounded by the calendar.
-        dates = [r[0] for r in updates.select(utc_date("ts").alias("d")).distinct().collect()]
-        if not dates:
-            return
-        trades = ops.live(self.log.current(F.col("trade_date").isin(dates)))
-        volume = trades.groupBy("ticker", utc_date("ts").alias("trade_date")).agg(
-            F.sum("size").alias("volume")
+        # The trade dates a batch touches: bounded by the calendar. A batch that changed no
+        # trade still writes its totals, carried forward, so the next batch finds them.
+        dates = [r[0] for r in updates.select("trade_date").distinct().collect()]
+        changed = updates.select("trade_id").distinct()
+        earlier = (
+            self.spark.read.parquet(self.log.path)
+            .where(F.col("trade_date").isin(dates) & (F.col("batch") < batch_id))
+            .join(changed, "trade_id", "left_semi")
+            .groupBy("trade_id")
+            .agg(F.max_by(F.struct("ticker", "size", "cancelled"), "batch").alias("t"))
+            .select("t.*")
         )
-        (
-            volume.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("trade_date")
-            .parquet(self.volume_path)
+
+        def contribution(rows: DataFrame, sign: int) -> DataFrame:
+            alive = ~F.col("cancelled")
+            return rows.select(
+                "ticker",
+                (F.when(alive, F.col("size")).otherwise(0) * sign).alias("volume"),
+                (F.when(alive, 1).otherwise(0) * sign).alias("trades"),
+            )
+
+        deltas = contribution(updates, 1).unionByName(contribution(earlier, -1))
+        before = self._totals(batch_id - 1)
+        if before is not None:
+            deltas = deltas.unionByName(before.select("ticker", "volume", "trades"))
+        totals = deltas.groupBy("ticker").agg(
+            F.sum("volume").alias("volume"), F.sum("trades").alias("trades")
         )
-        totals = self.spark.read.parquet(self.volume_path).groupBy("ticker").agg(
-            F.sum("volume").alias("volume")
+        totals.write.mode("overwrite").parquet(f"{self.totals_path}/batch={batch_id}")
+        board = top_k(
+            self._totals(batch_id).where(F.col("trades") > 0).select("ticker", "volume"),
+            [F.col("volume").desc(), F.col("ticker").asc()],
+            self.k,
         )
-        board = top_k(totals, [F.col("volume").desc(), F.col("ticker").asc()], self.k)
         board.write.mode("overwrite").parquet(f"{self.board_path}/batch={batch_id}")
 
     def result(self) -> DataFrame:
