@@ -26,6 +26,12 @@ from marketstats.streaming.sources import run_available
 _LATEST = ("trade_id", "ticker", "ts", "price", "size", "venue", "corrected",
            "first_reported_at", "cancelled", "last_reported_at")
 
+CHANGELOG_SCHEMA = (
+    "trade_id bigint, ticker string, ts timestamp, price double, size bigint, venue string, "
+    "corrected boolean, first_reported_at timestamp, cancelled boolean, "
+    "last_reported_at timestamp, trade_date date, batch int"
+)
+
 
 class TradeChangelog:
     """Changed trades per batch, partitioned by trade date (UTC date of ``date_of``) and batch."""
@@ -48,8 +54,19 @@ class TradeChangelog:
         )
 
     def batch(self, batch_id: int) -> DataFrame:
-        """The trades one batch changed, as written."""
-        return self.spark.read.parquet(self.path).where(F.col("batch") == batch_id)
+        """The trades one batch changed, as written.
+
+        Only that batch's folders are listed (one per trade date it touched), not the whole
+        changelog, so the cost does not grow with the number of batches.
+        """
+        try:
+            return (
+                self.spark.read.option("basePath", self.path)
+                .parquet(f"{self.path}/trade_date=*/batch={batch_id}")
+            )
+        except AnalysisException:
+            # A batch whose messages were all outside the admission rule wrote no folder.
+            return self.spark.createDataFrame([], CHANGELOG_SCHEMA)
 
     def current(self, dates=None) -> DataFrame:
         """The latest version of every trade, optionally only of trade dates matching ``dates``.
