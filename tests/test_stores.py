@@ -71,3 +71,17 @@ def test_market_report_writes_every_output(spark, scratch):
     again = run_market_report(spark, prices(spark, TWO_TICKERS[:4]), f"{scratch}/report")
     assert again.returns.count() == 4 and again.most_traded.count() == 1
     assert again.profile.where(F.col("column") == "open").first()["count"] == 4
+
+
+def test_ordered_parallel_write_sorts_each_file(spark, scratch):
+    df = spark.range(100).select((F.col("id") * 7 % 100).alias("x")).repartition(3)
+    write_table(df, f"{scratch}/o", "csv", header=True, order_by=["x"])
+    files = sorted(glob.glob(f"{scratch}/o/*.csv"))
+    assert len(files) == 3
+    total = 0
+    for path in files:
+        with open(path) as f:
+            values = [int(v) for v in f.read().split()[1:]]
+        assert values == sorted(values)
+        total += len(values)
+    assert total == 100
