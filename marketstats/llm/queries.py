@@ -5,14 +5,50 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.llm import contamination, mixing, rules, token_files
+from marketstats.llm import contamination, language, licenses, mixing, quality, rules, token_files
 from marketstats.sources.tables import read_table
 from marketstats.sources.workspace import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+GOOD = 0.3  # documents scored lower are rejected
+
+
+def remainder(divisor: int) -> Column:
+    """A fixed hash of ``doc_id``, used to hold documents out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def held_out(divisor: int, fold: int) -> Column:
+    return F.coalesce(remainder(divisor) == fold, F.lit(False))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score by a classifier learned from four fifths of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out(5, 0))
+    trees = quality.train(quality.labelled_sample(documents, labels))
+    scored = documents.select(
+        "doc_id", held_out(5, 0).alias("held_out"), quality.score("text", trees).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from three quarters of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language.train(documents.where(~held_out(4, 2)))
+    found = documents.select(
+        "doc_id", held_out(4, 2).alias("held_out"), language.predict("text", model).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence and similarity to the template."""
+    return licenses.notices(read_table(spark, data_dir, "documents"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

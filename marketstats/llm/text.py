@@ -17,8 +17,8 @@ PIECE_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -82,7 +82,7 @@ def text_pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 def words_of(data: np.ndarray, text_offsets: np.ndarray, lower: bool = False) -> Words:
     """Finds and hashes all words; with ``lower``, the letters A to Z count as a to z."""
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     n = data.size
     inside = np.zeros(n + 2, dtype=bool)
     inside[1:-1] = _IS_WORD[data]
