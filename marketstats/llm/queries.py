@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.llm import contamination, language, licenses, mixing, quality, rules, token_files
+from marketstats.llm import contamination, duplicates, language, licenses, mixing, quality, rules, token_files
 from marketstats.sources.tables import read_table
 from marketstats.sources.workspace import run_folder
 
@@ -46,6 +46,11 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates by shingles of four words, and whether it is kept."""
+    return duplicates.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4)
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its licence and similarity to the template."""
     return licenses.notices(read_table(spark, data_dir, "documents"))

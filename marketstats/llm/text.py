@@ -167,6 +167,17 @@ def document_keys(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return (number << (np.uint64(64) - bits)) | (values >> bits), np.uint64(64) - bits
 
 
+def distinct_per_document(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's distinct values in ascending order, and their offsets per document."""
+    keys, shift = document_keys(values, offsets)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.ones(keys.size, dtype=bool)
+    first[1:] = keys[1:] != keys[:-1]
+    counts = np.bincount((keys[first] >> shift).astype(np.int64), minlength=offsets.size - 1)
+    return values[order[first]], np.concatenate(([0], np.cumsum(counts)))
+
+
 def distinct_counts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Number of distinct values of each document."""
     keys, shift = document_keys(values, offsets)
