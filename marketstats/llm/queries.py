@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.llm import contamination, duplicates, language, licenses, mixing, quality, rules, token_files
+from marketstats.llm import contamination, duplicates, language, licenses, mixing, quality, repeats, rules, token_files
 from marketstats.sources.tables import read_table
 from marketstats.sources.workspace import run_folder
 
@@ -51,6 +51,12 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of what is left."""
+    left = repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its licence and similarity to the template."""
     return licenses.notices(read_table(spark, data_dir, "documents"))

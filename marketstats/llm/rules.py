@@ -87,7 +87,7 @@ def measurements(words: Words) -> dict[str, np.ndarray]:
     length[words.starts] += 1
     length[words.ends] -= 1
     in_word = np.cumsum(length[:-1], dtype=np.int8) > 0
-    windows = inner_windows(words, REPEAT_WINDOW)
+    windows = inner_windows(words.offsets, REPEAT_WINDOW)
     repeated = repeated_in_document(
         window_hashes(words.hashes, REPEAT_WINDOW)[windows], np.searchsorted(windows, words.offsets)
     )

@@ -116,11 +116,11 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(value)
 
 
-def inner_windows(words: Words, length: int) -> np.ndarray:
+def inner_windows(offsets: np.ndarray, length: int) -> np.ndarray:
     """Positions where a window of ``length`` words starts that lies within one document."""
-    crossing = np.zeros(words.hashes.size + 1, dtype=bool)
-    some = words.counts > 0
-    firsts, ends = words.offsets[:-1][some], words.offsets[1:][some]
+    crossing = np.zeros(offsets[-1] + 1, dtype=bool)
+    some = np.diff(offsets) > 0
+    firsts, ends = offsets[:-1][some], offsets[1:][some]
     for back in range(1, length):
         crossing[np.maximum(ends - back, firsts)] = True
     return np.flatnonzero(~crossing[:-1])
@@ -139,7 +139,7 @@ def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((counts > 0) & (counts < length))
     full = np.ones(out.size, dtype=bool)
     full[offsets[short]] = False
-    out[full] = window_hashes(words.hashes, length)[inner_windows(words, length)]
+    out[full] = window_hashes(words.hashes, length)[inner_windows(words.offsets, length)]
     for size in range(1, length):
         docs = short[counts[short] == size]
         value = np.full(docs.size, size, dtype=np.uint64)
@@ -204,3 +204,23 @@ def covered(positions: np.ndarray, length: int, size: int) -> np.ndarray:
     change[positions] += 1
     change[positions + length] -= 1
     return np.cumsum(change[:size]) > 0
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending 64-bit integers as their gaps, byte plane by byte plane, so that they compress well."""
+    if not values.size:
+        return b""
+    gaps = np.diff(values)
+    width = max((int(gaps.max()).bit_length() + 7) // 8, 1) if gaps.size else 1
+    planes = gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return values[:1].astype("<u8").tobytes() + bytes([width]) + planes.tobytes()
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    if not data:
+        return np.empty(0, np.uint64)
+    planes = np.frombuffer(data, np.uint8, offset=9).reshape(data[8], -1)
+    gaps = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    gaps[:, : data[8]] = planes.T
+    first = np.frombuffer(data, "<u8", 1)
+    return np.concatenate([first, first + np.cumsum(gaps.reshape(-1).view("<u8"))])
