@@ -248,3 +248,10 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
         component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
+
+
+def without_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """The documents, all columns, with one left of each group of near-duplicates."""
+    dropped = near_duplicates(documents, shingle).where(~F.col("kept")).select("doc_id")
+    dropped = broadcast_if_small(stored(dropped, "duplicates-dropped"))
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)

@@ -154,3 +154,13 @@ def mix(
         .withColumn("copies", F.coalesce(taken, F.lit(0)).cast("bigint"))
         .select(*[F.col(c) for c in documents.columns], "size", "source_size", "target", "copies")
     )
+
+
+def mixed_documents(
+    documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float = MOST_REPEATS
+) -> DataFrame:
+    """The mix itself: each document's row as often as it is taken."""
+    taken = mix(documents, weights, most_repeats).where(F.col("copies") > 0)
+    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(
+        *documents.columns
+    )

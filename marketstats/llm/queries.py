@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.llm import contamination, duplicates, language, licenses, mixing, quality, repeats, rules, token_files
+from marketstats.llm import contamination, duplicates, language, language_model, licenses, mixing, quality, repeats, rules, token_files
 from marketstats.sources.tables import read_table
 from marketstats.sources.workspace import run_folder
 
@@ -57,6 +57,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model learned from six sevenths of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language_model.train(documents.where(~held_out(7, 2)))
+    scored = language_model.score(documents, model)
+    return scored.select("doc_id", held_out(7, 2).alias("held_out"), *scored.columns[1:])
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its licence and similarity to the template."""
     return licenses.notices(read_table(spark, data_dir, "documents"))

@@ -8,9 +8,8 @@ non-overlapping blocks are the index, every run of ``ANCHOR`` words is a probe,
 probes that hit another place's block are whole windows compared, which extends the hits to the
 maximal repeats.
 
-The texts are dealt once into chunks of about ``CHUNK_BYTES`` by a hash of the document. A chunk
-asks about its distinct hashes in packed form, range by range, and gets one bit for each back. So
-a passage that stands in a third of all documents is one entry per chunk, no text moves twice, and
+The texts are dealt once into chunks by a hash of the document. A chunk asks about its distinct
+hashes in packed form, range by range, and gets one bit for each back. So a passage that stands in a third of all documents is one entry per chunk, no text moves twice, and
 the volume follows the words. Probes are told apart by hashes just long enough to make false hits
 rare; the windows that decide are told apart by full 64-bit hashes.
 
@@ -21,58 +20,31 @@ text; rows without an id come last.
 from __future__ import annotations
 
 from itertools import compress
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from marketstats.llm.chunks import QUESTION, Asked, ask_by_range, deal
 from marketstats.llm.text import batch_words, covered, inner_windows, pack_sorted, unpack_sorted, window_hashes
 
 WINDOW = 20
 ANCHOR = 10
-CHUNK_BYTES = 8 << 20
 
-_QUESTION = "chunk bigint, part int, hashes binary, detail binary"
 _ANSWER = "chunk bigint, part int, kind int, bits binary"
 _ANSWER_NAMES = ["chunk", "part", "kind", "bits"]
 _PROBES, _WINDOWS = 0, 1
 
 
-class Asked(NamedTuple):
-    """Distinct hashes of a chunk in ascending order, and the range each part of them is sent to."""
-
-    hashes: np.ndarray
-    cuts: np.ndarray
-
-    def questions(self, chunk: int, details: list[bytes]) -> pa.Table:
-        spans = list(zip(self.cuts[:-1], self.cuts[1:], strict=True))
-        parts = [i for i, (a, b) in enumerate(spans) if b > a]
-        return pa.table(
-            {
-                "chunk": pa.array([chunk] * len(parts), pa.int64()),
-                "part": pa.array(parts, pa.int32()),
-                "hashes": pa.array([pack_sorted(self.hashes[slice(*spans[i])]) for i in parts], pa.binary()),
-                "detail": pa.array([details[i] for i in parts], pa.binary()),
-            }
-        )
-
-    def answers(self, table: pa.Table, kind: int) -> np.ndarray:
-        """The bit that came back for each hash; parts without an answer have none set."""
-        out = np.zeros(self.hashes.size, dtype=bool)
-        for part, own, bits in zip(*(table[c].to_pylist() for c in ("part", "kind", "bits")), strict=True):
-            if own == kind:
-                a, b = self.cuts[part], self.cuts[part + 1]
-                out[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        return out
-
-
-def _asked(hashes: np.ndarray, bits: int, parts: int) -> Asked:
-    """Splits ascending hashes of ``bits`` bits into equal ranges."""
-    bounds = np.array([(i << bits) // parts for i in range(1, parts)], dtype=np.uint64)
-    return Asked(hashes, np.concatenate(([0], np.searchsorted(hashes, bounds), [hashes.size])))
+def _answered(asked: Asked, table: pa.Table, kind: int) -> np.ndarray:
+    """The bit that came back for each hash; parts without an answer have none set."""
+    out = np.zeros(asked.hashes.size, dtype=bool)
+    for part, own, bits in zip(*(table[c].to_pylist() for c in ("part", "kind", "bits")), strict=True):
+        if own == kind:
+            a, b = asked.cuts[part], asked.cuts[part + 1]
+            out[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+    return out
 
 
 class Chunk:
@@ -92,20 +64,20 @@ class Chunk:
         places = inner_windows(self.offsets, ANCHOR)
         hashes = window_hashes(self.hashes, ANCHOR)[places] >> np.uint64(64 - bits)
         distinct, which = np.unique(hashes, return_inverse=True)
-        return _asked(distinct, bits, parts), places, which
+        return ask_by_range(distinct, bits, parts), places, which
 
     def windows(self, answers: pa.Table, bits: int, parts: int) -> tuple[Asked, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct windows around hits, their places, which is which, and each one's first place."""
         asked, places, which = self.probes(bits, parts)
         hits = np.zeros(self.hashes.size + 1, dtype=np.int64)
-        hits[places[asked.answers(answers, _PROBES)[which]] + 1] = 1
+        hits[places[_answered(asked, answers, _PROBES)[which]] + 1] = 1
         hits = np.cumsum(hits)
         places = inner_windows(self.offsets, WINDOW)
         places = places[hits[places + WINDOW - ANCHOR + 1] > hits[places]]
         distinct, first, which = np.unique(
             window_hashes(self.hashes, WINDOW)[places], return_index=True, return_inverse=True
         )
-        return _asked(distinct, 64, parts), places, which, first
+        return ask_by_range(distinct, 64, parts), places, which, first
 
 
 def _flags(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
@@ -156,7 +128,7 @@ def _answer_probes(table: pa.Table) -> pa.Table:
 def _ask_windows(bits: int, parts: int):
     def ask(documents: pa.Table, answers: pa.Table) -> pa.Table:
         if not documents.num_rows or not answers.num_rows:
-            return _asked(np.empty(0, np.uint64), 64, parts).questions(0, [b""] * parts)
+            return ask_by_range(np.empty(0, np.uint64), 64, parts).questions(0, [b""] * parts)
         chunk = Chunk(documents)
         asked, places, _, first = chunk.windows(answers, bits, parts)
         owner = chunk.doc_ids[np.searchsorted(chunk.offsets, places[first], side="right") - 1]
@@ -185,7 +157,7 @@ def _remove(bits: int, parts: int):
         gone = np.zeros(chunk.hashes.size, dtype=bool)
         if answers.num_rows:
             asked, places, which, first = chunk.windows(answers, bits, parts)
-            repeated = asked.answers(answers, _WINDOWS)[which]
+            repeated = _answered(asked, answers, _WINDOWS)[which]
             later = np.ones(places.size, dtype=bool)
             later[first] = False
             gone = covered(places[repeated | later], WINDOW, gone.size)
@@ -208,16 +180,12 @@ def _remove(bits: int, parts: int):
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, the kept words as ``text`` joined by single spaces, ``n_words`` and ``n_removed``."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = size // CHUNK_BYTES + 1
+    dealt, chunks, size = deal(documents)
     bits = min(size.bit_length() + 11, 64)
-    dealt = documents.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"), F.col("doc_id").cast("bigint"), "text"
-    ).repartition("chunk")
     texts = dealt.groupBy("chunk")
-    found = texts.applyInArrow(_ask_probes(bits, chunks), _QUESTION)
+    found = texts.applyInArrow(_ask_probes(bits, chunks), QUESTION)
     hits = found.groupBy("part").applyInArrow(_answer_probes, _ANSWER)
-    asked = texts.cogroup(hits.groupBy("chunk")).applyInArrow(_ask_windows(bits, chunks), _QUESTION)
+    asked = texts.cogroup(hits.groupBy("chunk")).applyInArrow(_ask_windows(bits, chunks), QUESTION)
     earlier = asked.groupBy("part").applyInArrow(_answer_windows, _ANSWER)
     return texts.cogroup(hits.unionByName(earlier).groupBy("chunk")).applyInArrow(
         _remove(bits, chunks), "doc_id bigint, text string, n_words bigint, n_removed bigint"
