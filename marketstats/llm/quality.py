@@ -149,7 +149,7 @@ def train(labelled: DataFrame) -> FlatTrees | float:
     fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=64, seed=1).fit(
         rows.select(array_to_vector("statistics").alias("features"), "label")
     )
-    return flatten(fitted, run_folder(labelled.sparkSession, "quality-trees"))
+    return flatten(fitted, f"{run_folder(labelled.sparkSession, 'quality-trees')}/model")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:

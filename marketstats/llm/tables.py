@@ -13,6 +13,6 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     Later steps then start from the files: nothing before them is computed again when an
     executor is lost or when several steps read the table.
     """
-    path = run_folder(table.sparkSession, name)
+    path = f"{run_folder(table.sparkSession, name)}/table"
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
