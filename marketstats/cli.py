@@ -43,12 +43,12 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"marketstats-{args.job}").getOrCreate()
     from marketstats.sources.schemas import PRICE_SCHEMA, RETURNS_SCHEMA, TRADE_SCHEMA
-    from marketstats.sources.tables import read_csv
+    from marketstats.sources.tables import read_csv, read_required
 
     if args.job == "report":
         from marketstats.plans.market_report import run_market_report
 
-        prices = spark.read.schema(PRICE_SCHEMA).parquet(args.prices)
+        prices = read_required(spark, args.prices, PRICE_SCHEMA)
         report = run_market_report(spark, prices, args.out, args.k)
         report.most_traded.show(args.k, truncate=False)
         report.most_volatile.show(args.k, truncate=False)
@@ -61,11 +61,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "ingest":
         from marketstats.plans.ingest import ingest_feed
 
-        ingest_feed(spark, spark.read.schema(PRICE_SCHEMA).parquet(args.prices), args.out)
+        ingest_feed(spark, read_required(spark, args.prices, PRICE_SCHEMA), args.out)
     elif args.job == "tape":
         from marketstats.plans.tape import ingest_tape
 
-        ingest_tape(spark, spark.read.schema(TRADE_SCHEMA).parquet(args.trades), args.out)
+        ingest_tape(spark, read_required(spark, args.trades, TRADE_SCHEMA), args.out)
     return 0
 
 

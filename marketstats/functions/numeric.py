@@ -71,21 +71,26 @@ def _stddev_from_sums(n: Column, s1: Column, s2: Column, input_decimals: int) ->
     return F.when(n >= 2, F.sqrt(var_units) / float(10**input_decimals))
 
 
+def _square(units: Column) -> Column:
+    wide = units.cast("decimal(19,0)")
+    return wide * wide
+
+
 def exact_stddev(value: str | Column, input_decimals: int = 2) -> Column:
     """Aggregate: sample standard deviation of the non-null values, from exact integer sums.
 
     The values carry at most ``input_decimals`` places (two for rounded returns), so the sums
-    of their scaled values and squares are exact longs (an overflow is an error, never a
-    wrapped value) and the result does not depend on partitioning or summation order. Only
-    the per-group numerator is widened to a 38-digit decimal. Null with fewer than two values.
+    of their scaled values and squares are exact integers, squares as 38-digit decimals, and
+    the result does not depend on partitioning or summation order. Null with fewer than two
+    values.
     """
     units = scaled_units(value, input_decimals)
-    return _stddev_from_sums(F.count(units), F.sum(units), F.sum(units * units), input_decimals)
+    return _stddev_from_sums(F.count(units), F.sum(units), F.sum(_square(units)), input_decimals)
 
 
 def exact_rolling_stddev(value: str | Column, frame: WindowSpec, input_decimals: int = 2) -> Column:
     """Window: ``exact_stddev`` over ``frame``."""
     units = scaled_units(value, input_decimals)
     return _stddev_from_sums(
-        F.count(units).over(frame), F.sum(units).over(frame), F.sum(units * units).over(frame), input_decimals
+        F.count(units).over(frame), F.sum(units).over(frame), F.sum(_square(units)).over(frame), input_decimals
     )

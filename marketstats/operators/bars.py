@@ -1,8 +1,9 @@
 """Current bars: one row per ticker and date out of a feed with redeliveries and restatements.
 
 The latest delivery of a (ticker, date) is the valid one. Identical copies count once, and a
-remaining tie on ``loaded_at`` goes to the greater close (null lowest), then to the other
-columns so the choice never depends on row order.
+remaining tie on ``loaded_at`` goes to the greater close (null lowest), then open, volume, high,
+low and any other columns. Every caller reads the columns up to volume, so all of them agree on
+the current bar.
 
 The reduction is an aggregation with a partial step in every map task, so repeated copies
 of a bar collapse before the shuffle however many there are; only one row per (ticker, date)
@@ -18,17 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("ticker", "date")
+BAR_ORDER = ("loaded_at", "close", "open", "volume", "high", "low")
 
 
 def latest_per_key(
     df: DataFrame,
     key: Sequence[str] = KEY,
-    order: Sequence[str] = ("loaded_at", "close"),
+    order: Sequence[str] = BAR_ORDER,
 ) -> DataFrame:
     """Keep, per ``key``, the row greatest by ``order`` (nulls lowest), then by the other columns.
 
     The output keeps the input's column order.
     """
+    order = [c for c in order if c in df.columns]
     rest = [c for c in df.columns if c not in key and c not in order]
     best = F.max(F.struct(*order, *rest)).alias("_best")
     return df.groupBy(*key).agg(best).select(
@@ -39,11 +42,11 @@ def latest_per_key(
 def current_bars(prices: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One current bar per (ticker, date) among the rows with a ticker.
 
-    ``columns`` names the bar columns a caller needs beyond ticker, date, loaded_at and
-    close (all of them when None). Only those are read and carried through the reduction,
-    and a tie on (loaded_at, close) goes to the greater of them in feed order.
+    ``columns`` names the bar columns a caller needs beyond ticker, date, loaded_at, close,
+    open and volume (all of them when None). Only those are read and carried through the
+    reduction.
     """
     if columns is not None:
-        wanted = set(KEY) | {"loaded_at", "close"} | set(columns)
+        wanted = set(KEY) | set(BAR_ORDER[:4]) | set(columns)
         prices = prices.select(*[c for c in prices.columns if c in wanted])
     return latest_per_key(prices.where(F.col("ticker").isNotNull()))

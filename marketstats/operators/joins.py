@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstats.sources.workspace import shared_root
+
 # Rows a broadcast side may hold. Calendar tables (dates x exchanges) stay far below it.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -19,5 +21,6 @@ def broadcast_if_small(
     not compute it twice.
     """
     if materialize:
+        shared_root(df.sparkSession)  # a local session without a checkpoint folder gets one
         df = df.checkpoint(eager=True)
     return F.broadcast(df) if df.count() <= max_rows else df

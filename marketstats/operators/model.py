@@ -144,7 +144,10 @@ def residuals(model: PipelineModel, train: DataFrame) -> DataFrame:
 
 
 def fit_metrics(scored: DataFrame) -> DataFrame:
-    """One row over scored rows: n, rmse and r2 (SST around these rows' mean label)."""
+    """One row over scored rows: n, rmse and r2 (SST around these rows' mean label).
+
+    r2 is null when all labels are equal.
+    """
     err = F.col("label") - F.col("prediction")
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
@@ -154,7 +157,7 @@ def fit_metrics(scored: DataFrame) -> DataFrame:
     return stats.select(
         "n",
         F.sqrt("mse").alias("rmse"),
-        (F.lit(1.0) - F.col("mse") / F.col("var")).alias("r2"),
+        (F.lit(1.0) - F.try_divide("mse", "var")).alias("r2"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstats.functions.calendar import is_weekend
-from marketstats.operators.bars import latest_per_key
+from marketstats.operators.bars import BAR_ORDER, latest_per_key
 from marketstats.operators.joins import broadcast_if_small
 
 def rejection_reason() -> Column:
@@ -95,6 +95,43 @@ def price_gaps(bars: DataFrame, securities: DataFrame, market_days: DataFrame) -
     return expected.join(bars.select("ticker", "date"), ["ticker", "date"], "left_anti")
 
 
+def halts(gaps: DataFrame, securities: DataFrame, market_days: DataFrame) -> DataFrame:
+    """Runs of missing sessions longer than the ticker's usual gap.
+
+    ``gaps`` holds the missing sessions (``ticker``, ``date``). A run is a longest series of them
+    that follow each other in the listing exchange's sessions. The usual gap is the median length
+    of the ticker's runs without its longest one, or 1 when that is the only one.
+    """
+    sessions = (
+        market_days.where(F.col("status").isin("open", "half"))
+        .select("exchange", "date")
+        .distinct()
+        .withColumn("number", F.row_number().over(Window.partitionBy("exchange").orderBy("date")))
+    )
+    numbered = gaps.join(securities.select("ticker", "exchange"), "ticker").join(
+        broadcast_if_small(sessions), ["exchange", "date"]
+    )
+    in_order = F.row_number().over(Window.partitionBy("ticker").orderBy("number"))
+    runs = (
+        numbered.withColumn("run", F.col("number") - in_order)
+        .groupBy("ticker", "run")
+        .agg(
+            F.min("date").alias("first_missing"),
+            F.max("date").alias("last_missing"),
+            F.count(F.lit(1)).alias("sessions"),
+        )
+    )
+    longest_first = Window.partitionBy("ticker").orderBy(F.desc("sessions"), "first_missing")
+    others = F.when(F.row_number().over(longest_first) > 1, F.col("sessions"))
+    usual = F.coalesce(F.median("other").over(Window.partitionBy("ticker")), F.lit(1.0))
+    return (
+        runs.withColumn("other", others)
+        .withColumn("usual_gap", usual)
+        .where(F.col("sessions") > F.col("usual_gap"))
+        .select("ticker", "first_missing", "last_missing", "sessions", "usual_gap")
+    )
+
+
 def bad_ticks(bars: DataFrame, neighbours: int = 2, min_log10_ratio: float = 1.5) -> DataFrame:
     """Bars whose open or close is off from the ticker's neighbouring closes by a power of ten.
 
@@ -157,19 +194,21 @@ def bad_ticks(bars: DataFrame, neighbours: int = 2, min_log10_ratio: float = 1.5
 def feed_restatements(prices: DataFrame) -> DataFrame:
     """Per (ticker, date) delivered with differing values: the first and the current bar.
 
-    ``deliveries`` counts distinct delivered rows. The first delivery is the earliest
+    A redelivery that differs only in ``loaded_at`` is no restatement. ``deliveries`` counts
+    distinct delivered rows. The first delivery is the earliest
     ``loaded_at`` (ties: smaller close, nulls first); the current one follows the
     current-bar rule. ``delay_days`` is the time from the first to the current delivery.
     """
     rows = prices.where(F.col("ticker").isNotNull())
-    cols = ("loaded_at", "close", "open", "high", "low", "volume")
+    cols = BAR_ORDER
     grouped = rows.groupBy("ticker", "date").agg(
         F.min(F.struct(*cols)).alias("first"),
         F.max(F.struct(*cols)).alias("last"),
         F.count_distinct(F.struct(*cols)).alias("deliveries"),
+        F.count_distinct(F.struct(*cols[1:])).alias("versions"),
     )
     seconds = F.unix_micros("last.loaded_at") - F.unix_micros("first.loaded_at")
-    return grouped.where(F.col("deliveries") > 1).select(
+    return grouped.where(F.col("versions") > 1).select(
         "ticker",
         "date",
         "deliveries",

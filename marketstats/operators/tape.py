@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstats.functions.calendar import minute_start, utc_date
+from marketstats.operators.joins import broadcast_if_small
 from marketstats.sources.schemas import CLEAN_TRADE_SCHEMA
 
 CANCEL = "C"
@@ -189,3 +190,25 @@ def bar_reconciliation(trade_bars: DataFrame, vendor_bars: DataFrame) -> DataFra
         F.try_divide(F.col("trade_close") - F.col("vendor_close"), F.col("vendor_close")).alias("close_diff"),
         F.try_divide(F.col("trade_volume").cast("double"), F.col("vendor_volume")).alias("volume_ratio"),
     )
+
+
+def session_vwap(trades: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """VWAP per ticker, exchange and UTC date over live trades executed in the exchange's session.
+
+    The venue decides which exchange a trade belongs to; off-exchange trades and those outside
+    the session hours (start included, end not) are left out.
+    """
+    hours = exchanges.select("exchange", _minute("session_open_utc").alias("opens"), _minute("session_close_utc").alias("closes"))
+    minute = F.floor(F.pmod(F.unix_micros("ts"), F.lit(86_400_000_000)) / 60_000_000)
+    totals = (
+        trades.join(broadcast_if_small(hours), F.col("venue") == F.col("exchange"))
+        .where((minute >= F.col("opens")) & (minute < F.col("closes")))
+        .groupBy("ticker", "exchange", utc_date("ts").alias("date"))
+        .agg(F.count(F.lit(1)).alias("trades"), F.sum("size").alias("volume"), traded_value().alias("value"))
+    )
+    return totals.withColumn("vwap", F.col("value") / F.col("volume")).drop("value")
+
+
+def _minute(time: str):
+    """Minute of the day of an ``HH:MM`` text."""
+    return F.substring(time, 1, 2).cast("int") * 60 + F.substring(time, 4, 2).cast("int")

@@ -138,6 +138,13 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def halt_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading halts: runs of missing sessions longer than the ticker's usual gap."""
+    return quality.halts(
+        price_gaps(spark, data_dir), inputs.securities(spark, data_dir), inputs.market_days(spark, data_dir)
+    )
+
+
 def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars whose open or close is a power of ten away from the ticker's neighbouring closes."""
     return quality.bad_ticks(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))
@@ -346,13 +353,15 @@ FEED_RESTATEMENTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM daily_prices WHERE ticker IS NOT NULL),
 r AS (SELECT *,
         row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at, close NULLS FIRST, open NULLS FIRST,
-          high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST) AS first_rn,
+          volume NULLS FIRST, high NULLS FIRST, low NULLS FIRST) AS first_rn,
         row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at DESC, close DESC NULLS LAST,
-          open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) AS last_rn,
+          open DESC NULLS LAST, volume DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS last_rn,
         COUNT(*) OVER (PARTITION BY ticker, date) AS deliveries
       FROM (SELECT DISTINCT ticker, date, loaded_at, close, open, high, low, volume FROM d) x)
 SELECT f.ticker, f.date, f.deliveries, f.loaded_at AS first_loaded_at, l.loaded_at AS last_loaded_at,
        f.close AS first_close, l.close AS last_close, f.volume AS first_volume, l.volume AS last_volume,
        (epoch_us(l.loaded_at) - epoch_us(f.loaded_at)) / 86400000000 AS delay_days
-FROM r f JOIN r l ON f.ticker = l.ticker AND f.date = l.date AND l.last_rn = 1
+FROM r f JOIN (SELECT ticker, date FROM (SELECT DISTINCT ticker, date, close, open, high, low, volume FROM d) v
+               GROUP BY ALL HAVING COUNT(*) > 1) changed ON f.ticker = changed.ticker AND f.date = changed.date
+  JOIN r l ON f.ticker = l.ticker AND f.date = l.date AND l.last_rn = 1
 WHERE f.first_rn = 1 AND f.deliveries > 1"""

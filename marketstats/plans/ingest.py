@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.operators.bars import latest_per_key
+from marketstats.operators.bars import BAR_ORDER, latest_per_key
 from marketstats.operators.quality import CURATED_ORDER, good_rows, quarantined_rows
 from marketstats.sources.schemas import PRICE_SCHEMA
 from marketstats.sources.tables import read_prices
@@ -49,31 +49,32 @@ class CuratedBarTable:
         self.path = path.rstrip("/")
         self.quarantine = quarantine.rstrip("/") if quarantine else None
         self.validate = validate
-        self.order = CURATED_ORDER if validate else ("loaded_at", "close")
+        self.order = CURATED_ORDER if validate else BAR_ORDER
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         return good_rows(rows) if self.validate else rows.where(F.col("ticker").isNotNull())
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        """Whether the table has been written. A folder that cannot be read is an error."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return files.exists(path)
 
     def read(self) -> DataFrame:
         """The curated bars (feed columns only)."""
         if not self.exists():
             return self.spark.createDataFrame([], PRICE_SCHEMA)
-        return self.spark.read.parquet(self.path).select(*PRICE_SCHEMA.fieldNames())
+        return self.spark.read.schema(PRICE_SCHEMA).parquet(self.path).select(*PRICE_SCHEMA.fieldNames())
 
     def read_quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine).select(*PRICE_SCHEMA.fieldNames(), "reason")
 
-    def merge(self, batch: DataFrame, batch_id: str | int | None = None) -> list[str]:
+    def merge(
+        self, batch: DataFrame, batch_id: str | int | None = None, replace: bool = False
+    ) -> list[str]:
         """Merge ``batch`` so each (ticker, date) keeps its latest good delivery.
 
-        Idempotent: merging the same batch again changes nothing, and batches commute. With
+        With ``replace`` the batch becomes the whole table instead. Idempotent: merging the same batch again changes nothing, and batches commute. With
         a quarantine folder, the batch's rejected rows are written under ``batch=<batch_id>``
         (replaced, never appended, when the same batch is replayed). Returns the months the
         batch touched.
@@ -83,6 +84,10 @@ class CuratedBarTable:
             tag = str(batch_id if batch_id is not None else uuid.uuid4().hex)
             quarantined_rows(batch).write.mode("overwrite").parquet(f"{self.quarantine}/batch={tag}")
         good = self._keep(batch)
+        if replace:
+            bars = latest_per_key(good, order=self.order).withColumn(PARTITION, _month())
+            bars.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
+            return []
         months = self.touched_months(good)
         if not months:
             return []
@@ -125,9 +130,12 @@ class CuratedBarTable:
 
 
 def ingest_feed(spark: SparkSession, prices: DataFrame, out_dir: str) -> CuratedBarTable:
-    """Validate ``prices``, quarantine bad rows and write the curated table under ``out_dir``."""
+    """Validate ``prices``, quarantine bad rows and write the curated table under ``out_dir``.
+
+    A table from an earlier run is replaced.
+    """
     table = CuratedBarTable(spark, f"{out_dir}/curated", f"{out_dir}/quarantine")
-    table.merge(prices, batch_id="full")
+    table.merge(prices, batch_id="full", replace=True)
     return table
 
 

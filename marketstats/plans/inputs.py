@@ -9,7 +9,7 @@ from marketstats.operators.returns import with_return
 from marketstats.sources.tables import read_prices, read_table
 
 
-# Bar columns a query needs beyond ticker, date, loaded_at and close.
+# Bar columns a query needs beyond those that every current bar carries.
 RETURN_COLUMNS = ("open",)
 VALUE_COLUMNS = ("volume",)
 ALL_COLUMNS = None
@@ -63,9 +63,10 @@ _FEED = ("date", "open", "high", "low", "close", "volume", "ticker", "loaded_at"
 
 def current_bars_sql(columns=ALL_COLUMNS) -> str:
     """CTE ``current_bars`` keeping ``columns`` (as ``bars``), ties broken the same way."""
-    keep = [c for c in _FEED if columns is None or c in {"date", "ticker", "loaded_at", "close", *columns}]
-    ties = ", ".join(f"{c} DESC NULLS LAST" for c in keep if c not in ("date", "ticker", "loaded_at", "close"))
-    order = "loaded_at DESC, close DESC NULLS LAST" + (f", {ties}" if ties else "")
+    keep = [c for c in _FEED if columns is None or c in {"date", "ticker", "loaded_at", "close", "open", "volume", *columns}]
+    order = ", ".join(
+        f"{c} DESC NULLS LAST" for c in ("loaded_at", "close", "open", "volume", "high", "low") if c in keep
+    )
     return f"""
 current_bars AS (
   SELECT {", ".join(keep)} FROM (

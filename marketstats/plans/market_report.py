@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstats.operators import liquidity, profile, volatility
@@ -25,7 +24,8 @@ from marketstats.sources.workspace import run_folder
 def store_returns_table(spark: SparkSession, returns: DataFrame, path: str) -> DataFrame:
     """Write the returns table as header CSV (replacing the target) and read it back typed."""
     write_table(returns, path, "csv", header=True)
-    return read_csv(spark, path, returns.schema)
+    # Texts may hold line breaks, so each of the many files is read by one task.
+    return read_csv(spark, path, returns.schema, multi_line=True)
 
 
 def store_daily_series(
@@ -56,26 +56,21 @@ def run_market_report(
 ) -> MarketReport:
     """Run the report over ``prices`` and write every output under ``out_dir``.
 
-    The returns table is persisted while the side outputs are computed from it, so the feed
-    is reduced to current bars once; the persisted copy keeps the per-ticker partitioning
-    that the traded-value window reuses.
+    The returns table is stored as Parquet first: the feed is reduced to current bars once, and
+    every other output reads only the columns it needs.
     """
     paths = {
         name: f"{out_dir}/{name}"
-        for name in ("returns_csv", "profile", "daily_parquet", "daily_csv", "most_traded", "most_volatile")
+        for name in ("returns", "returns_csv", "profile", "daily_parquet", "daily_csv", "most_traded", "most_volatile")
     }
-    returns = with_return(current_bars(prices)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored_returns = store_returns_table(spark, returns, paths["returns_csv"])
-        write_table(profile.table_profile(prices), paths["profile"])
-        daily = store_daily_series(
-            spark, daily_mean_return(returns), paths["daily_parquet"], paths["daily_csv"]
-        )
-        totals = liquidity.ticker_traded_value(liquidity.traded_value_rows(returns))
-        write_table(liquidity.most_traded(totals, k), paths["most_traded"])
-        write_table(volatility.most_volatile(volatility.yearly_return_stats(returns), k), paths["most_volatile"])
-    finally:
-        returns.unpersist()
+    write_table(with_return(current_bars(prices)), paths["returns"])
+    returns = spark.read.parquet(paths["returns"])
+    stored_returns = store_returns_table(spark, returns, paths["returns_csv"])
+    write_table(profile.table_profile(prices), paths["profile"])
+    daily = store_daily_series(spark, daily_mean_return(returns), paths["daily_parquet"], paths["daily_csv"])
+    totals = liquidity.ticker_traded_value(liquidity.traded_value_rows(returns))
+    write_table(liquidity.most_traded(totals, k), paths["most_traded"])
+    write_table(volatility.most_volatile(volatility.yearly_return_stats(returns), k), paths["most_volatile"])
     return MarketReport(
         returns=stored_returns,
         profile=spark.read.parquet(paths["profile"]),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstats.operators import model as m
+from marketstats.operators.profile import table_profile
 from marketstats.plans import inputs
 from marketstats.plans.inputs import RETURN_COLUMNS, current_bars_sql
 from marketstats.plans.market_report import store_returns_table
@@ -53,10 +54,12 @@ class OpenPriceModel:
     residuals: DataFrame
     predictions: DataFrame
     model_path: str
+    profile: DataFrame
 
 
 def run_open_price_model(spark: SparkSession, returns: DataFrame, out_dir: str) -> OpenPriceModel:
-    """Fit, diagnose and predict; the model and every output are written under ``out_dir``."""
+    """Profile the returns table, fit, diagnose and predict; the model and every output are written under ``out_dir``."""
+    write_table(table_profile(returns), f"{out_dir}/profile")
     rows = split_rows(spark, returns, out_dir)
     model = m.fit_open_price_model(train_of(rows))
     model_path = f"{out_dir}/model"
@@ -77,6 +80,7 @@ def run_open_price_model(spark: SparkSession, returns: DataFrame, out_dir: str)
         residuals=spark.read.parquet(f"{out_dir}/residuals"),
         predictions=spark.read.parquet(f"{out_dir}/predictions"),
         model_path=model_path,
+        profile=spark.read.parquet(f"{out_dir}/profile"),
     )
 
 

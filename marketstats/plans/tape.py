@@ -60,6 +60,11 @@ def venue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return tape.venue_share(clean(spark, data_dir))
 
 
+def session_vwap_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VWAP per ticker, exchange and date over trades in the exchange's regular session hours."""
+    return tape.session_vwap(clean(spark, data_dir), inputs.exchanges(spark, data_dir))
+
+
 def late_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue and UTC date: original messages, those reported late and those reported next day."""
     return tape.late_trade_report(read_trades(spark, data_dir))
@@ -136,6 +141,14 @@ v AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS date, venue, SUM(size) AS volu
       FROM clean GROUP BY 1, 2)
 SELECT *, volume / SUM(volume) OVER (PARTITION BY date) AS share FROM v"""
 
+SESSION_VWAP_SQL = f"""WITH {CLEAN_TRADES_SQL}
+SELECT ticker, exchange, CAST(timezone('UTC', ts) AS DATE) AS date, COUNT(*) AS trades, SUM(size) AS volume,
+       SUM(price * size) / SUM(size) AS vwap
+FROM clean JOIN exchanges ON venue = exchange
+WHERE strftime(timezone('UTC', ts), '%H:%M') >= session_open_utc
+  AND strftime(timezone('UTC', ts), '%H:%M') < session_close_utc
+GROUP BY 1, 2, 3"""
+
 LATE_TRADE_REPORT_SQL = """
 WITH o AS (SELECT DISTINCT * FROM trades WHERE condition IS NULL OR condition = 'O')
 SELECT venue, CAST(timezone('UTC', ts) AS DATE) AS date, COUNT(*) AS messages,

@@ -31,14 +31,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_required(spark: SparkSession, path: str, required: StructType) -> DataFrame:
+    """A Parquet table that must hold the ``required`` columns; others are kept as they are.
+
+    A required column that is missing or has another type is an error.
+    """
+    table = spark.read.parquet(path)
+    found = {f.name: f.dataType for f in table.schema.fields}
+    wrong = [
+        f"{f.name} ({found[f.name].simpleString() if f.name in found else 'missing'}, not {f.dataType.simpleString()})"
+        for f in required.fields
+        if found.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise ValueError(f"{path} lacks required columns: {', '.join(wrong)}")
+    return table
+
+
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The end-of-day feed as delivered, read with the feed's schema (a mismatch is an error)."""
-    return spark.read.schema(PRICE_SCHEMA).parquet(table_path(data_dir, "daily_prices"))
+    """The end-of-day feed as delivered, with any columns it has beyond the feed's own."""
+    return read_required(spark, table_path(data_dir, "daily_prices"), PRICE_SCHEMA)
 
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trade tape, read with the tape's schema (a mismatch is an error)."""
-    return spark.read.schema(TRADE_SCHEMA).parquet(table_path(data_dir, "trades"))
+    """The raw trade tape, with any columns it has beyond the tape's own."""
+    return read_required(spark, table_path(data_dir, "trades"), TRADE_SCHEMA)
 
 
 def read_csv(
@@ -50,7 +67,9 @@ def read_csv(
     for anything large. Files are split across tasks. Set ``multi_line`` only for text
     fields holding line breaks; it reads each file in one task.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    # Written nulls are empty and empty strings are quoted. Reading with another null marker,
+    # one that no text holds, is what keeps the two apart.
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     if multi_line:
         reader = reader.option("multiLine", "true")

@@ -28,5 +28,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/marketstats/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under the shared root, removed when the session's JVM ends."""
+    folder = f"{shared_root(spark)}/marketstats/{job}/{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder

@@ -179,8 +179,11 @@ class TradeDailyBarStream(_TradeStream):
         return messages.where(F.col("reported_at") <= limit)
 
     def final_through(self, time_us: int) -> dt.date:
-        """The last UTC date whose bars are final at stream time ``time_us``."""
-        return _utc(time_us - _micros(self.grace)).date() - dt.timedelta(days=1)
+        """The last UTC date whose bars are final at stream time ``time_us``.
+
+        Messages reported exactly at the limit may still follow, so it has to be past.
+        """
+        return _utc(time_us - 1 - _micros(self.grace)).date() - dt.timedelta(days=1)
 
     def _write(self, dates) -> None:
         bars = ops.trade_daily_bars(ops.live(self.log.current(dates)))
@@ -227,7 +230,7 @@ class TradeMinuteBarStream(_TradeStream):
 
     def last_final_minute(self, time_us: int) -> int:
         """Start (UTC microseconds) of the last minute that is final at stream time ``time_us``."""
-        t = time_us - _micros(self.grace) - _MICROS_PER_MINUTE
+        t = time_us - 1 - _micros(self.grace) - _MICROS_PER_MINUTE
         return t - t % _MICROS_PER_MINUTE
 
     def _emit(self, lo: int | None, hi: int | None, tag: str) -> None:

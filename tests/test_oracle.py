@@ -37,6 +37,7 @@ CASES = {
     "price_features": (open_price_model.price_features, open_price_model.PRICE_FEATURES_SQL),
     "model_input_rows": (open_price_model.model_input_rows, open_price_model.MODEL_INPUT_ROWS_SQL),
     "train_test_assignment": (open_price_model.train_test_assignment, open_price_model.TRAIN_TEST_ASSIGNMENT_SQL),
+    "session_vwap_by_exchange": (tape.session_vwap_by_exchange, tape.SESSION_VWAP_SQL),
     "trade_tape_ingest": (tape.trade_tape_ingest, tape.TRADE_TAPE_INGEST_SQL),
     "trade_daily_bars": (tape.trade_daily_bars, tape.TRADE_DAILY_BARS_SQL),
     "trade_minute_bars": (tape.trade_minute_bars, tape.TRADE_MINUTE_BARS_SQL),
