@@ -104,9 +104,11 @@ def shared(left: str, right: str) -> Column:
 
     @F.arrow_udf("bigint")
     def counted(a: pa.Array, b: pa.Array) -> pa.Array:
-        pairs = zip(a, b, strict=True)
-        both = [np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in pair]) for pair in pairs]
-        return pa.array([int((np.diff(np.sort(x)) == 0).sum()) for x in both], pa.int64())
+        out = np.empty(len(a), dtype=np.int64)
+        for i, pair in enumerate(zip(a, b, strict=True)):
+            both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in pair]))
+            out[i] = np.count_nonzero(both[1:] == both[:-1])
+        return pa.array(out)
 
     return counted(left, right)
 
