@@ -33,7 +33,7 @@ def test_scan_pushes_filters_and_prunes_columns(spark, data_root):
     p = plan(analytics.daily_mean_return(spark, f"{data_root}/sf0.01"))
     assert "PushedFilters: [IsNotNull(ticker)]" in p
     p = plan(analytics.market_breadth(spark, f"{data_root}/sf0.01"))
-    assert "ReadSchema: struct<date:date,open:double,close:double,ticker:string,loaded_at:timestamp>" in p
+    assert "ReadSchema: struct<date:date,open:double,close:double,volume:bigint,ticker:string,loaded_at:timestamp>" in p
 
 
 def test_trade_bars_combine_map_side_with_hash_aggregation(spark, data_root):
