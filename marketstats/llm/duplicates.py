@@ -233,8 +233,9 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     members = stored(_bands(distinct), "duplicate-bands")
     sets = _sets(members, documents, shingle)
     links = stored(_confirmed(_candidates(members), sets), "duplicate-links")
-    missed = _links_of_apart(members, components(links), sets)
-    groups = components(links.unionByName(missed))
+    groups = components(links)
+    missed = _links_of_apart(members, groups, sets)
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missed))
     grouped = (
         distinct.select(*same, "doc_id", "copies")
         .join(groups, F.col("doc_id") == F.col("node"), "left")
