@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstats.llm import elias_fano
+from marketstats.llm.tables import bound_batches
 from marketstats.llm.tokens import batch_ids
 
 _FOOTER = struct.Struct("<QQQBQQ")
@@ -103,6 +104,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "text")
     )
     _make_folder(folder)
+    bound_batches(documents.sparkSession)
     ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return documents.sparkSession.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 

@@ -19,9 +19,8 @@ from tokenizers import Tokenizer
 
 from marketstats.llm.text import span_hashes, text_pieces, words_of
 
-# Pieces that a worker remembers before it starts anew: some tens of megabytes.
-MOST_KNOWN = 1 << 21
-PIECE_BYTES = 1 << 20  # larger pieces need fewer changes to what is remembered
+# Pieces that a worker remembers before it starts anew: about 15 MB.
+MOST_KNOWN = 1 << 19
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -123,6 +122,6 @@ def encoder(settings: str) -> Encoder:
 
 def batch_ids(column: pa.Array, settings: str, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, ids, number of ids per row), each text closed by ``end_id``."""
-    for first, end, data, offsets in text_pieces(column, PIECE_BYTES):
+    for first, end, data, offsets in text_pieces(column):
         ids, sizes = encoder(settings).encode(data, offsets)
         yield first, end, np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
