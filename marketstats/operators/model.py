@@ -16,7 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import RFormula, VectorAssembler
+from pyspark.ml.feature import RFormula
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,25 @@ def formula_features(df: DataFrame, formula: str = OPEN_PRICE_FORMULA) -> DataFr
     return RFormula(formula=formula, featuresCol="features", labelCol="label").fit(df).transform(df)
 
 
+SECTOR_FORMULA = f"{OPEN_PRICE_FORMULA} + sector"
+
+
+def with_sector(rows: DataFrame, securities: DataFrame) -> DataFrame:
+    """``rows`` with the ticker's sector, 'none' when it has none or is unknown."""
+    sectors = securities.select("ticker", "sector")
+    return rows.join(sectors, "ticker", "left").withColumn("sector", F.coalesce("sector", F.lit("none")))
+
+
+def feature_arrays(rows: DataFrame, formula: str) -> DataFrame:
+    """(ticker, date, label, features): a formula's terms as one array of numbers per row.
+
+    A text column becomes one value per distinct text but the last, 1 where the row has that
+    text, in descending frequency (ties by text).
+    """
+    encoded = formula_features(rows.drop("label"), formula)
+    return encoded.select("ticker", "date", "label", vector_to_array("features").alias("features"))
+
+
 def _usable(c: str):
     return F.col(c).isNotNull() & ~F.isnan(c)
 
@@ -91,7 +111,7 @@ def with_split(rows: DataFrame) -> DataFrame:
 
 
 def open_price_pipeline() -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    features = RFormula(formula=OPEN_PRICE_FORMULA, featuresCol="features", labelCol="label")
     regression = LinearRegression(
         featuresCol="features",
         labelCol="label",
@@ -102,7 +122,7 @@ def open_price_pipeline() -> Pipeline:
         standardization=False,
         fitIntercept=True,
     )
-    return Pipeline(stages=[assembler, regression])
+    return Pipeline(stages=[features, regression])
 
 
 def fit_open_price_model(train: DataFrame) -> PipelineModel:

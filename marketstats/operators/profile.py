@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, NumericType, StringType
 from marketstats.operators.topk import top_k
 
 PROFILE_COLUMNS = ("date", "open", "high", "low", "close", "volume", "ticker")
+RETURNS_COLUMNS = (*PROFILE_COLUMNS, "return")
 
 
 def table_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
@@ -35,8 +36,10 @@ def table_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> Da
             ]
             rows.append((name, f"n{i}", f"mean{i}", f"sd{i}", f"lo{i}", f"hi{i}", None, None))
         elif isinstance(types[name], (DateType, StringType)):
-            t = F.date_format(c, "yyyy-MM-dd") if isinstance(types[name], DateType) else c
-            aggs += [F.min(t).alias(f"lot{i}"), F.max(t).alias(f"hit{i}")]
+            ends = [F.min(c), F.max(c)]
+            if isinstance(types[name], DateType):
+                ends = [F.date_format(end, "yyyy-MM-dd") for end in ends]
+            aggs += [ends[0].alias(f"lot{i}"), ends[1].alias(f"hit{i}")]
             rows.append((name, f"n{i}", None, None, None, None, f"lot{i}", f"hit{i}"))
         else:
             raise TypeError(f"cannot profile column {name} of type {types[name]}")

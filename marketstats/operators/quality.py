@@ -220,3 +220,49 @@ def feed_restatements(prices: DataFrame) -> DataFrame:
         F.col("last.volume").alias("last_volume"),
         (seconds / 86_400_000_000).alias("delay_days"),
     )
+
+
+def feed_completeness(
+    prices: DataFrame, securities: DataFrame, market_days: DataFrame, deadline_hours: float = 30
+) -> DataFrame:
+    """Per exchange and session, how many expected tickers were delivered on time, late or never.
+
+    Expected are the securities listed on the exchange at that date. A ticker is on time when its
+    first delivery came before the deadline, ``deadline_hours`` after the start of the session's
+    UTC date (06:00 of the next day by default). ``redelivered`` counts tickers delivered at more
+    than one time. The calendar is broadcast after a size check, so the expected tickers are
+    counted where the securities are read.
+    """
+    sessions = broadcast_if_small(
+        market_days.where(F.col("status").isin("open", "half")).select("exchange", "date").distinct()
+    )
+    listed = securities.select("ticker", "exchange", "listed_on", "delisted_on")
+    on_list = (F.col("date") >= F.col("listed_on")) & (
+        F.col("delisted_on").isNull() | (F.col("date") <= F.col("delisted_on"))
+    )
+    expected = (
+        listed.join(sessions, "exchange")
+        .where(on_list)
+        .groupBy("exchange", "date")
+        .agg(F.count(F.lit(1)).alias("expected"))
+    )
+    deliveries = prices.groupBy("ticker", "date").agg(
+        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+    )
+    deadline = F.unix_date("date").cast("long") * 86_400_000_000 + int(deadline_hours * 3_600_000_000)
+    on_time = F.unix_micros("first") < deadline
+    delivered = (
+        deliveries.join(listed, "ticker")
+        .where(on_list)
+        .groupBy("exchange", "date")
+        .agg(
+            F.count(F.when(on_time, 1)).alias("on_time"),
+            F.count(F.when(~on_time, 1)).alias("late"),
+            F.count(F.when(F.col("first") < F.col("last"), 1)).alias("redelivered"),
+        )
+    )
+    counts = expected.join(delivered, ["exchange", "date"], "left").na.fill(0, ["on_time", "late", "redelivered"])
+    missing = F.col("expected") - F.col("on_time") - F.col("late")
+    return counts.select(
+        "exchange", "date", "expected", "on_time", "late", missing.alias("missing"), "redelivered"
+    )

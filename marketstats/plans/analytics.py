@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstats.operators import liquidity, profile, quality, returns as ret, summary, volatility
+from marketstats.operators import bars as bar, liquidity, profile, quality, returns as ret, summary, volatility
 from marketstats.operators.model import market_beta
 from marketstats.operators.sketches import daily_median_return, return_quantiles
 from marketstats.plans import inputs
@@ -165,6 +165,23 @@ def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantined_rows(read_prices(spark, data_dir))
 
 
+def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated daily bars rolled up to one bar per ticker and month."""
+    return bar.monthly_bars(quality.curated_bars(read_prices(spark, data_dir)))
+
+
+def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each bar with its period of validity."""
+    return bar.version_history(read_prices(spark, data_dir))
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and session, expected tickers delivered on time, late or not at all."""
+    return quality.feed_completeness(
+        read_prices(spark, data_dir), inputs.securities(spark, data_dir), inputs.market_days(spark, data_dir)
+    )
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, approximate 5th, 50th and 95th percentiles of its returns."""
     return return_quantiles(inputs.returns(spark, data_dir))
@@ -175,7 +192,6 @@ def approx_daily_median_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_median_return(inputs.returns(spark, data_dir))
 
 
-
 # Result SQL (DuckDB over the tables registered as views) ------------------------------
 
 _CENTS = "CAST(ROUND(return * 100) AS BIGINT)"
@@ -365,3 +381,24 @@ FROM r f JOIN (SELECT ticker, date FROM (SELECT DISTINCT ticker, date, close, op
                GROUP BY ALL HAVING COUNT(*) > 1) changed ON f.ticker = changed.ticker AND f.date = changed.date
   JOIN r l ON f.ticker = l.ticker AND f.date = l.date AND l.last_rn = 1
 WHERE f.first_rn = 1 AND f.deliveries > 1"""
+
+PRICE_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY ticker, date, loaded_at ORDER BY close DESC NULLS LAST,
+             open DESC NULLS LAST, volume DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn
+           FROM daily_prices WHERE ticker IS NOT NULL)
+SELECT ticker, date, CAST(row_number() OVER w AS INTEGER) AS version, open, high, low, close, volume,
+       loaded_at AS valid_from, LEAD(loaded_at) OVER w AS valid_to
+FROM v WHERE rn = 1 WINDOW w AS (PARTITION BY ticker, date ORDER BY loaded_at)"""
+
+FEED_COMPLETENESS_SQL = """
+WITH e AS (SELECT DISTINCT s.exchange, m.date, s.ticker FROM securities s JOIN market_days m
+             ON s.exchange = m.exchange AND m.status IN ('open', 'half') AND m.date >= s.listed_on
+             AND (s.delisted_on IS NULL OR m.date <= s.delisted_on)),
+d AS (SELECT ticker, date, MIN(loaded_at) AS first, COUNT(DISTINCT loaded_at) AS times
+      FROM daily_prices GROUP BY ticker, date)
+SELECT e.exchange, e.date, COUNT(*) AS expected,
+       COUNT(*) FILTER (WHERE epoch_us(first) < epoch_us(e.date + INTERVAL 30 HOUR)) AS on_time,
+       COUNT(*) FILTER (WHERE epoch_us(first) >= epoch_us(e.date + INTERVAL 30 HOUR)) AS late,
+       COUNT(*) FILTER (WHERE first IS NULL) AS missing,
+       COUNT(*) FILTER (WHERE times > 1) AS redelivered
+FROM e LEFT JOIN d ON e.ticker = d.ticker AND e.date = d.date GROUP BY e.exchange, e.date"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketstats.operators.bars import BAR_ORDER, latest_per_key
 from marketstats.operators.quality import CURATED_ORDER, good_rows, quarantined_rows
+from marketstats.plans.inputs import RETURN_SQL
 from marketstats.sources.schemas import PRICE_SCHEMA
 from marketstats.sources.tables import read_prices
 from marketstats.sources.workspace import run_folder
@@ -147,15 +148,24 @@ def price_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Result SQL (DuckDB over the tables registered as views) ------------------------------
 
-CURATED_BARS_SQL = """
-WITH good AS (
+_CURATED_CTE = """
+good AS (
   SELECT * FROM daily_prices
   WHERE ticker IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL AND open > 0 AND close > 0
     AND volume IS NOT NULL AND volume >= 0 AND NOT (high IS NOT NULL AND low IS NOT NULL AND high < low)
-    AND DAYOFWEEK(date) NOT IN (0, 6))
-SELECT date, open, high, low, close, volume, ticker, loaded_at FROM (
+    AND DAYOFWEEK(date) NOT IN (0, 6)),
+curated AS (SELECT date, open, high, low, close, volume, ticker, loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, date
     ORDER BY loaded_at DESC, close DESC, volume DESC, open DESC NULLS LAST, high DESC NULLS LAST,
              low DESC NULLS LAST) AS rn
   FROM good) t
-WHERE rn = 1"""
+WHERE rn = 1)"""
+
+CURATED_BARS_SQL = f"WITH {_CURATED_CTE} SELECT * FROM curated"
+
+MONTHLY_PRICE_BARS_SQL = f"""WITH {_CURATED_CTE},
+m AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, arg_min(open, date) AS open,
+        MAX(high) AS high, MIN(low) AS low, arg_max(close, date) AS close,
+        CAST(SUM(volume) AS BIGINT) AS volume, COUNT(*) AS sessions
+      FROM curated GROUP BY 1, 2)
+SELECT *, {RETURN_SQL} AS return FROM m"""

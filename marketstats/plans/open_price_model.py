@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstats.operators import model as m
-from marketstats.operators.profile import table_profile
+from marketstats.operators.profile import RETURNS_COLUMNS, table_profile
 from marketstats.plans import inputs
 from marketstats.plans.inputs import RETURN_COLUMNS, current_bars_sql
-from marketstats.plans.market_report import store_returns_table
+from marketstats.plans.market_report import returns_table_store, store_returns_table
 from marketstats.sources.sinks import write_table
 from marketstats.sources.workspace import run_folder
 
@@ -59,7 +59,7 @@ class OpenPriceModel:
 
 def run_open_price_model(spark: SparkSession, returns: DataFrame, out_dir: str) -> OpenPriceModel:
     """Profile the returns table, fit, diagnose and predict; the model and every output are written under ``out_dir``."""
-    write_table(table_profile(returns), f"{out_dir}/profile")
+    write_table(table_profile(returns, RETURNS_COLUMNS), f"{out_dir}/profile")
     rows = split_rows(spark, returns, out_dir)
     model = m.fit_open_price_model(train_of(rows))
     model_path = f"{out_dir}/model"
@@ -105,6 +105,19 @@ def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("ticker", "date", "label", F.array(*m.FEATURES).alias("features"))
 
 
+def formula_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model rows under a formula that adds the ticker's sector to the price features."""
+    rows = m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS)))
+    path = f"{run_folder(spark, 'formula_features')}/rows"
+    write_table(m.with_sector(rows, inputs.securities(spark, data_dir)), path)
+    return m.feature_arrays(spark.read.parquet(path), m.SECTOR_FORMULA)
+
+
+def returns_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the stored returns table, as the model job loads it."""
+    return table_profile(returns_table_store(spark, data_dir), RETURNS_COLUMNS)
+
+
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's side, 'train' or 'test', from the hash split."""
     rows = m.with_split(m.model_rows(m.price_features(inputs.bars(spark, data_dir, inputs.RETURN_COLUMNS))))

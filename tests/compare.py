@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("daily_prices", "securities", "exchanges", "market_days", "trades")
+TABLES = ("daily_prices", "securities", "exchanges", "market_days", "trades", "corporate_actions")
 
 
 def duck(data_dir: str, sql: str):

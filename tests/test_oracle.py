@@ -30,6 +30,9 @@ CASES = {
     "price_quarantine": (analytics.price_quarantine, analytics.PRICE_QUARANTINE_SQL),
     "max_drawdown": (analytics.max_drawdown, analytics.MAX_DRAWDOWN_SQL),
     "feed_restatements": (analytics.feed_restatements, analytics.FEED_RESTATEMENTS_SQL),
+    "monthly_price_bars": (analytics.monthly_price_bars, ingest.MONTHLY_PRICE_BARS_SQL),
+    "price_version_history": (analytics.price_version_history, analytics.PRICE_VERSION_HISTORY_SQL),
+    "feed_completeness": (analytics.feed_completeness, analytics.FEED_COMPLETENESS_SQL),
     "market_report": (market_report.market_report, market_report.RETURNS_TABLE_SQL),
     "returns_table_store": (market_report.returns_table_store, market_report.RETURNS_TABLE_SQL),
     "daily_returns_store": (market_report.daily_returns_store, analytics.DAILY_MEAN_RETURN_SQL),
