@@ -117,7 +117,7 @@ def _bands(distinct: DataFrame) -> DataFrame:
     """``band``, its ``size`` and members, for all bands that several documents share."""
     members = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(sizes, "band")
+    return members.join(stored(sizes, "duplicate-band-sizes"), "band")
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -131,8 +131,9 @@ def _candidates(members: DataFrame) -> DataFrame:
         .select("band", F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
     )
     sizes_fit = 100 * F.least("n_shingles", "hub_shingles") >= SIMILARITY * F.greatest("n_shingles", "hub_shingles")
+    # Joining stored tables lets Spark split a band that many documents share over several tasks.
     return (
-        members.join(hubs, "band")
+        members.join(stored(hubs, "duplicate-hubs"), "band")
         .where((F.col("doc_id") != F.col("hub")) & sizes_fit)
         .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
         .distinct()
