@@ -28,11 +28,21 @@ def _month(date: str = "date"):
     return F.date_format(F.col(date), "yyyy-MM")
 
 
+def _path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, files = _path(spark, path)
+    return files.exists(p)
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this module staged in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, files = _path(spark, path)
+    files.delete(p, True)
 
 
 class CuratedBarTable:
@@ -57,9 +67,7 @@ class CuratedBarTable:
 
     def exists(self) -> bool:
         """Whether the table has been written. A folder that cannot be read is an error."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return files.exists(path)
+        return _exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The curated bars (feed columns only)."""
@@ -75,10 +83,10 @@ class CuratedBarTable:
     ) -> list[str]:
         """Merge ``batch`` so each (ticker, date) keeps its latest good delivery.
 
-        With ``replace`` the batch becomes the whole table instead. Idempotent: merging the same batch again changes nothing, and batches commute. With
-        a quarantine folder, the batch's rejected rows are written under ``batch=<batch_id>``
-        (replaced, never appended, when the same batch is replayed). Returns the months the
-        batch touched.
+        With ``replace`` the batch becomes the whole table instead. Idempotent: merging the same
+        batch again changes nothing, and batches commute. With a quarantine folder, the batch's
+        rejected rows are written under ``batch=<batch_id>`` (replaced, never appended, when the
+        same batch is replayed). Returns the months the batch touched.
         """
         batch = batch.select(*PRICE_SCHEMA.fieldNames())
         if self.quarantine is not None:
@@ -89,6 +97,7 @@ class CuratedBarTable:
             bars = latest_per_key(good, order=self.order).withColumn(PARTITION, _month())
             bars.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
             return []
+        self.finish_swaps()
         months = self.touched_months(good)
         if not months:
             return []
@@ -107,6 +116,12 @@ class CuratedBarTable:
             return months
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         merged.write.partitionBy(PARTITION).parquet(staging)
+        self._swap_in(staging)
+        _delete(self.spark, staging)
+        return months
+
+    def _swap_in(self, staging: str) -> None:
+        """Replace the months that a staged copy holds."""
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
@@ -114,8 +129,23 @@ class CuratedBarTable:
             .partitionBy(PARTITION)
             .parquet(self.path)
         )
-        _delete(self.spark, staging)
-        return months
+
+    def finish_swaps(self) -> None:
+        """Swap in the complete staged copy that a stopped merge left, if there is one.
+
+        A swap removes a month before it moves the new files in, so a merge stopped between the
+        two leaves that month in the staged copy alone. Every merge starts with this. The copy
+        stays where it is, marked as done. A table has one writer at a time.
+        """
+        folder, files = _path(self.spark, f"{self.path}/_staging")
+        if not files.exists(folder):
+            return
+        for status in files.listStatus(folder):
+            staging = status.getPath().toString()
+            if _exists(self.spark, f"{staging}/_SUCCESS") and not _exists(self.spark, f"{staging}/_DONE"):
+                self._swap_in(staging)
+                done, _ = _path(self.spark, f"{staging}/_DONE")
+                files.create(done).close()
 
     @staticmethod
     def touched_months(rows: DataFrame) -> list[str]:

@@ -1,6 +1,9 @@
 """Validation, quarantine and the merge laws of the curated bar table."""
 
 import datetime as dt
+import shutil
+
+import pytest
 
 from marketstats.operators.quality import curated_bars, good_rows, quarantined_rows
 from marketstats.plans.ingest import CuratedBarTable
@@ -62,6 +65,26 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     assert snapshot(t2) == whole
 
 
+def test_a_merge_stopped_during_the_swap_loses_nothing(spark, scratch):
+    feed = prices(spark, FEED)
+    a, b = feed.where("loaded_at < '2020-01-02'"), feed.where("loaded_at >= '2020-01-02'")
+
+    class Stopped(CuratedBarTable):
+        def _swap_in(self, staging):
+            shutil.rmtree(f"{self.path}/month=2016-01")  # the old month is gone, the new one not there yet
+            raise InterruptedError
+
+    CuratedBarTable(spark, f"{scratch}/t").merge(a)
+    with pytest.raises(InterruptedError):
+        Stopped(spark, f"{scratch}/t").merge(b)
+    table = CuratedBarTable(spark, f"{scratch}/t")
+    table.merge(prices(spark, [("2016-03-01", 1.0, 2.0, 3, "CCC")]))
+    rows = {(r.ticker, str(r.date), r.close) for r in table.read().collect()}
+    assert rows == {("AAA", "2016-01-04", 11.5), ("BBB", "2016-02-01", 6.0), ("CCC", "2016-03-01", 2.0)}
+    table.merge(prices(spark, [("2016-01-04", 10.0, 12.0, 100, "AAA", T2)]))
+    assert {r.close for r in table.read().where("ticker = 'AAA'").collect()} == {12.0}  # not swapped in again
+
+
 def test_dataframe_merge_laws(spark):
     from marketstats.operators.quality import merge_bars
 
