@@ -129,6 +129,20 @@ def test_licence_notices(spark, empty):
     assert licenses.notices(empty).count() == 0
 
 
+def test_licences_are_found_inside_longer_texts(spark):
+    code, known = "\n\ndef twice(x):\n    return x + x\n" * 30, licenses.TEMPLATES
+    mit = known["MIT (text)"].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    rows = [
+        (1, f"MIT License\n\nCopyright (c) A. Nyone\n\n{mit}{code}", ["MIT (text)"]),
+        (2, f"{prose(1, 20)}. Released under the MIT License. {prose(2, 20)}", ["MIT"]),
+        (3, code + known["BSD-3-Clause (text)"] + code + known["ISC (text)"], ["BSD-3-Clause (text)", "ISC (text)"]),
+        (4, code + known["GPL-3.0 (text)"] + code, ["GPL-3.0 (text)"]),
+        (5, f"{known['GPL-2.0 (header)']} {known['AGPL-3.0 (header)']}", ["AGPL-3.0 (header)", "GPL-2.0 (header)"]),
+    ]
+    found = licenses.notices(spark.createDataFrame(rows, "doc_id int, text string, expected array<string>"))
+    assert sorted(map(tuple, found.select("doc_id", "license").collect())) == [(i, x) for i, _, own in rows for x in own]
+
+
 def test_elias_fano_round_trip():
     for values in ([], [7], [-3, -3, 0, 2**40], sorted(random.Random(1).choices(range(10**6), k=3000))):
         coded = elias_fano.encode(np.array(values, dtype=np.int64))
