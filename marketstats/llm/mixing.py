@@ -57,10 +57,13 @@ def source_targets(
 
 
 def _with_place(documents: DataFrame) -> DataFrame:
-    """Adds ``size``, its class, and ``place``: the document's fine bucket among all."""
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(BUCKETS * BUCKETS))
-    return documents.withColumns(
+    """Each row as ``document``, with ``size``, its class, and ``place``: its fine bucket among all.
+
+    Inside ``document`` the row's own columns keep their names, whatever they are.
+    """
+    size = F.coalesce(F.regexp_count("document.text", F.lit(_WORD)), F.lit(0)).cast("bigint")
+    place = F.pmod(F.xxhash64("document.doc_id", "document.text"), F.lit(BUCKETS * BUCKETS))
+    return documents.select(F.struct("*").alias("document")).withColumns(
         {
             "size": size,
             "size_class": F.length(F.bin(size)),
@@ -115,17 +118,15 @@ def _thresholds(coarse: DataFrame, placed: DataFrame, plan: DataFrame) -> DataFr
     return fine.groupBy("source").applyInPandas(refine, "source string, size_class int, threshold bigint")
 
 
-def mix(
-    documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float = MOST_REPEATS
-) -> DataFrame:
-    """The documents with ``size``, ``source_size``, ``target`` and ``copies``, how often each is taken.
+def _decided(documents: DataFrame, weights: Sequence[float], most_repeats: float) -> DataFrame:
+    """Each row as ``document``, with ``size``, ``source_size``, ``target`` and ``copies``.
 
     The words taken from a source differ from its target by about the size of its smallest
     documents at most. The driver holds one number per source.
     """
     spark = documents.sparkSession
     inputs = documents.select("doc_id", "text", "source")
-    placed = stored(_with_place(inputs).select("source", "size_class", "place", "size"), "mix-sizes")
+    placed = stored(_with_place(inputs).select("document.source", "size_class", "place", "size"), "mix-sizes")
     coarse = stored(
         placed.groupBy("source", "size_class", F.floor(F.col("place") / BUCKETS).alias("bucket")).agg(
             F.sum("size").alias("words"), F.count("*").alias("documents")
@@ -150,17 +151,24 @@ def mix(
     taken = F.when(F.col("size") > 0, F.col("whole") + (F.col("place") < F.col("threshold")).cast("bigint"))
     return (
         _with_place(documents)
-        .join(limits, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size_class") == F.col("of_class")), "left")
+        .join(limits, F.col("document.source").eqNullSafe(F.col("of_source")) & (F.col("size_class") == F.col("of_class")), "left")
         .withColumn("copies", F.coalesce(taken, F.lit(0)).cast("bigint"))
-        .select(*[F.col(c) for c in documents.columns], "size", "source_size", "target", "copies")
+        .select("document", "size", "source_size", "target", "copies")
     )
 
 
+def mix(
+    documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float = MOST_REPEATS
+) -> DataFrame:
+    """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``, how often it is taken."""
+    decided = _decided(documents.select("doc_id", "text", "source"), weights, most_repeats)
+    return decided.select("document.doc_id", "document.source", "size", "source_size", "target", "copies")
+
+
 def mixed_documents(
     documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float = MOST_REPEATS
 ) -> DataFrame:
     """The mix itself: each document's row as often as it is taken."""
-    taken = mix(documents, weights, most_repeats).where(F.col("copies") > 0)
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(
-        *documents.columns
-    )
+    taken = _decided(documents, weights, most_repeats).where(F.col("copies") > 0)
+    each = taken.select("document", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    return each.select("document.*")

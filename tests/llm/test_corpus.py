@@ -110,11 +110,21 @@ def test_targets_are_shared_by_weight_up_to_the_cap():
 
 def test_mix_comes_near_its_targets(spark, empty):
     rows = [(i, prose(i, 5 + i % 60), f"s{i % 4}" if i % 5 else None, "x") for i in range(400)]
-    mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA).drop("size"))
+    mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA))
     for r in mixed.groupBy("source").agg(F.sum(F.expr("copies * size")).alias("taken"), F.max("target").alias("t")).collect():
         assert abs(r.taken - r.t) < 0.02 * r.t
     assert mixed.agg(F.max("copies")).first()[0] <= 3
-    assert mixing.mixed_documents(empty.drop("size")).count() == 0
+    assert mixing.mixed_documents(empty).count() == 0
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    names = ["size", "place", "size_class", "target", "source_size", "copies", "threshold", "whole", "document"]
+    rows = [(i, prose(i, 20), "ab"[i % 2], *(f"{n} {i}" for n in names)) for i in range(20)]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    mixed = mixing.mixed_documents(documents)
+    assert mixed.columns == documents.columns
+    taken = set(map(tuple, mixed.collect()))
+    assert taken and taken <= set(rows)
 
 
 def test_licence_notices(spark, empty):
