@@ -47,12 +47,17 @@ def ask_by_range(hashes: np.ndarray, bits: int, parts: int) -> Asked:
 
 
 def deal(documents: DataFrame) -> tuple[DataFrame, int, int]:
-    """``chunk``, ``doc_id`` and ``text`` dealt by chunk; the number of chunks and bytes of text.
+    """``chunk``, ``doc_id``, ``turn`` and ``text`` dealt by chunk; the number of chunks and bytes of text.
 
-    Rows without an id share one chunk.
+    Rows without an id are dealt by a hash of their text, which is also their ``turn``: their order
+    among each other. Rows with an id have turn 0.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk")
-    dealt = documents.select(chunk, F.col("doc_id").cast("bigint"), "text").repartition("chunk")
+    without_id = F.col("doc_id").isNull()
+    turn = F.when(without_id, F.shiftrightunsigned(F.xxhash64("text"), 1)).otherwise(F.lit(0).cast("bigint"))
+    chunk = F.pmod(F.when(without_id, turn).otherwise(F.xxhash64("doc_id")), F.lit(chunks))
+    dealt = documents.select(
+        chunk.alias("chunk"), F.col("doc_id").cast("bigint"), turn.alias("turn"), "text"
+    ).repartition("chunk")
     return dealt, chunks, size

@@ -14,7 +14,8 @@ the volume follows the words. Probes are told apart by hashes just long enough t
 rare; the windows that decide are told apart by full 64-bit hashes.
 
 A null text has no words. Rows that share an id are taken as parts of one document, ordered by
-text; rows without an id come last.
+text; rows without an id are documents of their own (equal ones are parts of one) and come last, in
+the order of a hash of their text.
 """
 
 from __future__ import annotations
@@ -51,13 +52,14 @@ class Chunk:
     """The words of a chunk's documents in order of their ids."""
 
     def __init__(self, documents: pa.Table) -> None:
-        order = pc.sort_indices(documents, [("doc_id", "ascending"), ("text", "ascending")])
+        order = pc.sort_indices(documents, [(c, "ascending") for c in ("doc_id", "turn", "text")])
         self.documents = documents.take(order).combine_chunks()
         found = [(w.hashes, w.counts) for c in self.documents["text"].chunks for _, _, w in batch_words(c)]
         self.hashes = np.concatenate([np.empty(0, np.uint64), *(h for h, _ in found)])
         self.offsets = np.concatenate(([0], np.cumsum(np.concatenate([np.empty(0, np.int64), *(n for _, n in found)]))))
         self.offsets = self.offsets.astype(np.int64)
-        self.doc_ids = pc.fill_null(self.documents["doc_id"], 2**63 - 1).to_numpy()
+        doc_ids = pc.fill_null(self.documents["doc_id"], 2**63 - 1).to_numpy()
+        self.order = np.stack([doc_ids, self.documents["turn"].to_numpy()], axis=1)
 
     def probes(self, bits: int, parts: int) -> tuple[Asked, np.ndarray, np.ndarray]:
         """The distinct probes, where each one starts, and which distinct one it is."""
@@ -131,8 +133,8 @@ def _ask_windows(bits: int, parts: int):
             return ask_by_range(np.empty(0, np.uint64), 64, parts).questions(0, [b""] * parts)
         chunk = Chunk(documents)
         asked, places, _, first = chunk.windows(answers, bits, parts)
-        owner = chunk.doc_ids[np.searchsorted(chunk.offsets, places[first], side="right") - 1]
-        planes = owner.astype("<i8").view(np.uint8).reshape(-1, 8)
+        owner = chunk.order[np.searchsorted(chunk.offsets, places[first], side="right") - 1]
+        planes = owner.astype("<i8").view(np.uint8).reshape(-1, 16)
         details = [planes[a:b].T.tobytes() for a, b in zip(asked.cuts[:-1], asked.cuts[1:], strict=True)]
         return asked.questions(documents["chunk"][0].as_py(), details)
 
@@ -140,15 +142,18 @@ def _ask_windows(bits: int, parts: int):
 
 
 def _answer_windows(table: pa.Table) -> pa.Table:
-    """Which windows start in another chunk's document with a smaller id."""
+    """Which windows start in another chunk's document that comes earlier."""
     values = [unpack_sorted(x) for x in table["hashes"].to_pylist()]
     owners = np.concatenate(
-        [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() for x in table["detail"].to_pylist()]
+        [np.frombuffer(x, np.uint8).reshape(16, -1).T.copy().view("<i8") for x in table["detail"].to_pylist()]
     )
     _, which = np.unique(np.concatenate(values), return_inverse=True)
-    least = np.full(which.max() + 1, 2**63 - 1)
-    np.minimum.at(least, which, owners)
-    return _answer(table, values, owners > least[which], _WINDOWS)
+    doc_ids, turns = owners.T
+    least, first_turn = np.full((2, which.max() + 1), 2**63 - 1)
+    np.minimum.at(least, which, doc_ids)
+    later = doc_ids > least[which]
+    np.minimum.at(first_turn, which[~later], turns[~later])
+    return _answer(table, values, later | (turns > first_turn[which]), _WINDOWS)
 
 
 def _remove(bits: int, parts: int):

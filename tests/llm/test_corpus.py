@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketstats.llm import (
+    chunks,
     components,
     contamination,
     duplicates,
@@ -186,6 +187,18 @@ def test_repeated_passages_are_removed(documents, texts, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_rows_without_an_id_are_spread_and_still_lose_their_repeats(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 1 << 10)
+    passage, known = prose(5, 25), prose(6, 25)
+    texts = [f"{prose(100 + i, 30)} {passage} {known}" for i in range(40)]
+    documents = spark.createDataFrame([(None, t) for t in texts] + [(2**62, known)], "doc_id bigint, text string")
+    dealt, _, _ = chunks.deal(documents)
+    assert dealt.where("doc_id IS NULL").select("chunk").distinct().count() > 5
+    left = repeats.without_repeats(documents).collect()
+    assert len(left) == 41 and sum(passage in r.text for r in left) == 1
+    assert [r.doc_id for r in left if known in r.text] == [2**62]
+
+
 def test_language_is_told_from_bytes(spark):
     def made_up(seed, letters):
         pick = random.Random(seed)
