@@ -116,6 +116,14 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(value)
 
 
+def sequence_hashes(hashes: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each place on, as a whole text of so many words has it."""
+    value = np.full(places.size, length, dtype=np.uint64)
+    for i in range(length):
+        value = value * _STEP + hashes[places + i]
+    return mix(value)
+
+
 def inner_windows(offsets: np.ndarray, length: int) -> np.ndarray:
     """Positions where a window of ``length`` words starts that lies within one document."""
     crossing = np.zeros(offsets[-1] + 1, dtype=bool)
@@ -142,10 +150,7 @@ def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     out[full] = window_hashes(words.hashes, length)[inner_windows(words.offsets, length)]
     for size in range(1, length):
         docs = short[counts[short] == size]
-        value = np.full(docs.size, size, dtype=np.uint64)
-        for i in range(size):
-            value = value * _STEP + words.hashes[words.offsets[docs] + i]
-        out[offsets[docs]] = mix(value)
+        out[offsets[docs]] = sequence_hashes(words.hashes, words.offsets[docs], size)
     return out, offsets
 
 

@@ -105,6 +105,15 @@ def test_items_are_found_inside_long_documents(spark, documents, texts, empty):
     assert contamination.with_matches(empty, items).count() == 0
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    words = [f"{w}{i}" for i, w in enumerate(prose(8, 6000).split())]
+    items = [(i, " ".join(words[i * 9 : i * 9 + 1 + i % 6])) for i in range(600)]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, prose(9, 50))], "doc_id bigint, text string")
+    found = contamination.with_matches(documents, spark.createDataFrame(items, "item_id bigint, text string"))
+    rows = found.select("doc_id", F.explode("benchmark_matches.item_id")).collect()
+    assert sorted(map(tuple, rows)) == [(1, i) for i, _ in items]
+
+
 def test_targets_are_shared_by_weight_up_to_the_cap():
     assert mixing.source_targets({"a": 10, "b": 100, None: 10}) == {"a": 30.0, None: 30.0, "b": 60.0}
 
