@@ -8,7 +8,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.llm import contamination, duplicates, language, language_model, licenses, mixing, quality, repeats, rules, token_files
+from marketstats.llm import (
+    contamination,
+    duplicates,
+    language,
+    language_model,
+    licenses,
+    loops,
+    mixing,
+    personal_data,
+    quality,
+    repeats,
+    rules,
+    token_files,
+    whitening,
+)
 from marketstats.sources.tables import read_table
 from marketstats.sources.workspace import run_folder
 
@@ -112,3 +126,52 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, read_tokenizer())
     read = token_files.read_token_files(spark, folder)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the plain matches, and the places of all."""
+    documents = read_table(spark, data_dir, "documents")
+    found = documents.select("doc_id", personal_data.find("text").alias("spans"))
+    plain = F.filter("spans", lambda x: x["plain"])
+    kinds = F.transform(plain, lambda x: x["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
+    )
+
+
+def text_runs(documents: DataFrame) -> DataFrame:
+    """Per document: its periodic runs of words, the longest one, and the text with one period left of each."""
+    found = documents.select("doc_id", loops.collapse("text").alias("found")).select("doc_id", "found.*")
+    # The longest run; of several, the one that starts first and then the one with the smallest period.
+    order = F.transform("runs", lambda x: F.struct(x["length"], -x["start"], -x["period"], x.alias("run")))
+    lines = F.transform("runs", lambda x: F.concat_ws(",", x["start"], x["length"], x["period"]))
+    return (
+        found.withColumn("longest", F.array_max(order)["run"])
+        .withColumn("listed", F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""))
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2("listed", 256).alias("runs_sha256"),
+            F.sha2("text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components, each scaled to variance one.
+
+    ``deviation`` is null where it is beyond a bigint, which takes billions of vectors.
+    """
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
