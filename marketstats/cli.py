@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"marketstats-{args.job}").getOrCreate()
     from marketstats.sources.schemas import PRICE_SCHEMA, RETURNS_SCHEMA, TRADE_SCHEMA
-    from marketstats.sources.tables import read_csv, read_required
+    from marketstats.sources.tables import read_csv_by_name, read_required
 
     if args.job == "report":
         from marketstats.plans.market_report import run_market_report
@@ -55,7 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "model":
         from marketstats.plans.open_price_model import run_open_price_model
 
-        result = run_open_price_model(spark, read_csv(spark, args.returns, RETURNS_SCHEMA), args.out)
+        # The feed may have had more columns, and texts may hold line breaks.
+        returns = read_csv_by_name(spark, args.returns, RETURNS_SCHEMA, multi_line=True)
+        result = run_open_price_model(spark, returns, args.out)
         result.coefficients.show(truncate=False)
         result.training_metrics.show(truncate=False)
     elif args.job == "ingest":

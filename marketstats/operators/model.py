@@ -65,13 +65,21 @@ def with_sector(rows: DataFrame, securities: DataFrame) -> DataFrame:
     return rows.join(sectors, "ticker", "left").withColumn("sector", F.coalesce("sector", F.lit("none")))
 
 
+def _varies(rows: DataFrame, column: str) -> bool:
+    return rows.select(column).distinct().limit(2).count() > 1
+
+
 def feature_arrays(rows: DataFrame, formula: str) -> DataFrame:
     """(ticker, date, label, features): a formula's terms as one array of numbers per row.
 
     A text column becomes one value per distinct text but the last, 1 where the row has that
-    text, in descending frequency (ties by text).
+    text, in descending frequency (ties by text). A text column with fewer than two distinct texts
+    tells no row from another and adds nothing.
     """
-    encoded = formula_features(rows.drop("label"), formula)
+    label, terms = formula.split("~")
+    texts = {f.name for f in rows.schema.fields if f.dataType == StringType()}
+    terms = [t for t in map(str.strip, terms.split("+")) if t not in texts or _varies(rows, t)]
+    encoded = formula_features(rows.drop("label"), f"{label} ~ {' + '.join(terms)}")
     return encoded.select("ticker", "date", "label", vector_to_array("features").alias("features"))
 
 

@@ -12,8 +12,8 @@ from marketstats.operators.liquidity import with_traded_value
 def ticker_summary(returns: DataFrame) -> DataFrame:
     """History span, bar counts, exact mean return and total traded value per ticker.
 
-    The traded-value window and this aggregation both key on ticker, so they share the
-    partitioning of the current bars and add no exchange.
+    The traded-value window and this aggregation both key on ticker, so they share one exchange
+    after that of the current bars.
     """
     valued = with_traded_value(returns.select("ticker", "date", "close", "volume", "return"))
     return valued.groupBy("ticker").agg(

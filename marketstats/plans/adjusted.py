@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.operators import adjusted, liquidity, volatility
+from marketstats.operators import adjusted, comovement, liquidity, volatility
 from marketstats.operators.quality import curated_bars
 from marketstats.sources.sinks import write_table
 from marketstats.sources.tables import read_prices, read_table
@@ -64,3 +64,22 @@ def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of holding the past year's greatest risers, beside the market's."""
     return adjusted.momentum_backtest(adjusted.adjusted_bars(_based(spark, data_dir)))
+
+
+def adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(ticker, date, adj_return) of all bars that have one."""
+    bars = adjusted.adjusted_bars(_based(spark, data_dir))
+    return bars.where("adj_return IS NOT NULL").select("ticker", "date", "adj_return")
+
+
+def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ticker, the peers in its sector whose returns move most closely with its own."""
+    series = comovement.return_series(adjusted_returns(spark, data_dir))
+    return comovement.correlated_peers(series, read_table(spark, data_dir, "securities"))
+
+
+def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few common factors behind the returns of all shares, with each share's exposure to them."""
+    path = f"{run_folder(spark, 'return_factors')}/series"
+    write_table(comovement.return_series(adjusted_returns(spark, data_dir)), path)
+    return comovement.return_factors(spark.read.parquet(path))

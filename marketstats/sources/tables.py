@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketstats.sources.schemas import PRICE_SCHEMA, TRADE_SCHEMA
 
@@ -74,3 +74,18 @@ def read_csv(
     if multi_line:
         reader = reader.option("multiLine", "true")
     return reader.csv(path)
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """As ``read_csv``, but fields are matched by the header's names, in whatever order they stand.
+
+    Columns that ``schema`` doesn't have are read as texts. One that it has and the header lacks
+    is an error. All files must have the first one's header.
+    """
+    header = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path).columns
+    lacking = [f.name for f in schema.fields if f.name not in header]
+    if lacking:
+        raise ValueError(f"{path} lacks required columns: {', '.join(lacking)}")
+    known = {f.name: f for f in schema.fields}
+    fields = [known.get(name, StructField(name, StringType())) for name in header]
+    return read_csv(spark, path, StructType(fields), multi_line)

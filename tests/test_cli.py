@@ -3,6 +3,8 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from marketstats.cli import main
 
 
@@ -17,6 +19,17 @@ def test_report_then_model(spark, data_root, scratch):
     assert os.path.isdir(f"{scratch}/model/model")
 
 
+def test_model_of_a_feed_with_more_columns(spark, data_root, scratch):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/daily_prices.parquet")
+    feed.withColumn("lot", F.lit(100)).write.parquet(f"{scratch}/feed")
+    for name, prices in (("plain", f"{data_root}/sf0.001/daily_prices.parquet"), ("more", f"{scratch}/feed")):
+        assert main(["report", "--prices", prices, "--out", f"{scratch}/{name}"]) == 0
+        assert main(["model", "--returns", f"{scratch}/{name}/returns_csv", "--out", f"{scratch}/{name}/model"]) == 0
+    for table in ("coefficients", "profile"):
+        plain, more = (spark.read.parquet(f"{scratch}/{x}/model/{table}").collect() for x in ("plain", "more"))
+        assert sorted(map(str, plain)) == sorted(map(str, more))
+
+
 def test_ingest_and_tape(spark, data_root, scratch):
     d = f"{data_root}/sf0.001"
     assert main(["ingest", "--prices", f"{d}/daily_prices.parquet", "--out", f"{scratch}/feed"]) == 0

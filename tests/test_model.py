@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from marketstats.operators import model as m
 from marketstats.plans import open_price_model as q
 from tests.compare import duck
 
@@ -163,3 +164,13 @@ def test_saved_model_scores_like_the_fitted_one(spark, sf, exact):
         split, p = want[(r.ticker, r.date)]
         assert r.split == split
         assert r.prediction == pytest.approx(p, rel=1e-6)
+
+
+def test_formula_features_with_fewer_than_two_sectors(spark):
+    schema = "ticker string, date date, open double, prev_open double, prev_close double, avg_close_price double, label double, sector string"
+    row = ("AAA", None, 1.0, 2.0, 3.0, 4.0, 1.0)
+    one = spark.createDataFrame([(*row, "x"), (*row, "x")], schema)
+    assert [r.features for r in m.feature_arrays(one, m.SECTOR_FORMULA).collect()] == [[2.0, 3.0, 4.0]] * 2
+    assert m.feature_arrays(one.limit(0), m.SECTOR_FORMULA).count() == 0
+    two = one.union(spark.createDataFrame([(*row, "y")], schema))
+    assert sorted(r.features for r in m.feature_arrays(two, m.SECTOR_FORMULA).collect()) == [[2, 3, 4, 0], [2, 3, 4, 1], [2, 3, 4, 1]]

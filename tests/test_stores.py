@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketstats.operators.bars import current_bars
@@ -11,7 +12,7 @@ from marketstats.operators.returns import daily_mean_return, with_return
 from marketstats.plans.market_report import run_market_report, store_daily_series, store_returns_table
 from marketstats.sources.schemas import PRICE_SCHEMA
 from marketstats.sources.sinks import write_table
-from marketstats.sources.tables import read_csv
+from marketstats.sources.tables import read_csv, read_csv_by_name
 from tests.helpers import TWO_TICKERS, prices
 
 
@@ -85,3 +86,15 @@ def test_ordered_parallel_write_sorts_each_file(spark, scratch):
         assert values == sorted(values)
         total += len(values)
     assert total == 100
+
+
+def test_csv_fields_are_matched_by_name(spark, scratch):
+    # The last ticker, made up for the test, holds a line break.
+    p = prices(spark, [*TWO_TICKERS, ("2016-01-06", 1.0, 2.0, 3, "TWO\nLINES")]).withColumn("lot", F.lit(100))
+    path = f"{scratch}/csv"
+    write_table(p.select("lot", *reversed(PRICE_SCHEMA.names)), path, "csv", header=True)
+    back = read_csv_by_name(spark, path, PRICE_SCHEMA, multi_line=True)
+    assert rows(back.select(*PRICE_SCHEMA.names, F.col("lot").cast("int"))) == rows(p)
+    write_table(p.drop("close"), path, "csv", header=True)
+    with pytest.raises(ValueError, match="close"):
+        read_csv_by_name(spark, path, PRICE_SCHEMA)
