@@ -1,12 +1,20 @@
 """Asking the whole corpus about the words of some documents, without a row per word.
 
-Documents are dealt into chunks of bounded size. Each chunk sends its distinct hashes, sorted and
-packed, to the parts of the hash space that know the answers, and gets one answer per hash back in
-the same order. However often a word or passage occurs, it is one entry per chunk.
+Documents are dealt into chunks of bounded size. A chunk has questions about its distinct hashes;
+the answer to each depends on all chunks that ask about the same one. So the questions travel, sorted
+and packed, to where equal hashes meet, and one bit per hash comes back in the same order. However
+often a word or passage occurs, it is one entry per chunk.
+
+Each chunk splits its hashes over a fixed number of ranges at most (``FAN_OUT``). With more chunks than
+that, the rows of one range are first merged for groups of chunks, each as large as one chunk's own
+questions, and every merged question is split and sent on in the same way. The number of rows then
+grows with the number of chunks, times the number of such steps: two up to half a terabyte of text,
+three up to a hundred.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -14,36 +22,129 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstats.llm.text import pack_sorted
+from marketstats.llm.tables import stored
+from marketstats.llm.text import pack_sorted, unpack_sorted
 
 CHUNK_BYTES = 8 << 20
-QUESTION = "chunk bigint, part int, hashes binary, detail binary"
-
-
-class Asked(NamedTuple):
-    """Distinct hashes in ascending order; part ``i`` gets those from ``cuts[i]`` to ``cuts[i + 1]``."""
-
-    hashes: np.ndarray
-    cuts: np.ndarray
-
-    def questions(self, chunk: int, details: list[bytes]) -> pa.Table:
-        """One row for each part that has hashes."""
-        spans = list(zip(self.cuts[:-1], self.cuts[1:], strict=True))
-        parts = [i for i, (a, b) in enumerate(spans) if b > a]
-        return pa.table(
-            {
-                "chunk": pa.array([chunk] * len(parts), pa.int64()),
-                "part": pa.array(parts, pa.int32()),
-                "hashes": pa.array([pack_sorted(self.hashes[slice(*spans[i])]) for i in parts], pa.binary()),
-                "detail": pa.array([details[i] for i in parts], pa.binary()),
-            }
+FAN_OUT = 256  # a power of two
+
+_QUESTION = "asker bigint, part bigint, hashes binary, detail binary"
+_ANSWER = "asker bigint, part bigint, bits binary"
+
+
+class Route(NamedTuple):
+    """``steps`` splits of the space of ``bits``-bit hashes, each into ``2 ** split`` ranges."""
+
+    bits: int
+    split: int
+    steps: int
+
+    def cuts(self, hashes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges that ascending hashes lie in after ``step`` splits, and where each one's begin and end."""
+        parts = (hashes >> np.uint64(self.bits - self.split * step)).astype(np.int64)
+        first = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])[: parts.size])
+        return parts[first], np.append(first, parts.size)
+
+
+def route(chunks: int, bits: int) -> Route:
+    """The fewest steps in which the questions of all chunks meet."""
+    wanted, most = max((chunks - 1).bit_length(), 1), FAN_OUT.bit_length() - 1
+    steps = -(-wanted // most)
+    return Route(bits, -(-wanted // steps), steps)
+
+
+class Kind(NamedTuple):
+    """What is asked about a hash, as an array with a row of details for each.
+
+    ``merge(details, which, size)`` joins the details of equal hashes; ``answer(merged)`` gives the bit for
+    details joined over all chunks; ``passed_on(own, merged, bits)`` the bit for one asker among those merged.
+    """
+
+    pack: Callable[[np.ndarray], bytes]
+    unpack: Callable[[bytes, int], np.ndarray]
+    merge: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+    answer: Callable[[np.ndarray], np.ndarray]
+    passed_on: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def questions(way: Route, kind: Kind, step: int, asker: int, hashes: np.ndarray, details: np.ndarray) -> pa.Table:
+    """One row for each range that ascending distinct hashes lie in."""
+    parts, cuts = way.cuts(hashes, step)
+    spans = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pa.table(
+        {
+            "asker": pa.array(np.full(parts.size, asker, dtype=np.int64)),
+            "part": pa.array(parts),
+            "hashes": pa.array([pack_sorted(hashes[x]) for x in spans], pa.binary()),
+            "detail": pa.array([kind.pack(details[x]) for x in spans], pa.binary()),
+        }
+    )
+
+
+def answers(way: Route, step: int, hashes: np.ndarray, table: pa.Table) -> np.ndarray:
+    """The bit that came back for each hash; ranges without an answer have none set."""
+    out = np.zeros(hashes.size, dtype=bool)
+    parts, cuts = way.cuts(hashes, step)
+    for part, bits in zip(table["part"].to_pylist(), table["bits"].to_pylist(), strict=True):
+        i = np.searchsorted(parts, part)
+        out[cuts[i] : cuts[i + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=cuts[i + 1] - cuts[i])
+    return out
+
+
+class _Met:
+    """The questions of several askers about one range, and their merged form."""
+
+    def __init__(self, table: pa.Table, kind: Kind) -> None:
+        self.table, self.kind = table, kind
+        hashes = [unpack_sorted(x) for x in table["hashes"].to_pylist()]
+        self.ends = np.cumsum([x.size for x in hashes])
+        self.details = np.concatenate(
+            [kind.unpack(x, h.size) for x, h in zip(table["detail"].to_pylist(), hashes, strict=True)]
         )
+        self.hashes, self.which = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.merged = kind.merge(self.details, self.which, self.hashes.size)
+
+    def replies(self, bits: np.ndarray) -> pa.Table:
+        """One row for each question that has any bit set."""
+        own = self.kind.passed_on(self.details, self.merged[self.which], bits[self.which])
+        rows = [
+            (asker, part, np.packbits(x).tobytes())
+            for asker, part, x in zip(
+                self.table["asker"].to_pylist(), self.table["part"].to_pylist(), np.split(own, self.ends[:-1]), strict=True
+            )
+            if x.any()
+        ]
+        types = (pa.int64(), pa.int64(), pa.binary())
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["asker", "part", "bits"])
+
+
+def consult(asked: DataFrame, way: Route, kind: Kind, step: int = 1) -> DataFrame:
+    """(asker, part, bits): the answers to ``asked``, rows of ``questions``."""
+    if step == way.steps:
+
+        def answer(table: pa.Table) -> pa.Table:
+            met = _Met(table, kind)
+            return met.replies(kind.answer(met.merged))
+
+        return asked.groupBy("part").applyInArrow(answer, _ANSWER)
+
+    def send_on(table: pa.Table) -> pa.Table:
+        met = _Met(table, kind)
+        return questions(way, kind, step + 1, table["asker"][0].as_py() >> way.split, met.hashes, met.merged)
 
+    def pass_back(table: pa.Table, found: pa.Table) -> pa.Table:
+        met = _Met(table, kind)
+        return met.replies(answers(way, step + 1, met.hashes, found))
 
-def ask_by_range(hashes: np.ndarray, bits: int, parts: int) -> Asked:
-    """Splits ascending hashes of ``bits`` bits into equal ranges."""
-    bounds = np.array([(i << bits) // parts for i in range(1, parts)], dtype=np.uint64)
-    return Asked(hashes, np.concatenate(([0], np.searchsorted(hashes, bounds), [hashes.size])))
+    # Read by both directions of this step, and by all steps beyond it.
+    asked = stored(asked, "corpus-questions")
+    group = F.shiftright("asker", way.split)
+    beyond = consult(asked.groupBy("part", group).applyInArrow(send_on, _QUESTION), way, kind, step + 1)
+    return (
+        asked.groupBy("part", group)
+        .cogroup(beyond.groupBy(F.shiftright("part", way.split), "asker"))
+        .applyInArrow(pass_back, _ANSWER)
+    )
 
 
 def deal(documents: DataFrame) -> tuple[DataFrame, int, int]:

@@ -8,10 +8,11 @@ non-overlapping blocks are the index, every run of ``ANCHOR`` words is a probe,
 probes that hit another place's block are whole windows compared, which extends the hits to the
 maximal repeats.
 
-The texts are dealt once into chunks by a hash of the document. A chunk asks about its distinct
-hashes in packed form, range by range, and gets one bit for each back. So a passage that stands in a third of all documents is one entry per chunk, no text moves twice, and
-the volume follows the words. Probes are told apart by hashes just long enough to make false hits
-rare; the windows that decide are told apart by full 64-bit hashes.
+The texts are dealt once into chunks by a hash of the document. A chunk asks about its distinct hashes
+in packed form, range by range, and gets one bit for each back. So a passage that stands in a third of
+all documents is one entry per chunk, no text moves twice, and the volume follows the words. Probes
+are told apart by hashes just long enough to make false hits rare; the windows that decide are told
+apart by full 64-bit hashes.
 
 A null text has no words. Rows that share an id are taken as parts of one document, ordered by
 text; rows without an id are documents of their own (equal ones are parts of one) and come last, in
@@ -26,26 +27,69 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketstats.llm.chunks import QUESTION, Asked, ask_by_range, deal
-from marketstats.llm.text import batch_words, covered, inner_windows, pack_sorted, unpack_sorted, window_hashes
+from marketstats.llm.chunks import Kind, Route, answers, consult, deal, questions, route
+from marketstats.llm.text import batch_words, covered, inner_windows, window_hashes
 
 WINDOW = 20
 ANCHOR = 10
 
-_ANSWER = "chunk bigint, part int, kind int, bits binary"
-_ANSWER_NAMES = ["chunk", "part", "kind", "bits"]
-_PROBES, _WINDOWS = 0, 1
+_QUESTION = "asker bigint, part bigint, hashes binary, detail binary"
 
 
-def _answered(asked: Asked, table: pa.Table, kind: int) -> np.ndarray:
-    """The bit that came back for each hash; parts without an answer have none set."""
-    out = np.zeros(asked.hashes.size, dtype=bool)
-    for part, own, bits in zip(*(table[c].to_pylist() for c in ("part", "kind", "bits")), strict=True):
-        if own == kind:
-            a, b = asked.cuts[part], asked.cuts[part + 1]
-            out[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-    return out
+def _pack_flags(details: np.ndarray) -> bytes:
+    return b"".join(np.packbits(column).tobytes() for column in details.T)
+
+
+def _unpack_flags(data: bytes, size: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data, np.uint8).reshape(2, -1), axis=1, count=size).T
+
+
+def _merge_probes(details: np.ndarray, which: np.ndarray, size: int) -> np.ndarray:
+    block = np.bincount(which, weights=details[:, 0], minlength=size) > 0
+    return np.stack([block, np.bincount(which, weights=1 + details[:, 1], minlength=size) > 1], axis=1)
+
+
+# Of a probe: whether it is a block, and whether it starts in several places. The answer is whether it equals a
+# block that stands somewhere else, or is such a block.
+PROBES = Kind(
+    pack=_pack_flags,
+    unpack=_unpack_flags,
+    merge=_merge_probes,
+    answer=lambda merged: merged.all(axis=1),
+    passed_on=lambda own, merged, bits: bits,
+)
+
+
+def _pack_owners(details: np.ndarray) -> bytes:
+    return details.astype("<i8").view(np.uint8).reshape(-1, 16).T.tobytes()
+
+
+def _unpack_owners(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(16, size).T.copy().view("<i8")
+
+
+def _first_owners(details: np.ndarray, which: np.ndarray, size: int) -> np.ndarray:
+    first = np.full((size, 2), 2**63 - 1)
+    np.minimum.at(first[:, 0], which, details[:, 0])
+    same = details[:, 0] == first[which, 0]
+    np.minimum.at(first[:, 1], which[same], details[same, 1])
+    return first
+
+
+def _after(own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return (own[:, 0] > first[:, 0]) | ((own[:, 0] == first[:, 0]) & (own[:, 1] > first[:, 1]))
+
+
+# Of a window: the id and turn of the first document it starts in. The answer is whether an earlier one has it.
+WINDOWS = Kind(
+    pack=_pack_owners,
+    unpack=_unpack_owners,
+    merge=_first_owners,
+    answer=lambda merged: np.zeros(len(merged), dtype=bool),
+    passed_on=lambda own, merged, bits: bits | _after(own, merged),
+)
 
 
 class Chunk:
@@ -61,108 +105,62 @@ class Chunk:
         doc_ids = pc.fill_null(self.documents["doc_id"], 2**63 - 1).to_numpy()
         self.order = np.stack([doc_ids, self.documents["turn"].to_numpy()], axis=1)
 
-    def probes(self, bits: int, parts: int) -> tuple[Asked, np.ndarray, np.ndarray]:
+    def probes(self, way: Route) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct probes, where each one starts, and which distinct one it is."""
         places = inner_windows(self.offsets, ANCHOR)
-        hashes = window_hashes(self.hashes, ANCHOR)[places] >> np.uint64(64 - bits)
+        hashes = window_hashes(self.hashes, ANCHOR)[places] >> np.uint64(64 - way.bits)
         distinct, which = np.unique(hashes, return_inverse=True)
-        return ask_by_range(distinct, bits, parts), places, which
+        return distinct, places, which
 
-    def windows(self, answers: pa.Table, bits: int, parts: int) -> tuple[Asked, np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, found: pa.Table, way: Route) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct windows around hits, their places, which is which, and each one's first place."""
-        asked, places, which = self.probes(bits, parts)
+        distinct, places, which = self.probes(way)
         hits = np.zeros(self.hashes.size + 1, dtype=np.int64)
-        hits[places[_answered(asked, answers, _PROBES)[which]] + 1] = 1
+        hits[places[answers(way, 1, distinct, found)[which]] + 1] = 1
         hits = np.cumsum(hits)
         places = inner_windows(self.offsets, WINDOW)
         places = places[hits[places + WINDOW - ANCHOR + 1] > hits[places]]
         distinct, first, which = np.unique(
             window_hashes(self.hashes, WINDOW)[places], return_index=True, return_inverse=True
         )
-        return ask_by_range(distinct, 64, parts), places, which, first
+        return distinct, places, which, first
 
 
-def _flags(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
-    return [np.packbits(values[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+def _of_kind(table: pa.Table, kind: int) -> pa.Table:
+    return table.filter(pc.equal(table["kind"], kind))
 
 
-def _ask_probes(bits: int, parts: int):
+def _ask_probes(way: Route):
     def ask(documents: pa.Table) -> pa.Table:
         chunk = Chunk(documents)
-        asked, places, which = chunk.probes(bits, parts)
-        block = np.zeros(asked.hashes.size, dtype=bool)
-        block[which[places % ANCHOR == 0]] = True
-        several = np.bincount(which, minlength=asked.hashes.size) > 1
-        details = [a + b for a, b in zip(_flags(block, asked.cuts), _flags(several, asked.cuts), strict=True)]
-        return asked.questions(documents["chunk"][0].as_py(), details)
+        distinct, places, which = chunk.probes(way)
+        details = np.zeros((distinct.size, 2), dtype=bool)
+        details[which[places % ANCHOR == 0], 0] = True
+        details[:, 1] = np.bincount(which, minlength=distinct.size) > 1
+        return questions(way, PROBES, 1, documents["chunk"][0].as_py(), distinct, details)
 
     return ask
 
 
-def _answer(table: pa.Table, values: list[np.ndarray], bits: np.ndarray, kind: int) -> pa.Table:
-    """One row of bits for each question that has any bit set."""
-    ends = np.cumsum([v.size for v in values])
-    rows = [
-        (chunk, part, kind, np.packbits(own).tobytes())
-        for chunk, part, own in zip(
-            table["chunk"].to_pylist(), table["part"].to_pylist(), np.split(bits, ends[:-1]), strict=True
-        )
-        if own.any()
-    ]
-    types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=_ANSWER_NAMES)
-
-
-def _answer_probes(table: pa.Table) -> pa.Table:
-    """Which probes equal a block that stands somewhere else, or are such a block."""
-    values = [unpack_sorted(x) for x in table["hashes"].to_pylist()]
-    block, several = [], []
-    for own, detail in zip(values, table["detail"].to_pylist(), strict=True):
-        flags = np.frombuffer(detail, np.uint8).reshape(2, -1)
-        block.append(np.unpackbits(flags[0], count=own.size))
-        several.append(np.unpackbits(flags[1], count=own.size))
-    _, which = np.unique(np.concatenate(values), return_inverse=True)
-    places = np.bincount(which, weights=1 + np.concatenate(several))
-    blocks = np.bincount(which, weights=np.concatenate(block))
-    return _answer(table, values, ((places > 1) & (blocks > 0))[which], _PROBES)
-
-
-def _ask_windows(bits: int, parts: int):
-    def ask(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        if not documents.num_rows or not answers.num_rows:
-            return ask_by_range(np.empty(0, np.uint64), 64, parts).questions(0, [b""] * parts)
+def _ask_windows(probe_way: Route, window_way: Route):
+    def ask(documents: pa.Table, found: pa.Table) -> pa.Table:
+        if not documents.num_rows or not found.num_rows:
+            return questions(window_way, WINDOWS, 1, 0, np.empty(0, np.uint64), np.empty((0, 2), np.int64))
         chunk = Chunk(documents)
-        asked, places, _, first = chunk.windows(answers, bits, parts)
+        distinct, places, _, first = chunk.windows(found, probe_way)
         owner = chunk.order[np.searchsorted(chunk.offsets, places[first], side="right") - 1]
-        planes = owner.astype("<i8").view(np.uint8).reshape(-1, 16)
-        details = [planes[a:b].T.tobytes() for a, b in zip(asked.cuts[:-1], asked.cuts[1:], strict=True)]
-        return asked.questions(documents["chunk"][0].as_py(), details)
+        return questions(window_way, WINDOWS, 1, documents["chunk"][0].as_py(), distinct, owner)
 
     return ask
 
 
-def _answer_windows(table: pa.Table) -> pa.Table:
-    """Which windows start in another chunk's document that comes earlier."""
-    values = [unpack_sorted(x) for x in table["hashes"].to_pylist()]
-    owners = np.concatenate(
-        [np.frombuffer(x, np.uint8).reshape(16, -1).T.copy().view("<i8") for x in table["detail"].to_pylist()]
-    )
-    _, which = np.unique(np.concatenate(values), return_inverse=True)
-    doc_ids, turns = owners.T
-    least, first_turn = np.full((2, which.max() + 1), 2**63 - 1)
-    np.minimum.at(least, which, doc_ids)
-    later = doc_ids > least[which]
-    np.minimum.at(first_turn, which[~later], turns[~later])
-    return _answer(table, values, later | (turns > first_turn[which]), _WINDOWS)
-
-
-def _remove(bits: int, parts: int):
-    def remove(documents: pa.Table, answers: pa.Table) -> pa.Table:
+def _remove(probe_way: Route, window_way: Route):
+    def remove(documents: pa.Table, found: pa.Table) -> pa.Table:
         chunk = Chunk(documents)
         gone = np.zeros(chunk.hashes.size, dtype=bool)
-        if answers.num_rows:
-            asked, places, which, first = chunk.windows(answers, bits, parts)
-            repeated = _answered(asked, answers, _WINDOWS)[which]
+        if found.num_rows:
+            distinct, places, which, first = chunk.windows(_of_kind(found, 0), probe_way)
+            repeated = answers(window_way, 1, distinct, _of_kind(found, 1))[which]
             later = np.ones(places.size, dtype=bool)
             later[first] = False
             gone = covered(places[repeated | later], WINDOW, gone.size)
@@ -186,12 +184,12 @@ def _remove(bits: int, parts: int):
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, the kept words as ``text`` joined by single spaces, ``n_words`` and ``n_removed``."""
     dealt, chunks, size = deal(documents)
-    bits = min(size.bit_length() + 11, 64)
+    probe_way, window_way = route(chunks, min(size.bit_length() + 11, 64)), route(chunks, 64)
     texts = dealt.groupBy("chunk")
-    found = texts.applyInArrow(_ask_probes(bits, chunks), QUESTION)
-    hits = found.groupBy("part").applyInArrow(_answer_probes, _ANSWER)
-    asked = texts.cogroup(hits.groupBy("chunk")).applyInArrow(_ask_windows(bits, chunks), QUESTION)
-    earlier = asked.groupBy("part").applyInArrow(_answer_windows, _ANSWER)
-    return texts.cogroup(hits.unionByName(earlier).groupBy("chunk")).applyInArrow(
-        _remove(bits, chunks), "doc_id bigint, text string, n_words bigint, n_removed bigint"
+    hits = consult(texts.applyInArrow(_ask_probes(probe_way), _QUESTION), probe_way, PROBES)
+    asked = texts.cogroup(hits.groupBy("asker")).applyInArrow(_ask_windows(probe_way, window_way), _QUESTION)
+    earlier = consult(asked, window_way, WINDOWS)
+    found = hits.withColumn("kind", F.lit(0)).unionByName(earlier.withColumn("kind", F.lit(1)))
+    return texts.cogroup(found.groupBy("asker")).applyInArrow(
+        _remove(probe_way, window_way), "doc_id bigint, text string, n_words bigint, n_removed bigint"
     )

@@ -208,6 +208,34 @@ def test_rows_without_an_id_are_spread_and_still_lose_their_repeats(spark, monke
     assert [r.doc_id for r in left if known in r.text] == [2**62]
 
 
+@pytest.mark.parametrize(("fan_out", "steps"), [(256, 1), (8, 2), (2, 6)])
+def test_repeats_are_found_in_any_number_of_steps(spark, monkeypatch, fan_out, steps):
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 1 << 10)
+    monkeypatch.setattr(chunks, "FAN_OUT", fan_out)
+    passages = [prose(i, 25) for i in range(12)]
+    texts = {i: f"{prose(100 + i, 60)} {passages[i % 12]} {passages[i * i % 7]}" for i in range(90)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    _, dealt, _ = chunks.deal(documents)
+    assert chunks.route(dealt, 64).steps == steps
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        words, gone = text.split(), set()
+        for j in range(len(words) - 19):
+            gone.update(range(j, j + 20) if tuple(words[j : j + 20]) in seen else ())
+            seen.add(tuple(words[j : j + 20]))
+        expected[i] = " ".join(w for j, w in enumerate(words) if j not in gone)
+    assert {r.doc_id: r.text for r in repeats.without_repeats(documents).collect()} == expected
+
+
+def test_questions_grow_with_the_chunks():
+    hashes = np.sort(np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64) * np.uint64(2))
+    details = np.zeros((hashes.size, 2), dtype=bool)
+    for count in (100, 1000, 10_000, 100_000):
+        way = chunks.route(count, 64)
+        rows = chunks.questions(way, repeats.PROBES, 1, 0, hashes, details).num_rows
+        assert rows <= chunks.FAN_OUT and count <= 2 ** (way.split * way.steps)
+
+
 def test_language_is_told_from_bytes(spark):
     def made_up(seed, letters):
         pick = random.Random(seed)
