@@ -6,7 +6,7 @@ they aggregate partially in every map task and a hot group costs one sketch per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstats.functions.calendar import utc_date
@@ -57,3 +57,27 @@ def heavy_hitters(tape: DataFrame, share: float = 0.01) -> DataFrame:
     counts = tape.groupBy("ticker").agg(F.count(F.lit(1)).alias("count"))
     total = tape.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("count") >= total * share)
+
+
+def size_sketches(trades: DataFrame) -> DataFrame:
+    """(ticker, date, sketch): a mergeable KLL sketch of the trade sizes of each ticker and UTC day.
+
+    A sketch takes a few kilobytes whatever the number of trades. Stored once, the sketches of any
+    period can be merged without reading the trades again.
+    """
+    return trades.groupBy("ticker", utc_date("ts").alias("date")).agg(F.kll_sketch_agg_bigint("size").alias("sketch"))
+
+
+def merged_quantiles(sketches: DataFrame, period: Column, name: str) -> DataFrame:
+    """Per ticker and ``period`` of ``date``: the trades, approximate median and 99th percentile size.
+
+    The rank of a returned size is within about 1.7% of the trades of the exact one's.
+    """
+    merged = sketches.groupBy("ticker", period.alias(name)).agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    return merged.select(
+        "ticker",
+        name,
+        F.kll_sketch_get_n_bigint("sketch").alias("n"),
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5)).alias("p50"),
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.99)).alias("p99"),
+    )

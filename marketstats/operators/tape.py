@@ -212,3 +212,84 @@ def session_vwap(trades: DataFrame, exchanges: DataFrame) -> DataFrame:
 def _minute(time: str):
     """Minute of the day of an ``HH:MM`` text."""
     return F.substring(time, 1, 2).cast("int") * 60 + F.substring(time, 4, 2).cast("int")
+
+
+def running_vwap(trades: DataFrame) -> DataFrame:
+    """Per live trade, the shares and VWAP of its ticker's UTC day up to and including it.
+
+    Trades are ordered by ts, then trade_id. Sums run within each minute, and every minute starts from
+    the totals of the day's earlier ones, so a much traded ticker spreads over as many tasks as it has
+    minutes. ``trades`` is read twice and should be stored.
+    """
+    minute = F.floor(F.unix_micros("ts") / 60_000_000)
+    product = F.col("price").cast("decimal(18,6)") * F.col("size").cast("decimal(20,0)")
+    valued = trades.select("trade_id", "ticker", "ts", "price", "size", minute.alias("minute"), product.alias("value"))
+    per_minute = valued.groupBy("ticker", "minute").agg(F.sum("size").alias("size"), F.sum("value").alias("value"))
+    earlier = (
+        Window.partitionBy("ticker", F.floor(F.col("minute") / 1440)).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = per_minute.select(
+        F.col("ticker").alias("of_ticker"),
+        F.col("minute").alias("of_minute"),
+        F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("size_before"),
+        F.coalesce(F.sum("value").over(earlier), F.lit(0)).alias("value_before"),
+    )
+    so_far = Window.partitionBy("ticker", "minute").orderBy("ts", "trade_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = valued.withColumn("size", F.sum("size").over(so_far)).withColumn("value", F.sum("value").over(so_far))
+    same = F.col("ticker").eqNullSafe(F.col("of_ticker")) & (F.col("minute") == F.col("of_minute"))
+    volume = F.col("size") + F.col("size_before")
+    value = F.col("value") + F.col("value_before")
+    return running.join(before, same).select(
+        "trade_id",
+        "ticker",
+        "ts",
+        "price",
+        volume.alias("running_volume"),
+        (value.cast("double") / volume).alias("running_vwap"),
+    )
+
+
+def trading_bursts(trades: DataFrame, pause_seconds: int = 60) -> DataFrame:
+    """Stretches in which a ticker trades without a pause longer than ``pause_seconds``.
+
+    A trade exactly that long after the one before it still belongs to the burst. Trades are first
+    joined into stretches within each hour; only those meet per ticker, so a much traded ticker,
+    whose stretches are long, sends few rows.
+    """
+    pause = pause_seconds * 1_000_000
+
+    def begins(start: Column, end_before: Column) -> Column:
+        return F.coalesce((start - end_before > pause).cast("bigint"), F.lit(1))
+
+    hourly = Window.partitionBy("ticker", "hour").orderBy("at", "trade_id")
+    at = F.unix_micros("ts")
+    timed = trades.select("trade_id", "ticker", "ts", "price", "size", at.alias("at"), F.floor(at / 3_600_000_000).alias("hour"))
+    order = time_then_id()
+    stretches = (
+        timed.withColumn("begins", begins(F.col("at"), F.lag("at").over(hourly)))
+        .withColumn("stretch", F.sum("begins").over(hourly))
+        .groupBy("ticker", "hour", "stretch")
+        .agg(
+            F.min("ts").alias("started"),
+            F.max("ts").alias("ended"),
+            F.count(F.lit(1)).alias("trades"),
+            F.sum("size").alias("volume"),
+            F.min_by("price", order).alias("open"),
+            F.max_by("price", order).alias("close"),
+        )
+    )
+    whole = Window.partitionBy("ticker").orderBy("started")
+    return (
+        stretches.withColumn("begins", begins(F.unix_micros("started"), F.unix_micros(F.lag("ended").over(whole))))
+        .withColumn("burst", F.sum("begins").over(whole))
+        .groupBy("ticker", "burst")
+        .agg(
+            F.min("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.sum("trades").alias("trades"),
+            F.sum("volume").alias("volume"),
+            F.min_by("open", "started").alias("open"),
+            F.max_by("close", "started").alias("close"),
+        )
+        .drop("burst")
+    )

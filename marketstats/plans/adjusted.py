@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstats.operators import adjusted, comovement, liquidity, volatility
+from marketstats.operators import adjusted, comovement, liquidity, risk, volatility
 from marketstats.operators.quality import curated_bars
 from marketstats.sources.sinks import write_table
 from marketstats.sources.tables import read_prices, read_table
@@ -83,3 +83,13 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'return_factors')}/series"
     write_table(comovement.return_series(adjusted_returns(spark, data_dir)), path)
     return comovement.return_factors(spark.read.parquet(path))
+
+
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each share's history cut into periods of steady volatility."""
+    return risk.volatility_regimes(comovement.return_series(adjusted_returns(spark, data_dir)))
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily loss each share should exceed once in 100 sessions, and how past forecasts held."""
+    return risk.value_at_risk(comovement.return_series(adjusted_returns(spark, data_dir)))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketstats.functions.calendar import utc_date
 from marketstats.operators import sketches, tape
 from marketstats.plans import inputs
 from marketstats.plans.inputs import current_bars_sql
+from marketstats.sources.sinks import write_table
 from marketstats.sources.tables import read_trades
 from marketstats.sources.workspace import run_folder
 
@@ -92,6 +94,28 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(read_trades(spark, data_dir))
 
 
+def stored_trades(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The cleaned tape, written once for a job that reads it several times."""
+    return ingest_tape(spark, read_trades(spark, data_dir), f"{run_folder(spark, job)}/clean_trades")
+
+
+def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live trade with its ticker's volume and VWAP of the day up to that moment."""
+    return tape.running_vwap(stored_trades(spark, data_dir, "running_vwap"))
+
+
+def trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a ticker trades without a pause of more than a minute."""
+    return tape.trading_bursts(clean(spark, data_dir))
+
+
+def period_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and week, approximate trade size quantiles merged from stored daily sketches."""
+    path = f"{run_folder(spark, 'size_sketches')}/daily"
+    write_table(sketches.size_sketches(clean(spark, data_dir)), path)
+    return sketches.merged_quantiles(spark.read.parquet(path), F.trunc("date", "week"), "week")
+
+
 # Result SQL (DuckDB over the tables registered as views) ------------------------------
 
 CLEAN_TRADES_SQL = """
@@ -165,3 +189,18 @@ SELECT t.ticker, t.date, t.open AS trade_open, b.open AS vendor_open, t.close AS
        CASE WHEN b.close IS NULL OR b.close = 0 THEN NULL ELSE (t.close - b.close) / b.close END AS close_diff,
        CASE WHEN b.volume IS NULL OR b.volume = 0 THEN NULL ELSE t.volume / b.volume END AS volume_ratio
 FROM t JOIN current_bars b ON t.ticker = b.ticker AND t.date = b.date"""
+
+RUNNING_VWAP_SQL = f"""WITH {CLEAN_TRADES_SQL}
+SELECT trade_id, ticker, ts, price, CAST(SUM(size) OVER day AS BIGINT) AS running_volume,
+       SUM(price * size) OVER day / SUM(size) OVER day AS running_vwap
+FROM clean
+WINDOW day AS (PARTITION BY ticker, CAST(timezone('UTC', ts) AS DATE) ORDER BY ts, trade_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+TRADING_BURSTS_SQL = f"""WITH {CLEAN_TRADES_SQL},
+gaps AS (SELECT *, epoch_us(ts) - LAG(epoch_us(ts)) OVER (PARTITION BY ticker ORDER BY ts, trade_id) AS gap FROM clean),
+numbered AS (SELECT *, COUNT(*) FILTER (WHERE gap IS NULL OR gap > 60000000)
+               OVER (PARTITION BY ticker ORDER BY ts, trade_id ROWS UNBOUNDED PRECEDING) AS burst FROM gaps)
+SELECT ticker, MIN(ts) AS started, MAX(ts) AS ended, COUNT(*) AS trades, CAST(SUM(size) AS BIGINT) AS volume,
+       first(price ORDER BY ts, trade_id) AS open, last(price ORDER BY ts, trade_id) AS close
+FROM numbered GROUP BY ticker, burst"""

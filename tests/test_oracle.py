@@ -45,13 +45,15 @@ CASES = {
     "trade_daily_bars": (tape.trade_daily_bars, tape.TRADE_DAILY_BARS_SQL),
     "trade_minute_bars": (tape.trade_minute_bars, tape.TRADE_MINUTE_BARS_SQL),
     "trade_traded_value": (tape.trade_traded_value, tape.TRADE_TRADED_VALUE_SQL),
+    "running_vwap": (tape.running_vwap, tape.RUNNING_VWAP_SQL),
+    "trading_bursts": (tape.trading_bursts, tape.TRADING_BURSTS_SQL),
     "venue_share": (tape.venue_share, tape.VENUE_SHARE_SQL),
     "late_trade_report": (tape.late_trade_report, tape.LATE_TRADE_REPORT_SQL),
     "bar_reconciliation": (tape.bar_reconciliation, tape.BAR_RECONCILIATION_SQL),
 }
 
 # Sums of products of doubles depend on summation order.
-TOLERANCE = {"trade_daily_bars": 1e-9, "trade_traded_value": 1e-9, "ticker_market_beta": 1e-7}
+TOLERANCE = {"trade_daily_bars": 1e-9, "trade_traded_value": 1e-9, "running_vwap": 1e-9, "ticker_market_beta": 1e-7}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
