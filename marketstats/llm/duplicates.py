@@ -12,9 +12,10 @@ lower case. Two documents are linked if their sets' Jaccard similarity is at lea
    the ``HUBS`` most central members, those with most company over all bands. Up to that size,
    that is every pair; in larger groups the number of pairs stays in proportion to the members.
 4. Candidate pairs are confirmed on their full shingle sets, and the links are connected.
-5. In crowded buckets some members may still stand apart from the rest. Those are compared with
-   all others of their crowd, in blocks of ``BLOCK`` by ``BLOCK`` sets that yield only links, so no
-   link is lost to the choice of hubs.
+5. In crowded buckets some members may still stand apart from the rest. Those are checked by an exact
+   rule: with the shingles of every set in one order, the rarest first, two similar sets share one among
+   their first few. Pages made from one template differ in just those, so they meet no one, and the
+   work stays in proportion to their number. No link is lost to the choice of hubs.
 
 A text with fewer words than a shingle is its whole sequence as one shingle. Null and empty
 texts, and rows without an id, are linked with nothing and kept. Rows that share an id share
@@ -23,6 +24,8 @@ its component.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +42,7 @@ BANDS = 20
 BAND_VALUES = 3
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 HUBS = 8
-BLOCK = 256
+COUNTERS = 1 << 20  # of shingles, by hash, to tell rare ones from common ones
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = "n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"
@@ -131,9 +134,9 @@ def _candidates(members: DataFrame) -> DataFrame:
         .select("band", F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
     )
     sizes_fit = 100 * F.least("n_shingles", "hub_shingles") >= SIMILARITY * F.greatest("n_shingles", "hub_shingles")
-    # Joining stored tables lets Spark split a band that many documents share over several tasks.
+    # Joining stored tables by sorting lets Spark split a band that many documents share over several tasks.
     return (
-        members.join(stored(hubs, "duplicate-hubs"), "band")
+        members.join(stored(hubs, "duplicate-hubs").hint("merge"), "band")
         .where((F.col("doc_id") != F.col("hub")) & sizes_fit)
         .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
         .distinct()
@@ -157,31 +160,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.withColumn("common", shared("set_a", "set_b")).where(similar).select("a", "b")
 
 
-def _block_links(block: pa.Table) -> pa.Table:
-    """Links between the apart and the other members of one block, one per component reached."""
-    apart = np.array(block["apart"].to_pylist(), dtype=bool)
-    ids, component = block["doc_id"].to_numpy(), block["component"].to_numpy()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["set"]]
-    sizes = np.array([x.size for x in sets])
-    others = np.flatnonzero(~apart)
-    links: list[tuple[int, int]] = []
-    if others.size:
-        values = np.concatenate([sets[i] for i in others])
-        order = np.argsort(values)
-        values, owner = values[order], np.repeat(np.arange(others.size), sizes[others])[order]
-        for i in np.flatnonzero(apart):
-            low, high = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], side="right")
-            span = high - low
-            at = np.repeat(low - np.cumsum(span) + span, span) + np.arange(span.sum())
-            common = np.bincount(owner[at], minlength=others.size)
-            near = others[100 * common >= SIMILARITY * (sizes[i] + sizes[others] - common)]
-            near = near[component[near] != component[i]]
-            links += [(int(ids[i]), int(ids[near[k]])) for k in np.unique(component[near], return_index=True)[1]]
-    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
-
-
-def _links_of_apart(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that hubs missed: crowd members outside their crowd's main component, against all others."""
+def _counted(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle, by counter; shingles may share one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for x in batch.column("set"):
+                total += np.bincount((np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "n"])
+
+    found = sets.select("set").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(COUNTERS, dtype=np.int64)
+    out[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def rarest(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles that a set at least as similar as wanted has to share one of, the rarest first.
+
+    All of them are for sets that are not larger than this one; for those that are not smaller, the
+    first few, as told, are enough.
+    """
+    size = values.size
+    all_needed = size - -(-SIMILARITY * size // 100) + 1
+    few_needed = size - -(-2 * SIMILARITY * size // (100 + SIMILARITY)) + 1
+    order = np.lexsort((values, counts[(values % np.uint64(COUNTERS)).astype(np.int64)]))
+    return values[order[:all_needed]], few_needed
+
+
+def _rarest(counts: np.ndarray):
+    @F.arrow_udf("few int, shingles array<bigint>")
+    def first(sets: pa.Array) -> pa.Array:
+        found = [rarest(np.frombuffer(x.as_buffer(), np.uint64), counts) for x in sets]
+        columns = [pa.array([n for _, n in found], pa.int32()), pa.array([x.view(np.int64) for x, _ in found], pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["few", "shingles"])
+
+    return first
+
+
+def _pairs_of_apart(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that hubs may have missed: crowd members outside their crowd's main component, and others."""
     crowded = members.where(F.col("size") > HUBS + 1).select("band", "doc_id")
     first = crowded.groupBy("band").agg(F.min("doc_id").alias("b"))
     crowds = components(crowded.join(first, "band").select(F.col("doc_id").alias("a"), "b"))
@@ -195,26 +215,31 @@ def _links_of_apart(members: DataFrame, groups: DataFrame, sets: DataFrame) -> D
     )
     counts = placed.groupBy("crowd", "component").count()
     main = counts.groupBy("crowd").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"),
-        F.ceil(F.sum("count") / BLOCK).alias("blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("apart_blocks"),
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components")
+    )
+    standing = placed.join(main.where("components > 1"), "crowd").select(
+        "doc_id", "component", (F.col("component") != F.col("main")).alias("apart")
     )
-    sized = placed.join(main.where("apart_blocks > 0"), "crowd").join(sets, "doc_id")
-    columns = ["crowd", "doc_id", "component", "set"]
-    place = F.xxhash64("doc_id")
-    apart = sized.where("component <> main").select(
-        *columns,
-        F.lit(True).alias("apart"),
-        F.pmod(place, "apart_blocks").alias("i"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("j"),
+    standing = stored(standing.join(sets, "doc_id"), "duplicate-apart")
+    first = standing.select(
+        "doc_id", "component", "apart", (F.length("set") / 8).cast("bigint").alias("size"), _rarest(_counted(standing))("set").alias("first")
+    ).select("doc_id", "component", "apart", "size", "first.few", F.posexplode("first.shingles").alias("place", "shingle"))
+    first = stored(first.withColumn("leads", F.col("place") < F.col("few")).drop("few", "place"), "duplicate-rarest")
+    # Most shingles stand in one component alone: nothing new can come of them.
+    met = first.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    first = stored(first.join(met.where("least < greatest").select("shingle"), "shingle"), "duplicate-met")
+    own, other = first.where("apart").alias("own"), first.alias("other")
+    larger, smaller = F.greatest("own.size", "other.size"), F.least("own.size", "other.size")
+    # The smaller set of a pair has the shared shingle among its leading ones.
+    leads = (F.col("own.leads") & (F.col("own.size") <= F.col("other.size"))) | (
+        F.col("other.leads") & (F.col("other.size") <= F.col("own.size"))
     )
-    others = sized.select(
-        *columns,
-        F.lit(False).alias("apart"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("apart_blocks") - 1)).alias("i"),
-        F.pmod(place, "blocks").alias("j"),
+    met = (F.col("own.shingle") == F.col("other.shingle")) & (F.col("own.component") != F.col("other.component"))
+    return (
+        own.join(other, met & leads & (100 * smaller >= SIMILARITY * larger))
+        .select(F.least("own.doc_id", "other.doc_id").alias("a"), F.greatest("own.doc_id", "other.doc_id").alias("b"))
+        .distinct()
     )
-    return apart.unionByName(others).groupBy("crowd", "i", "j").applyInArrow(_block_links, "a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
@@ -235,7 +260,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     sets = _sets(members, documents, shingle)
     links = stored(_confirmed(_candidates(members), sets), "duplicate-links")
     groups = components(links)
-    missed = _links_of_apart(members, groups, sets)
+    missed = _confirmed(_pairs_of_apart(members, groups, sets), sets)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missed))
     grouped = (
         distinct.select(*same, "doc_id", "copies")
@@ -254,8 +279,24 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     )
 
 
+_LATER = 1 << 62  # stand-in ids begin here, so that such rows come after all others
+
+
 def without_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The documents, all columns, with one left of each group of near-duplicates."""
-    dropped = near_duplicates(documents, shingle).where(~F.col("kept")).select("doc_id")
-    dropped = broadcast_if_small(stored(dropped, "duplicates-dropped"))
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """The documents, all columns, with one left of each group of near-duplicates.
+
+    Rows without an id, and rows with different texts under one id, are documents of their own. Of rows
+    equal in id and text one is left. Rows without any word all stay.
+    """
+    repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    repeated = broadcast_if_small(stored(repeated.select("doc_id", F.lit(True).alias("repeated")), "duplicates-ids"))
+    stand_in = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(_LATER)
+    key = F.when(F.col("doc_id").isNull() | F.col("repeated").isNotNull(), stand_in).otherwise(F.col("doc_id"))
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row")).join(repeated, "doc_id", "left")
+    rows = rows.select(key.alias("doc_id"), "text", "row")
+    dropped = near_duplicates(rows, shingle).where(~F.col("kept")).select("doc_id")
+    dropped = broadcast_if_small(stored(dropped.distinct(), "duplicates-dropped"))
+    left = rows.join(dropped, "doc_id", "left_anti")
+    alone = (F.col("doc_id") < _LATER) | ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    once = left.where(~alone).groupBy("doc_id").agg(F.first("row").alias("row")).select("row")
+    return left.where(alone).select("row").unionByName(once).select("row.*")

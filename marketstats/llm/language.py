@@ -91,6 +91,8 @@ def train(labelled: DataFrame, most_texts: int = MOST_TEXTS) -> LanguageModel:
     texts = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     counted = _sample(texts, most_texts).mapInArrow(_count, "lang string, gram bigint, n bigint")
     table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    if not table.num_rows:
+        return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((0, 0), np.uint16))
     return flatten(
         np.array(table["lang"].to_pylist(), dtype=object), table["gram"].to_numpy(), table["n"].to_numpy()
     )

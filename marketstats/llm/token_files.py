@@ -28,6 +28,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketstats.llm import elias_fano
 from marketstats.llm.tables import bound_batches
@@ -73,14 +74,21 @@ class _Writer:
         return self.name, sizes.size, self.total
 
 
+def bytes_per_id(tokenizer: str, end_id: int = 0) -> int:
+    """2, or 4 where the vocabulary or the end mark has an id beyond 16 bits."""
+    ids = Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=True).values()
+    return 2 if max(end_id, *ids) < 1 << 16 else 4
+
+
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_bytes: int = 2
+    documents: DataFrame, folder: str, tokenizer: str, end_id: int = 0
 ) -> DataFrame:
     """Writes all texts as token files in ascending ``doc_id`` order; returns the index.
 
     ``tokenizer`` is the content of a ``tokenizers`` JSON file. ``folder`` must be storage that
     every executor reaches, given as a path or URI that pyarrow can open, and should be new.
     """
+    id_bytes = bytes_per_id(tokenizer, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done, current = TaskContext.get().partitionId(), [], None
