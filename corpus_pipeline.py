@@ -17,6 +17,8 @@ from marketstats.llm.tables import stored
 from marketstats.sources.tables import read_table
 from marketstats.sources.workspace import run_folder
 
+LEAST_ITEM_WORDS = 8
+
 
 def drop_poor_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on ``labels``, does not reject."""
@@ -31,8 +33,13 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no item of ``benchmark``."""
-    found = contamination.with_matches(documents, read_table(spark, data_dir, "benchmark"), "benchmark_matches")
+    """Documents that contain no item of ``benchmark`` of at least ``LEAST_ITEM_WORDS`` words.
+
+    Shorter items occur by chance: a one-word answer would drop most of the corpus.
+    """
+    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+    items = read_table(spark, data_dir, "benchmark").where(F.size(words) >= LEAST_ITEM_WORDS)
+    found = contamination.with_matches(documents, items, "benchmark_matches")
     return found.where(F.size("benchmark_matches") == 0).select(*documents.columns)
 
 
