@@ -12,10 +12,11 @@ lower case. Two documents are linked if their sets' Jaccard similarity is at lea
    the ``HUBS`` most central members, those with most company over all bands. Up to that size,
    that is every pair; in larger groups the number of pairs stays in proportion to the members.
 4. Candidate pairs are confirmed on their full shingle sets, and the links are connected.
-5. In crowded buckets some members may still stand apart from the rest. Those are checked by an exact
-   rule: with the shingles of every set in one order, the rarest first, two similar sets share one among
-   their first few. Pages made from one template differ in just those, so they meet no one, and the
-   work stays in proportion to their number. No link is lost to the choice of hubs.
+5. In crowded buckets some members may still stand apart from the rest. Those are checked by two exact
+   rules. With the shingles of every set in one order, the rarest first, two similar sets share one among
+   their first few. And if they share no rare one, they have at most as many in common as the one with
+   fewer common shingles has of those. Pages made from one template, or copies with many edits, differ
+   in just the rare ones, so they meet few others. No link is lost to the choice of hubs.
 
 A text with fewer words than a shingle is its whole sequence as one shingle. Null and empty
 texts, and rows without an id, are linked with nothing and kept. Rows that share an id share
@@ -43,6 +44,7 @@ BAND_VALUES = 3
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 HUBS = 8
 COUNTERS = 1 << 20  # of shingles, by hash, to tell rare ones from common ones
+COMMON = 64  # sets that hold a common shingle, at least
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = "n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"
@@ -177,25 +179,27 @@ def _counted(sets: DataFrame) -> np.ndarray:
     return out
 
 
-def rarest(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+def rarest(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int, int, int]:
     """The shingles that a set at least as similar as wanted has to share one of, the rarest first.
 
     All of them are for sets that are not larger than this one; for those that are not smaller, the
-    first few, as told, are enough.
+    first ``few`` are enough. Also how many of them are ``rare``, and how many of the whole set are ``common``.
     """
     size = values.size
     all_needed = size - -(-SIMILARITY * size // 100) + 1
-    few_needed = size - -(-2 * SIMILARITY * size // (100 + SIMILARITY)) + 1
-    order = np.lexsort((values, counts[(values % np.uint64(COUNTERS)).astype(np.int64)]))
-    return values[order[:all_needed]], few_needed
+    few = size - -(-2 * SIMILARITY * size // (100 + SIMILARITY)) + 1
+    own = counts[(values % np.uint64(COUNTERS)).astype(np.int64)]
+    first = np.lexsort((values, own))[:all_needed]
+    return values[first], few, np.count_nonzero(own[first] < COMMON), np.count_nonzero(own >= COMMON)
 
 
 def _rarest(counts: np.ndarray):
-    @F.arrow_udf("few int, shingles array<bigint>")
+    @F.arrow_udf("shingles array<bigint>, few int, rare int, common int")
     def first(sets: pa.Array) -> pa.Array:
         found = [rarest(np.frombuffer(x.as_buffer(), np.uint64), counts) for x in sets]
-        columns = [pa.array([n for _, n in found], pa.int32()), pa.array([x.view(np.int64) for x, _ in found], pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["few", "shingles"])
+        lists = pa.array([x[0].view(np.int64) for x in found], pa.list_(pa.int64()))
+        numbers = [pa.array([x[i] for x in found], pa.int32()) for i in (1, 2, 3)]
+        return pa.StructArray.from_arrays([lists, *numbers], ["shingles", "few", "rare", "common"])
 
     return first
 
@@ -221,10 +225,21 @@ def _pairs_of_apart(members: DataFrame, groups: DataFrame, sets: DataFrame) -> D
         "doc_id", "component", (F.col("component") != F.col("main")).alias("apart")
     )
     standing = stored(standing.join(sets, "doc_id"), "duplicate-apart")
-    first = standing.select(
-        "doc_id", "component", "apart", (F.length("set") / 8).cast("bigint").alias("size"), _rarest(_counted(standing))("set").alias("first")
-    ).select("doc_id", "component", "apart", "size", "first.few", F.posexplode("first.shingles").alias("place", "shingle"))
-    first = stored(first.withColumn("leads", F.col("place") < F.col("few")).drop("few", "place"), "duplicate-rarest")
+    size = (F.length("set") / 8).cast("bigint").alias("size")
+    first = standing.select("doc_id", "component", "apart", size, _rarest(_counted(standing))("set").alias("first"))
+    first = first.select(
+        "doc_id", "component", "apart", "size", "first.*", F.posexplode("first.shingles").alias("place", "shingle")
+    ).select(
+        "doc_id",
+        "component",
+        "apart",
+        "size",
+        "shingle",
+        (F.col("place") < F.col("few")).alias("leads"),
+        # The most this set can share with one that it meets here first.
+        F.when(F.col("place") < F.col("rare"), F.col("size")).otherwise(F.col("common")).alias("most"),
+    )
+    first = stored(first.where(100 * F.col("most") >= SIMILARITY * F.col("size")), "duplicate-rarest")
     # Most shingles stand in one component alone: nothing new can come of them.
     met = first.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
     first = stored(first.join(met.where("least < greatest").select("shingle"), "shingle"), "duplicate-met")
@@ -235,8 +250,9 @@ def _pairs_of_apart(members: DataFrame, groups: DataFrame, sets: DataFrame) -> D
         F.col("other.leads") & (F.col("other.size") <= F.col("own.size"))
     )
     met = (F.col("own.shingle") == F.col("other.shingle")) & (F.col("own.component") != F.col("other.component"))
+    enough = (100 + SIMILARITY) * F.least("own.most", "other.most") >= SIMILARITY * (larger + smaller)
     return (
-        own.join(other, met & leads & (100 * smaller >= SIMILARITY * larger))
+        own.join(other, met & leads & enough & (100 * smaller >= SIMILARITY * larger))
         .select(F.least("own.doc_id", "other.doc_id").alias("a"), F.greatest("own.doc_id", "other.doc_id").alias("b"))
         .distinct()
     )
