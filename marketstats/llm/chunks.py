@@ -2,7 +2,7 @@
 
 Documents are dealt into chunks of bounded size. A chunk has questions about its distinct hashes;
 the answer to each depends on all chunks that ask about the same one. So the questions travel, sorted
-and packed, to where equal hashes meet, and one bit per hash comes back in the same order. However
+and packed, to where equal hashes meet, and one bit or number per hash comes back in the same order. However
 often a word or passage occurs, it is one entry per chunk.
 
 Each chunk splits its hashes over a fixed number of ranges at most (``FAN_OUT``). With more chunks than
@@ -29,7 +29,7 @@ CHUNK_BYTES = 8 << 20
 FAN_OUT = 256  # a power of two
 
 _QUESTION = "asker bigint, part bigint, hashes binary, detail binary"
-_ANSWER = "asker bigint, part bigint, bits binary"
+_ANSWER = "asker bigint, part bigint, found binary"
 
 
 class Route(NamedTuple):
@@ -53,11 +53,26 @@ def route(chunks: int, bits: int) -> Route:
     return Route(bits, -(-wanted // steps), steps)
 
 
+class Reply(NamedTuple):
+    """How the answers to one question travel: one value of type ``dtype`` per hash."""
+
+    dtype: type
+    pack: Callable[[np.ndarray], bytes]
+    unpack: Callable[[bytes, int], np.ndarray]
+
+
+BITS = Reply(
+    dtype=bool,
+    pack=lambda values: np.packbits(values).tobytes(),
+    unpack=lambda data, size: np.unpackbits(np.frombuffer(data, np.uint8), count=size),
+)
+
+
 class Kind(NamedTuple):
     """What is asked about a hash, as an array with a row of details for each.
 
-    ``merge(details, which, size)`` joins the details of equal hashes; ``answer(merged)`` gives the bit for
-    details joined over all chunks; ``passed_on(own, merged, bits)`` the bit for one asker among those merged.
+    ``merge(details, which, size)`` joins the details of equal hashes; ``answer(merged)`` gives the value for
+    details joined over all chunks; ``passed_on(own, merged, found)`` the value for one asker among those merged.
     """
 
     pack: Callable[[np.ndarray], bytes]
@@ -65,6 +80,31 @@ class Kind(NamedTuple):
     merge: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
     answer: Callable[[np.ndarray], np.ndarray]
     passed_on: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    reply: Reply = BITS
+
+
+def pack_counts(values: np.ndarray) -> bytes:
+    """Numbers from zero on, byte plane by byte plane, with as many planes as the greatest needs."""
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + planes.tobytes()
+
+
+def unpack_counts(data: bytes, size: int) -> np.ndarray:
+    values = np.zeros((size, 8), dtype=np.uint8)
+    values[:, : data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], size).T
+    return values.reshape(-1).view("<i8")
+
+
+# Of a hash: how often it occurs in a chunk. The answer is how often it does in all of them.
+TOTALS = Kind(
+    pack=pack_counts,
+    unpack=unpack_counts,
+    merge=lambda counts, which, size: np.bincount(which, weights=counts, minlength=size).astype(np.int64),
+    answer=lambda merged: merged,
+    passed_on=lambda own, merged, found: found,
+    reply=Reply(np.int64, pack_counts, unpack_counts),
+)
 
 
 def questions(way: Route, kind: Kind, step: int, asker: int, hashes: np.ndarray, details: np.ndarray) -> pa.Table:
@@ -81,13 +121,13 @@ def questions(way: Route, kind: Kind, step: int, asker: int, hashes: np.ndarray,
     )
 
 
-def answers(way: Route, step: int, hashes: np.ndarray, table: pa.Table) -> np.ndarray:
-    """The bit that came back for each hash; ranges without an answer have none set."""
-    out = np.zeros(hashes.size, dtype=bool)
+def answers(way: Route, step: int, hashes: np.ndarray, table: pa.Table, reply: Reply = BITS) -> np.ndarray:
+    """The value that came back for each hash; those in ranges without an answer are zero."""
+    out = np.zeros(hashes.size, dtype=reply.dtype)
     parts, cuts = way.cuts(hashes, step)
-    for part, bits in zip(table["part"].to_pylist(), table["bits"].to_pylist(), strict=True):
+    for part, found in zip(table["part"].to_pylist(), table["found"].to_pylist(), strict=True):
         i = np.searchsorted(parts, part)
-        out[cuts[i] : cuts[i + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=cuts[i + 1] - cuts[i])
+        out[cuts[i] : cuts[i + 1]] = reply.unpack(found, cuts[i + 1] - cuts[i])
     return out
 
 
@@ -104,22 +144,22 @@ class _Met:
         self.hashes, self.which = np.unique(np.concatenate(hashes), return_inverse=True)
         self.merged = kind.merge(self.details, self.which, self.hashes.size)
 
-    def replies(self, bits: np.ndarray) -> pa.Table:
-        """One row for each question that has any bit set."""
-        own = self.kind.passed_on(self.details, self.merged[self.which], bits[self.which])
+    def replies(self, found: np.ndarray) -> pa.Table:
+        """One row for each question with an answer other than zero."""
+        own = self.kind.passed_on(self.details, self.merged[self.which], found[self.which])
         rows = [
-            (asker, part, np.packbits(x).tobytes())
+            (asker, part, self.kind.reply.pack(x))
             for asker, part, x in zip(
                 self.table["asker"].to_pylist(), self.table["part"].to_pylist(), np.split(own, self.ends[:-1]), strict=True
             )
             if x.any()
         ]
         types = (pa.int64(), pa.int64(), pa.binary())
-        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["asker", "part", "bits"])
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["asker", "part", "found"])
 
 
 def consult(asked: DataFrame, way: Route, kind: Kind, step: int = 1) -> DataFrame:
-    """(asker, part, bits): the answers to ``asked``, rows of ``questions``."""
+    """(asker, part, found): the answers to ``asked``, rows of ``questions``."""
     if step == way.steps:
 
         def answer(table: pa.Table) -> pa.Table:
@@ -134,7 +174,7 @@ def consult(asked: DataFrame, way: Route, kind: Kind, step: int = 1) -> DataFram
 
     def pass_back(table: pa.Table, found: pa.Table) -> pa.Table:
         met = _Met(table, kind)
-        return met.replies(answers(way, step + 1, met.hashes, found))
+        return met.replies(answers(way, step + 1, met.hashes, found, kind.reply))
 
     # Read by both directions of this step, and by all steps beyond it.
     asked = stored(asked, "corpus-questions")
@@ -147,8 +187,8 @@ def consult(asked: DataFrame, way: Route, kind: Kind, step: int = 1) -> DataFram
     )
 
 
-def deal(documents: DataFrame) -> tuple[DataFrame, int, int]:
-    """``chunk``, ``doc_id``, ``turn`` and ``text`` dealt by chunk; the number of chunks and bytes of text.
+def deal(documents: DataFrame, *more: str) -> tuple[DataFrame, int, int]:
+    """``chunk``, ``doc_id``, ``turn``, ``text`` and ``more`` dealt by chunk; the number of chunks and bytes of text.
 
     Rows without an id are dealt by a hash of their text, which is also their ``turn``: their order
     among each other. Rows with an id have turn 0.
@@ -159,6 +199,6 @@ def deal(documents: DataFrame) -> tuple[DataFrame, int, int]:
     turn = F.when(without_id, F.shiftrightunsigned(F.xxhash64("text"), 1)).otherwise(F.lit(0).cast("bigint"))
     chunk = F.pmod(F.when(without_id, turn).otherwise(F.xxhash64("doc_id")), F.lit(chunks))
     dealt = documents.select(
-        chunk.alias("chunk"), F.col("doc_id").cast("bigint"), turn.alias("turn"), "text"
+        chunk.alias("chunk"), F.col("doc_id").cast("bigint"), turn.alias("turn"), "text", *more
     ).repartition("chunk")
     return dealt, chunks, size

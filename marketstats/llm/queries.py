@@ -74,8 +74,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a model learned from six sevenths of the documents."""
     documents = read_table(spark, data_dir, "documents")
-    model = language_model.train(documents.where(~held_out(7, 2)))
-    scored = language_model.score(documents, model)
+    scored = language_model.score(documents, ~held_out(7, 2))
     return scored.select("doc_id", held_out(7, 2).alias("held_out"), *scored.columns[1:])
 
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -257,17 +258,59 @@ def test_quality_is_told_from_statistics(spark):
     assert quality.train(spark.createDataFrame([("a", 1)], "text string, quality int")) == 1.0
 
 
-def test_base_scores_and_a_proper_model(documents, texts, empty):
-    model = language_model.train(documents)
+def test_base_scores_follow_word_counts(documents, texts, empty):
+    taught = F.col("doc_id") != 4
     tokens = {i: [w.lower() for w in WORD.findall(t or "")] + [None] for i, t in texts.items()}
-    counts = Counter(w for own in tokens.values() for w in own)
+    counts = Counter(w for i, own in tokens.items() if i != 4 for w in own)
     total = sum(counts.values()) + len(counts) + 1
-    for row in language_model.score(documents, model).collect():
-        expected = sum(np.log10((counts[w] + 1) / total) for w in tokens[row.doc_id])
-        assert row.base_score == pytest.approx(expected) and row.score < 0
-    contexts = np.arange(language_model.CLASSES)
-    assert np.allclose(language_model.class_probabilities(model.weights, contexts, contexts).sum(axis=1), 1)
-    assert language_model.score(empty, language_model.train(empty)).count() == 0
+    found = language_model.score(documents, taught).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        own = tokens[row.doc_id]
+        assert row.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / total) for w in own))
+        assert (row.n_tokens, row.n_known) == (len(own), sum(counts[w] > 0 for w in own)) and row.score < 0
+        assert row.train_tokens == sum(counts.values())
+    assert language_model.score(empty, taught).count() == 0
+    untaught = language_model.score(documents, F.lit(None).cast("boolean")).collect()
+    assert all(r.n_known == r.train_tokens == r.base_score == 0 and r.score < 0 for r in untaught)
+
+
+def test_token_probabilities_sum_to_one(spark):
+    known = prose(11, 60).split()
+    taught = [" ".join(random.Random(i).choices(known, k=12)) for i in range(300)]
+    model = language_model.train_classes(spark.createDataFrame([(t,) for t in taught], "text string"))
+    weights, way = np.random.default_rng(1).normal(size=(3, 64)), chunks.route(1, 64)
+
+    def chunk(texts):
+        return language_model.Chunk(pa.table({"text": texts}), way)
+
+    seen = chunk(taught)
+    totals = dict(zip(seen.distinct.tolist(), np.bincount(seen.which.ravel()).tolist(), strict=True))
+    unseen, classes = [], set()
+    for word in prose(12, 5000).upper().replace("A", "Z").split():  # one new word for each class
+        own = int(chunk([word]).keys[0]) % language_model.CLASSES
+        if word.lower() not in known and own not in classes:
+            unseen.append(word)
+            classes.add(own)
+    start = taught[5].split()[:2]
+    for before in ([], start[:1], start, ["neverseen", start[0]], [start[0], "neverseen"]):
+        asked = chunk([" ".join([*before, w]) for w in [*sorted(set(known)), *unseen, ""]])
+        counts = np.array([totals.get(h, 0) for h in asked.distinct.tolist()])[asked.which]
+        firsts = np.cumsum(asked.sizes) - asked.sizes
+        total = asked.probabilities(model, weights, counts)[firsts + len(before)].sum()
+        # Classes without any word here, and the place for unseen words among end marks, keep a little.
+        assert 0.95 < total <= 1 + 1e-9
+
+
+def test_word_features_tell_familiar_texts(spark):
+    phrases = [prose(i, 8) for i in range(40)]
+    rows = [(i, " ".join(random.Random(i).choices(phrases, k=6))) for i in range(200)]
+    shuffled = rows[0][1].split()
+    random.Random(3).shuffle(shuffled)
+    documents = spark.createDataFrame([*rows, (1000, " ".join(shuffled))], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in language_model.score(documents, F.col("doc_id") % 10 != 0).collect()}
+    assert found[0].base_score == pytest.approx(found[1000].base_score)
+    assert found[0].score > found[1000].score + 40
 
 
 def test_held_out_documents_follow_the_checksum(spark):
