@@ -230,22 +230,28 @@ def feed_completeness(
     Expected are the securities listed on the exchange at that date. A ticker is on time when its
     first delivery came before the deadline, ``deadline_hours`` after the start of the session's
     UTC date (06:00 of the next day by default). ``redelivered`` counts tickers delivered at more
-    than one time. The calendar is broadcast after a size check, so the expected tickers are
-    counted where the securities are read.
+    than one time. The expected tickers are the listings up to a date less the delistings before it,
+    counted per date first, so no row is made for a ticker and session.
     """
-    sessions = broadcast_if_small(
-        market_days.where(F.col("status").isin("open", "half")).select("exchange", "date").distinct()
-    )
+    sessions = market_days.where(F.col("status").isin("open", "half")).select("exchange", "date").distinct()
     listed = securities.select("ticker", "exchange", "listed_on", "delisted_on")
     on_list = (F.col("date") >= F.col("listed_on")) & (
         F.col("delisted_on").isNull() | (F.col("date") <= F.col("delisted_on"))
     )
-    expected = (
-        listed.join(sessions, "exchange")
-        .where(on_list)
+    ever = listed.where("exchange IS NOT NULL AND (delisted_on IS NULL OR delisted_on >= listed_on)")
+    changes = ever.select("exchange", F.col("listed_on").alias("date"), F.lit(1).alias("change")).unionByName(
+        ever.select("exchange", F.date_add("delisted_on", 1).alias("date"), F.lit(-1).alias("change"))
+    )
+    per_date = (
+        changes.where("date IS NOT NULL")
+        .unionByName(sessions.withColumn("change", F.lit(0)).withColumn("session", F.lit(True)), allowMissingColumns=True)
         .groupBy("exchange", "date")
-        .agg(F.count(F.lit(1)).alias("expected"))
+        .agg(F.sum("change").alias("change"), F.max("session").alias("session"))
     )
+    so_far = F.sum("change").over(Window.partitionBy("exchange").orderBy("date"))
+    expected = per_date.select("exchange", "date", "session", so_far.alias("expected")).where(
+        "session AND expected > 0"
+    ).drop("session")
     deliveries = prices.groupBy("ticker", "date").agg(
         F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
     )

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketstats.operators.bars import BAR_ORDER, latest_per_key
-from marketstats.operators.quality import CURATED_ORDER, good_rows, quarantined_rows
+from marketstats.operators.quality import CURATED_ORDER, good_rows, quarantined_rows, rejection_reason
 from marketstats.plans.inputs import RETURN_SQL
 from marketstats.sources.schemas import PRICE_SCHEMA
 from marketstats.sources.tables import read_prices
@@ -87,18 +87,42 @@ class CuratedBarTable:
         batch again changes nothing, and batches commute. With a quarantine folder, the batch's
         rejected rows are written under ``batch=<batch_id>`` (replaced, never appended, when the
         same batch is replayed). Returns the months the batch touched.
+
+        Unless it replaces the table, the batch is evaluated once: its checked rows are written to
+        the shared folder, and everything after reads them there.
         """
         batch = batch.select(*PRICE_SCHEMA.fieldNames())
-        if self.quarantine is not None:
-            tag = str(batch_id if batch_id is not None else uuid.uuid4().hex)
-            quarantined_rows(batch).write.mode("overwrite").parquet(f"{self.quarantine}/batch={tag}")
-        good = self._keep(batch)
+        tag = str(batch_id if batch_id is not None else uuid.uuid4().hex)
         if replace:
-            bars = latest_per_key(good, order=self.order).withColumn(PARTITION, _month())
+            self._set_aside(quarantined_rows(batch), tag)
+            bars = latest_per_key(self._keep(batch), order=self.order).withColumn(PARTITION, _month())
             bars.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
             return []
         self.finish_swaps()
-        months = self.touched_months(good)
+        folder = run_folder(self.spark, "delivered-batch")
+        try:
+            checked, months = self._checked(batch, f"{folder}/rows")
+            self._set_aside(checked.where("reason IS NOT NULL"), tag)
+            return self._merge_good(checked.where("reason IS NULL").drop("reason"), months)
+        finally:
+            _delete(self.spark, folder)
+
+    def _set_aside(self, rejected: DataFrame, tag: str) -> None:
+        if self.quarantine is not None:
+            rejected.write.mode("overwrite").parquet(f"{self.quarantine}/batch={tag}")
+
+    def _checked(self, batch: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
+        """The batch as written once, with ``reason`` for rejected rows, and the months of the others.
+
+        The months are a handful of values, bounded by the calendar.
+        """
+        reason = rejection_reason() if self.validate else F.when(F.col("ticker").isNull(), "no_ticker")
+        checked, seen = batch.withColumn("reason", reason), Observation()
+        month = F.when(F.col("reason").isNull(), _month())
+        checked.observe(seen, F.collect_set(month).alias("months")).write.parquet(path)
+        return self.spark.read.schema(checked.schema).parquet(path), sorted(seen.get["months"])
+
+    def _merge_good(self, good: DataFrame, months: list[str]) -> list[str]:
         if not months:
             return []
         exists = self.exists()
@@ -147,11 +171,6 @@ class CuratedBarTable:
                 done, _ = _path(self.spark, f"{staging}/_DONE")
                 files.create(done).close()
 
-    @staticmethod
-    def touched_months(rows: DataFrame) -> list[str]:
-        """The months a batch touches: a handful of values, bounded by the calendar."""
-        return sorted(r[0] for r in rows.select(_month()).distinct().collect())
-
     def read_partitions(self, months: list[str]) -> DataFrame:
         return (
             self.spark.read.parquet(self.path)
