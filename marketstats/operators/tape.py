@@ -37,33 +37,51 @@ def traded_value(price: str = "price", size: str = "size") -> Column:
     return F.sum(product).cast("double")
 
 
-def reduce_trades(tape: DataFrame) -> DataFrame:
-    """Per trade_id: the cleaned trade plus ``cancelled`` and ``last_reported_at``.
+def message_parts(tape: DataFrame) -> DataFrame:
+    """Per message, what it says about its trade, in a form that ``merge_parts`` reduces."""
+    is_k = _flag(CORRECTION)
+    return tape.select(
+        "trade_id",
+        F.struct("reported_at", is_k.alias("k"), "ticker", "ts", "venue").alias("first"),
+        F.struct("reported_at", is_k.alias("k"), "price", "size").alias("last"),
+        _flag(CANCEL).alias("cancelled"),
+        is_k.alias("corrected"),
+    )
 
-    Min and max merge in any order, so the same reduction also runs as a streaming
-    aggregation whose state is one small row per trade.
+
+def merge_parts(parts: DataFrame, *others: Column) -> DataFrame:
+    """One part per trade_id, from those of its messages or of groups of them; ``others`` are more aggregates.
+
+    Min and max merge in any order, so parts of messages already reduced can be merged again.
     """
-    is_k = _flag(CORRECTION)
-    first = F.min(F.struct("reported_at", is_k.alias("k"), "ticker", "ts", "venue"))
-    last = F.max(F.struct("reported_at", is_k.alias("k"), "price", "size"))
-    trades = tape.groupBy("trade_id").agg(
-        first.alias("first"),
-        last.alias("last"),
-        F.max(_flag(CANCEL)).alias("cancelled"),
-        F.max(is_k).alias("corrected"),
+    return parts.groupBy("trade_id").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("cancelled").alias("cancelled"),
+        F.max("corrected").alias("corrected"),
+        *others,
     )
-    return trades.select(
-        "trade_id",
+
+
+def reduced_columns() -> list[Column]:
+    """The columns of a reduced trade, taken from its part."""
+    return [
+        F.col("trade_id"),
         F.col("first.ticker").alias("ticker"),
         F.col("first.ts").alias("ts"),
         F.col("last.price").alias("price"),
         F.col("last.size").alias("size"),
         F.col("first.venue").alias("venue"),
-        "corrected",
+        F.col("corrected"),
         F.col("first.reported_at").alias("first_reported_at"),
-        "cancelled",
+        F.col("cancelled"),
         F.col("last.reported_at").alias("last_reported_at"),
-    )
+    ]
+
+
+def reduce_trades(tape: DataFrame) -> DataFrame:
+    """Per trade_id: the cleaned trade plus ``cancelled`` and ``last_reported_at``."""
+    return merge_parts(message_parts(tape)).select(*reduced_columns())
 
 
 CLEAN_COLUMNS = tuple(CLEAN_TRADE_SCHEMA.fieldNames())

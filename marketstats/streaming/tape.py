@@ -1,18 +1,18 @@
 """Streaming jobs over the trade tape.
 
-The per-trade reduction (first message, latest message, cancel and correction flags) is
-kept in Spark's state store, one small row per trade_id, so a message that arrives hours
-after its trade still finds it without rereading the tape. Every batch's changed trades
-are appended to a changelog partitioned by trade date and batch id; the current version of
-a trade is its row from the latest batch. Bars and leaderboards are then recomputed only
-for the dates a batch touches or finalizes.
+Every batch reduces its messages to one row per trade (first message, latest message, cancel and
+correction flags) and appends these versions to a log partitioned by trade date and batch id. Where
+a trade has a version already, the new one starts from it and names the batch it replaces, so a
+message that arrives hours after its trade still finds it. Earlier versions are found by trade id,
+for which a batch reads only the ids of the log, and only where they lie in its own range of ids.
+Bars and leaderboards are then computed only from what a batch changes or finalizes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -23,30 +23,35 @@ from marketstats.operators.topk import top_k
 from marketstats.sources.schemas import TRADE_SCHEMA
 from marketstats.streaming.sources import run_available
 
-_LATEST = ("trade_id", "ticker", "ts", "price", "size", "venue", "corrected",
-           "first_reported_at", "cancelled", "last_reported_at")
-
-CHANGELOG_SCHEMA = (
-    "trade_id bigint, ticker string, ts timestamp, price double, size bigint, venue string, "
-    "corrected boolean, first_reported_at timestamp, cancelled boolean, "
-    "last_reported_at timestamp, trade_date date, batch int"
+_PART = (
+    "trade_id bigint, first struct<reported_at: timestamp, k: boolean, ticker: string, ts: timestamp, venue: string>, "
+    "last struct<reported_at: timestamp, k: boolean, price: double, size: bigint>, cancelled boolean, corrected boolean"
 )
+LOG_SCHEMA = f"{_PART}, replaces int, trade_date date, batch int"
 
 
-class TradeChangelog:
-    """Changed trades per batch, partitioned by trade date (UTC date of ``date_of``) and batch."""
+class TradeLog:
+    """Versions of trades, partitioned by trade date (UTC date of ``date_of``) and batch."""
 
-    def __init__(self, spark: SparkSession, path: str, date_of: str = "ts"):
+    def __init__(self, spark: SparkSession, path: str, date_of: str = "first.ts"):
         self.spark = spark
         self.path = path
         self.date_of = date_of
 
-    def append(self, updates: DataFrame, batch_id: int) -> None:
-        """Write a batch's changed trades; a replayed batch replaces its own first attempt."""
+    def _read(self, folders: str = "") -> DataFrame:
+        """The log, or those of its folders that match; none before the first trade."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).option("basePath", self.path).parquet(f"{self.path}{folders}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def append(self, parts: DataFrame, batch_id: int) -> None:
+        """Merge a batch's parts and write them; a replayed batch replaces its own first attempt."""
         (
-            updates.select(*_LATEST)
+            ops.merge_parts(parts, F.max("replaces").alias("replaces"))
             .withColumn("trade_date", utc_date(self.date_of))
             .withColumn("batch", F.lit(batch_id))
+            .sortWithinPartitions("trade_date", self.date_of)  # so that readers can skip pages by time
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trade_date", "batch")
@@ -54,30 +59,42 @@ class TradeChangelog:
         )
 
     def batch(self, batch_id: int) -> DataFrame:
-        """The trades one batch changed, as written.
-
-        Only that batch's folders are listed (one per trade date it touched), not the whole
-        changelog, so the cost does not grow with the number of batches.
-        """
-        try:
-            return (
-                self.spark.read.option("basePath", self.path)
-                .parquet(f"{self.path}/trade_date=*/batch={batch_id}")
-            )
-        except AnalysisException:
-            # A batch whose messages were all outside the admission rule wrote no folder.
-            return self.spark.createDataFrame([], CHANGELOG_SCHEMA)
-
-    def current(self, dates=None) -> DataFrame:
+        """The versions one batch wrote. Only its own folders are listed, one per trade date it touched."""
+        return self._read(f"/trade_date=*/batch={batch_id}")
+
+    def earlier(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The latest version before ``batch_id`` of every trade that has one of ``messages``."""
+        none = self.spark.createDataFrame([], LOG_SCHEMA)
+        low, high = messages.agg(F.min("trade_id"), F.max("trade_id")).first()
+        if batch_id == 0 or low is None:
+            return none
+        log = self._read().where((F.col("batch") < batch_id) & F.col("trade_id").between(low, high))
+        found = (
+            log.select("trade_id", "batch")
+            .join(messages.select("trade_id"), "trade_id", "left_semi")
+            .groupBy("trade_id")
+            .agg(F.max("batch").alias("batch"))
+        )
+        # Written first: once their number is known, the few versions needed are read without a shuffle.
+        path = f"{self.path}_found/batch={batch_id}"
+        found.select("trade_id", F.col("batch").alias("version")).write.mode("overwrite").parquet(path)
+        found = self.spark.read.schema("trade_id bigint, version int").parquet(path)
+        since = found.agg(F.min("version")).first()[0]
+        if since is None:
+            return none
+        same = (log["trade_id"] == found["trade_id"]) & (log["batch"] == found["version"])
+        return log.where(F.col("batch") >= since).join(broadcast_if_small(found), same, "left_semi")
+
+    def current(self, dates: Column | None = None) -> DataFrame:
         """The latest version of every trade, optionally only of trade dates matching ``dates``.
 
         ``dates`` is a Column predicate on ``trade_date``; it prunes partitions.
         """
-        log = self.spark.read.parquet(self.path)
+        log = self._read()
         if dates is not None:
             log = log.where(dates)
-        latest = log.groupBy("trade_id").agg(F.max_by(F.struct(*_LATEST), "batch").alias("t"))
-        return latest.select("t.*")
+        replaced = log.where(F.col("replaces").isNotNull()).select("trade_id", F.col("replaces").alias("batch"))
+        return log.join(broadcast_if_small(replaced), ["trade_id", "batch"], "left_anti")
 
 
 class StreamClock:
@@ -126,39 +143,46 @@ def _micros(delta: dt.timedelta) -> int:
 
 
 def _batch_time(updates: DataFrame) -> int | None:
-    return updates.agg(F.max(F.unix_micros("last_reported_at"))).first()[0]
+    return updates.agg(F.max(F.unix_micros("last.reported_at"))).first()[0]
+
+
+def _live(versions: DataFrame) -> DataFrame:
+    return ops.live(versions.select(*ops.reduced_columns()))
 
 
 class _TradeStream:
-    """Shared plumbing: reduction state, changelog, clock and the foreachBatch loop."""
+    """Shared plumbing: the log of trades, the clock and the foreachBatch loop."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir
-        self.log = TradeChangelog(spark, f"{out_dir}/trades_log")
+        self.log = TradeLog(spark, f"{out_dir}/trades_log")
         self.clock = StreamClock(spark, f"{out_dir}/clock")
         self.checkpoint = f"{out_dir}/_checkpoint"
 
     def admitted(self, messages: DataFrame) -> DataFrame:
         return messages
 
-    def updates(self, messages: DataFrame) -> DataFrame:
-        return ops.reduce_trades(self.admitted(messages))
+    def counted(self, messages: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Those of a batch's messages that count, given the earlier versions of their trades."""
+        return messages
 
-    def process(self, updates: DataFrame, batch_id: int) -> None:
-        # The batch is computed exactly once, by the changelog write; everything after reads
-        # the written partition, so the stateful plan never runs twice for one batch.
-        self.log.append(updates, batch_id)
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        messages = self.admitted(messages)
+        earlier = self.log.earlier(messages, batch_id)
+        new = ops.message_parts(self.counted(messages, earlier)).withColumn("replaces", F.lit(None).cast("int"))
+        old = earlier.withColumn("replaces", F.col("batch")).select(*new.columns)
+        self.log.append(new.unionByName(old), batch_id)
+        # Everything after reads the written versions, so a batch is reduced only once.
         written = self.log.batch(batch_id)
         prev, now = self.clock.advance(batch_id, _batch_time(written))
-        self.after_batch(written, batch_id, prev, now)
+        self.after_batch(written, earlier, batch_id, prev, now)
 
-    def after_batch(self, updates: DataFrame, batch_id: int, prev, now) -> None:
+    def after_batch(self, updates: DataFrame, earlier: DataFrame, batch_id: int, prev, now) -> None:
         pass
 
     def run(self, messages: DataFrame) -> None:
-        writer = self.updates(messages).writeStream.outputMode("update").foreachBatch(self.process)
-        run_available(writer, self.checkpoint)
+        run_available(messages.writeStream.foreachBatch(self.process), self.checkpoint)
 
 
 class TradeDailyBarStream(_TradeStream):
@@ -186,7 +210,7 @@ class TradeDailyBarStream(_TradeStream):
         return _utc(time_us - 1 - _micros(self.grace)).date() - dt.timedelta(days=1)
 
     def _write(self, dates) -> None:
-        bars = ops.trade_daily_bars(ops.live(self.log.current(dates)))
+        bars = ops.trade_daily_bars(_live(self.log.current(dates)))
         (
             bars.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -194,13 +218,14 @@ class TradeDailyBarStream(_TradeStream):
             .parquet(self.bars_path)
         )
 
-    def after_batch(self, updates, batch_id, prev, now) -> None:
+    def after_batch(self, updates, earlier, batch_id, prev, now) -> None:
         if now is None:
             return
         hi = self.final_through(now)
+        lo = self.final_through(prev) if prev is not None else None
         d = F.col("trade_date")
-        since = (d > F.lit(self.final_through(prev))) if prev is not None else F.lit(True)
-        self._write(since & (d <= F.lit(hi)))
+        if lo is None or hi > lo:
+            self._write((d > F.lit(lo)) & (d <= F.lit(hi)) if lo is not None else d <= F.lit(hi))
 
     def flush(self) -> None:
         """Write the bars of every date not yet final (call once the input is complete)."""
@@ -242,15 +267,17 @@ class TradeMinuteBarStream(_TradeStream):
         if hi is not None:
             upper = d <= F.lit(_utc(hi).date())
             dates = upper if dates is None else dates & upper
-        bars = ops.trade_minute_bars(ops.live(self.log.current(dates)))
-        m = F.unix_micros("minute")
+        trades = self.log.current(dates)
+        # Whole minutes, so times can be compared instead: readers then skip what lies outside.
+        ts = F.col("first.ts")
         if lo is not None:
-            bars = bars.where(m > F.lit(lo))
+            trades = trades.where(ts >= F.timestamp_micros(F.lit(lo + _MICROS_PER_MINUTE)))
         if hi is not None:
-            bars = bars.where(m <= F.lit(hi))
+            trades = trades.where(ts < F.timestamp_micros(F.lit(hi + _MICROS_PER_MINUTE)))
+        bars = ops.trade_minute_bars(_live(trades))
         bars.write.mode("overwrite").parquet(f"{self.bars_path}/emitted={tag}")
 
-    def after_batch(self, updates, batch_id, prev, now) -> None:
+    def after_batch(self, updates, earlier, batch_id, prev, now) -> None:
         if now is None:
             return
         lo = self.last_final_minute(prev) if prev is not None else None
@@ -272,8 +299,7 @@ class MostTradedStream(_TradeStream):
 
     Each batch turns the trades it changed into exact deltas per ticker (shares and live
     trades of the new version minus those of the trade's previous version) and adds them to
-    the previous batch's totals, so a batch reads only the changelog of the trade dates it
-    touched and one row per ticker. Versions are keyed by batch id, so a replayed batch
+    the previous batch's totals. Versions are keyed by batch id, so a replayed batch
     computes the same totals.
     """
 
@@ -289,25 +315,13 @@ class MostTradedStream(_TradeStream):
         except AnalysisException:
             return None
 
-    def after_batch(self, updates, batch_id, prev, now) -> None:
-        # The trade dates a batch touches: bounded by the calendar. A batch that changed no
-        # trade still writes its totals, carried forward, so the next batch finds them.
-        dates = [r[0] for r in updates.select("trade_date").distinct().collect()]
-        changed = updates.select("trade_id").distinct()
-        earlier = (
-            self.spark.read.parquet(self.log.path)
-            .where(F.col("trade_date").isin(dates) & (F.col("batch") < batch_id))
-            .join(changed, "trade_id", "left_semi")
-            .groupBy("trade_id")
-            .agg(F.max_by(F.struct("ticker", "size", "cancelled"), "batch").alias("t"))
-            .select("t.*")
-        )
-
+    def after_batch(self, updates, earlier, batch_id, prev, now) -> None:
+        # A batch that changed no trade still writes its totals, carried forward, so the next finds them.
         def contribution(rows: DataFrame, sign: int) -> DataFrame:
             alive = ~F.col("cancelled")
             return rows.select(
-                "ticker",
-                (F.when(alive, F.col("size")).otherwise(0) * sign).alias("volume"),
+                F.col("first.ticker").alias("ticker"),
+                (F.when(alive, F.col("last.size")).otherwise(0) * sign).alias("volume"),
                 (F.when(alive, 1).otherwise(0) * sign).alias("trades"),
             )
 
@@ -337,73 +351,22 @@ class MostTradedStream(_TradeStream):
 COUNTING_WINDOW = dt.timedelta(hours=24)
 
 
-class MessageLog:
-    """Raw tape messages per batch, partitioned by the UTC date they were reported."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def append(self, messages: DataFrame, batch_id: int) -> None:
-        (
-            messages.withColumn("reported_date", utc_date("reported_at"))
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("reported_date", "batch")
-            .parquet(self.path)
-        )
-
-    def between(self, first: dt.date, last: dt.date) -> DataFrame:
-        d = F.col("reported_date")
-        return self.spark.read.parquet(self.path).where((d >= F.lit(first)) & (d <= F.lit(last)))
-
-
 class TradeDedupStream(_TradeStream):
     """Clean live trades; a repeat, cancel or correction counts only within ``window`` of the
-    trade's first report.
-
-    The per-trade reduction runs in the state store over every message, which is exact for
-    each trade whose messages all arrive within the window (first and last report times are
-    part of the state). A second stream logs the raw messages by report date; the few trades
-    with a message beyond their window are recomputed from that log, reading only the report
-    dates of their window.
-    """
+    trade's first report."""
 
     def __init__(self, spark: SparkSession, out_dir: str, window: dt.timedelta = COUNTING_WINDOW):
         super().__init__(spark, out_dir)
-        self.log = TradeChangelog(spark, f"{out_dir}/trades_log", date_of="first_reported_at")
-        self.messages = MessageLog(spark, f"{out_dir}/messages")
+        self.log = TradeLog(spark, f"{out_dir}/trades_log", date_of="first.reported_at")
         self.window = window
 
-    def run(self, messages: DataFrame) -> None:
-        super().run(messages)
-        writer = messages.writeStream.foreachBatch(self.messages.append)
-        run_available(writer, f"{self.checkpoint}_messages")
-
-    def _window_end(self, col: str):
-        return F.col(col) + F.expr(f"INTERVAL {int(self.window.total_seconds())} SECONDS")
+    def counted(self, messages: DataFrame, earlier: DataFrame) -> DataFrame:
+        before = earlier.select("trade_id", F.col("first.reported_at").alias("before"))
+        first = F.least("before", F.min("reported_at").over(Window.partitionBy("trade_id")))
+        end = first + F.expr(f"INTERVAL {int(self.window.total_seconds())} SECONDS")
+        # Copies of a message go first, so that no trade has more rows than different messages.
+        distinct = messages.select(*TRADE_SCHEMA.fieldNames()).dropDuplicates()
+        return distinct.join(before, "trade_id", "left").withColumn("end", end).where(F.col("reported_at") <= F.col("end"))
 
     def result(self) -> DataFrame:
-        trades = self.log.current()
-        late = trades.where(F.col("last_reported_at") > self._window_end("first_reported_at"))
-        span = late.agg(
-            F.min(utc_date("first_reported_at")), F.max(utc_date(self._window_end("first_reported_at")))
-        ).first()
-        if span[0] is None:
-            return ops.live(trades)
-        # Trades with a message beyond their window: few, and checked before broadcasting.
-        windows = broadcast_if_small(
-            late.select("trade_id", F.col("first_reported_at").alias("first")), materialize=True
-        )
-        counted = (
-            self.messages.between(span[0], span[1])
-            .select(*(f.name for f in TRADE_SCHEMA.fields))
-            .dropDuplicates()
-            .join(windows, "trade_id")
-            .where(F.col("reported_at") <= self._window_end("first"))
-            .select(*(f.name for f in TRADE_SCHEMA.fields))
-        )
-        redone = ops.reduce_trades(counted)
-        kept = trades.join(late.select("trade_id"), "trade_id", "left_anti")
-        return ops.live(kept.unionByName(redone))
+        return _live(self.log.current())
