@@ -3,7 +3,7 @@
 import os
 
 from marketstats.streaming.sources import tape_stream
-from marketstats.streaming.tape import TradeMinuteBarStream
+from marketstats.streaming.tape import TradeDailyBarStream, TradeMinuteBarStream
 from tests.test_streaming import BATCH_1, BATCH_2, BATCH_3, write_files
 
 
@@ -17,3 +17,8 @@ def run(spark, scratch, kind):
 def test_minute_bars_hold_no_state(spark, scratch):
     job = run(spark, scratch, TradeMinuteBarStream)
     assert not os.path.exists(f"{job.checkpoint}/state")
+
+
+def test_daily_bars_hold_no_state(spark, scratch):
+    job = run(spark, scratch, TradeDailyBarStream)
+    assert not os.path.exists(f"{job.checkpoint}/state")
