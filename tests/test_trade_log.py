@@ -3,7 +3,7 @@
 import os
 
 from marketstats.streaming.sources import tape_stream
-from marketstats.streaming.tape import TradeDailyBarStream, TradeMinuteBarStream
+from marketstats.streaming.tape import TradeDailyBarStream, TradeDedupStream, TradeMinuteBarStream
 from tests.test_streaming import BATCH_1, BATCH_2, BATCH_3, write_files
 
 
@@ -22,3 +22,9 @@ def test_minute_bars_hold_no_state(spark, scratch):
 def test_daily_bars_hold_no_state(spark, scratch):
     job = run(spark, scratch, TradeDailyBarStream)
     assert not os.path.exists(f"{job.checkpoint}/state")
+
+
+def test_deduplication_is_one_stream_without_state(spark, scratch):
+    job = run(spark, scratch, TradeDedupStream)
+    assert not os.path.exists(f"{job.checkpoint}/state")
+    assert not os.path.exists(f"{job.checkpoint}_messages")
