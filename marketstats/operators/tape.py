@@ -241,25 +241,27 @@ def running_vwap(trades: DataFrame) -> DataFrame:
     """
     minute = F.floor(F.unix_micros("ts") / 60_000_000)
     product = F.col("price").cast("decimal(18,6)") * F.col("size").cast("decimal(20,0)")
-    valued = trades.select("trade_id", "ticker", "ts", "price", "size", minute.alias("minute"), product.alias("value"))
-    per_minute = valued.groupBy("ticker", "minute").agg(F.sum("size").alias("size"), F.sum("value").alias("value"))
+    # A key without nulls lets the sums and the join share one exchange of the trades.
+    name = F.coalesce(F.concat(F.lit("="), "ticker"), F.lit(""))
+    keyed = trades.select("trade_id", name.alias("name"), "ts", "price", "size", minute.alias("minute"))
+    per_minute = keyed.groupBy("name", "minute").agg(F.sum("size").alias("size"), F.sum(product).alias("value"))
     earlier = (
-        Window.partitionBy("ticker", F.floor(F.col("minute") / 1440)).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("name", F.floor(F.col("minute") / 1440)).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     )
     before = per_minute.select(
-        F.col("ticker").alias("of_ticker"),
-        F.col("minute").alias("of_minute"),
+        "name",
+        "minute",
         F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("size_before"),
         F.coalesce(F.sum("value").over(earlier), F.lit(0)).alias("value_before"),
     )
-    so_far = Window.partitionBy("ticker", "minute").orderBy("ts", "trade_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("name", "minute").orderBy("ts", "trade_id").rowsBetween(Window.unboundedPreceding, 0)
+    valued = keyed.repartition("name", "minute").withColumn("value", product)
     running = valued.withColumn("size", F.sum("size").over(so_far)).withColumn("value", F.sum("value").over(so_far))
-    same = F.col("ticker").eqNullSafe(F.col("of_ticker")) & (F.col("minute") == F.col("of_minute"))
     volume = F.col("size") + F.col("size_before")
     value = F.col("value") + F.col("value_before")
-    return running.join(before, same).select(
+    return running.join(before, ["name", "minute"]).select(
         "trade_id",
-        "ticker",
+        F.when(F.col("name") != "", F.substr("name", F.lit(2))).alias("ticker"),
         "ts",
         "price",
         volume.alias("running_volume"),

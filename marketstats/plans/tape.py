@@ -9,6 +9,7 @@ from marketstats.functions.calendar import utc_date
 from marketstats.operators import sketches, tape
 from marketstats.plans import inputs
 from marketstats.plans.inputs import current_bars_sql
+from marketstats.sources.schemas import CLEAN_TRADE_SCHEMA
 from marketstats.sources.sinks import write_table
 from marketstats.sources.tables import read_trades
 from marketstats.sources.workspace import run_folder
@@ -96,7 +97,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_trades(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The cleaned tape, written once for a job that reads it several times."""
-    return ingest_tape(spark, read_trades(spark, data_dir), f"{run_folder(spark, job)}/clean_trades")
+    path = f"{run_folder(spark, job)}/clean_trades"
+    write_table(clean(spark, data_dir), path)
+    return spark.read.schema(CLEAN_TRADE_SCHEMA).parquet(path)
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
