@@ -15,9 +15,9 @@ tokens from those before it, and a softmax weighs them:
 All weights are learned by updates that move each by the log ratio of counted to expected, its gradient's
 direction in a size that keeps the likelihood from falling. For the classes, Spark's tasks sum both
 numbers over the whole corpus in each of ``UPDATES`` rounds. The few weights of word features are averages of
-those that ``WEIGHING_CHUNKS`` chunks of the corpus (8 MB of text each) find for themselves. There, a text is
-predicted from the counts of all others in these chunks, as a new text will be from those of the whole corpus.
-A word feature seen more often than any there gets the weight of the most frequent ones.
+those that all chunks of the corpus find for themselves. There, each training text is predicted from the counts
+of all others in the corpus, as a new text will be. A word feature seen more often than any there gets the
+weight of the most frequent ones.
 
 Words and word features have no bound, so their counts stay distributed. Texts are dealt into chunks of
 bounded size; each sends the distinct ones it has, with its training counts, to where equal ones meet,
@@ -38,10 +38,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from marketstats.llm.chunks import TOTALS, Route, answers, consult, deal, questions, route
-from marketstats.llm.tables import stored
+from marketstats.llm.tables import shuffles_removed, stored
 from marketstats.llm.text import Words, batch_words, document_keys, mix
 
 CLASSES = 64
@@ -49,8 +48,8 @@ END = CLASSES - 1  # the class of end marks, also taken to stand before each tex
 FEATURES = 1 << 13
 UPDATES = 10
 MOST_TOKENS = 1 << 21  # tokens a task counts before it passes the counts on
-WEIGHING_CHUNKS = 8
 WEIGHING_UPDATES = 20
+BLOCK = 1 << 16  # tokens for which a task works out probabilities at once
 FEATURE_BITS = 6
 
 _LOW = np.uint64(CLASSES - 1)
@@ -224,9 +223,11 @@ class Chunk:
             distinct, which = _numbered(hashes >> np.uint64(64 - own), own)
             self.which[kind] = which + sum(x.size for x in found)
             found.append(_places(distinct, way, own, kind > 0))
+        del far, near, distinct, which, hashes
         found = np.concatenate(found)
         order = np.argsort(found, kind="stable")
         self.distinct, place = found[order], np.empty(order.size, dtype=np.int32)
+        del found
         place[order] = np.arange(order.size, dtype=np.int32)
         for which in self.which:
             which[:] = place[which]
@@ -242,11 +243,10 @@ class Chunk:
 
     def class_scores(self, model: ClassModel, counts: np.ndarray) -> np.ndarray:
         """The log10 probability of each token, seen ``counts`` times, under the class model."""
-        own = (self.keys & _LOW).astype(np.int64)
-        within = np.log10(counts + 1.0) - np.log10(model.tokens + model.words + 1.0)[own]
-        # The softmax is taken once for each context that occurs here.
-        pairs, pair = np.unique(contexts(self.keys, self.sizes) // CLASSES, return_inverse=True)
-        return within + np.log10(class_probabilities(model.weights, pairs // CLASSES, pairs % CLASSES))[pair, own]
+        pairs = np.arange(CLASSES**2)
+        classes = np.log10(class_probabilities(model.weights, pairs // CLASSES, pairs % CLASSES))
+        classes -= np.log10(model.tokens + model.words + 1.0)
+        return np.log10(counts + 1.0) + classes.ravel()[contexts(self.keys, self.sizes)]
 
     def word_features(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per word feature and token: the digits of how often its words were seen, and the token's share of that."""
@@ -255,19 +255,31 @@ class Chunk:
         both = np.roll(followed[0], 1)
         starts = np.cumsum(self.sizes) - self.sizes
         both[starts] = near[starts]
-        seen = np.stack([near, far, both])
-        return np.frexp(seen)[1], np.stack(followed) / np.maximum(seen, 1)
+        sizes, shares = np.empty((3, token.size), dtype=np.int8), np.empty((3, token.size))
+        for i, seen in enumerate((near, far, both)):
+            sizes[i] = np.frexp(seen)[1]
+            np.divide(followed[i], np.maximum(seen, 1), out=shares[i])
+        return sizes, shares
 
     def probabilities(self, model: ClassModel, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The probability of each token after those before it."""
         sizes, shares = self.word_features(counts)
-        odds = _odds(weights, sizes)
-        return (10 ** self.class_scores(model, counts[0]) + (odds * shares).sum(axis=0)) / (1 + odds.sum(axis=0))
+        out = 10 ** self.class_scores(model, counts[0])
+        for block in _blocks(out.size):
+            odds = _odds(weights, sizes[:, block])
+            out[block] = (out[block] + (odds * shares[:, block]).sum(axis=0)) / (1 + odds.sum(axis=0))
+        return out
+
+
+def _blocks(size: int) -> list[slice]:
+    return [slice(i, i + BLOCK) for i in range(0, size, BLOCK)]
 
 
 def _odds(weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How much each word feature counts beside the class model, which counts one."""
-    return np.where(sizes > 0, np.exp(np.take_along_axis(weights, sizes, axis=1)), 0)
+    odds = np.exp(weights)
+    odds[:, 0] = 0  # words never seen
+    return np.stack([of[size] for of, size in zip(odds, sizes, strict=True)])
 
 
 def _ask(way: Route, bits: int):
@@ -282,29 +294,31 @@ def _ask(way: Route, bits: int):
     return ask
 
 
-def _weigh(way: Route, bits: int, model: ClassModel, times: float):
-    """Weights of word features that suit the texts of one chunk, each predicted from all other texts asked about.
-
-    The whole corpus, from which the class model was learned, has ``times`` as many.
-    """
+def _weigh(way: Route, bits: int, model: ClassModel):
+    """Weights of word features that suit the training texts of one chunk, each predicted from all others."""
 
     def weigh(documents: pa.Table, found: pa.Table) -> pa.Table:
         weights, expected = np.zeros((2, 3, _SIZES))
         if documents.num_rows:
             chunk = Chunk(documents, way, bits)
-            counts = answers(way, 1, chunk.distinct, found, TOTALS.reply)[chunk.which] - chunk.in_own_text()
-            sizes, shares = chunk.word_features(counts)
+            counts = answers(way, 1, chunk.distinct, found, TOTALS.reply)[chunk.which]
+            counts -= chunk.in_own_text()
             taught = np.repeat(documents["taught"].to_numpy(), chunk.sizes)
-            by_class = 10 ** chunk.class_scores(model, np.maximum(counts[0], 0) * times)[taught]
-            sizes, shares = sizes[:, taught], shares[:, taught]
+            # Texts that don't teach are not in the counts, and not predicted here.
+            np.maximum(counts, 0, out=counts)
+            sizes, shares = (x[:, taught] for x in chunk.word_features(counts))
+            by_class = 10 ** chunk.class_scores(model, counts[0])[taught]
+            del chunk, counts
             for _ in range(WEIGHING_UPDATES):
-                odds = _odds(weights, sizes)
-                before, after = odds / (1 + odds.sum(axis=0)), odds * shares
-                after /= by_class + after.sum(axis=0)
-                for i in range(3):
-                    expected[i] = np.bincount(sizes[i], weights=before[i], minlength=_SIZES)
-                    counted = np.bincount(sizes[i], weights=after[i], minlength=_SIZES)
-                    weights[i] += np.log((counted + 0.5) / (expected[i] + 0.5)) / 2
+                expected, counted = np.zeros((2, 3, _SIZES))
+                for block in _blocks(by_class.size):
+                    odds = _odds(weights, sizes[:, block])
+                    before, after = odds / (1 + odds.sum(axis=0)), odds * shares[:, block]
+                    after /= by_class[block] + after.sum(axis=0)
+                    for i in range(3):
+                        expected[i] += np.bincount(sizes[i, block], weights=before[i], minlength=_SIZES)
+                        counted[i] += np.bincount(sizes[i, block], weights=after[i], minlength=_SIZES)
+                weights += np.log((counted + 0.5) / (expected + 0.5)) / 2
         feature, size = np.nonzero(expected)
         columns = [pa.array(feature, pa.int32()), pa.array(size, pa.int32()), weights[feature, size], expected[feature, size]]
         return pa.table(columns, names=["feature", "size", "weight", "tokens"])
@@ -342,27 +356,22 @@ def score(documents: DataFrame, taught: Column) -> DataFrame:
     counts alone, ``score`` the model's.
     """
     documents = documents.select("doc_id", "text", F.coalesce(taught, F.lit(False)).alias("taught"))
-    model = train_classes(documents.where("taught"))
-    dealt, chunks, size = deal(documents, "taught")
-    bits, space = size.bit_length() + FEATURE_BITS, min(size.bit_length() + 26, 64)
-
-    def counted(texts: DataFrame, way: Route) -> PandasCogroupedOps:
-        """The texts of each chunk beside what all of ``texts`` count for it."""
-        chunks = texts.groupBy("chunk")
-        found = consult(chunks.applyInArrow(_ask(way, bits), _QUESTION), way, TOTALS)
-        return chunks.cogroup(found.groupBy("asker"))
-
-    some = min(chunks, WEIGHING_CHUNKS)
-    way = route(some, space)
-    own = counted(dealt.where(F.col("chunk") < some), way).applyInArrow(_weigh(way, bits, model, chunks / some), _WEIGHTS)
-    mean = F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")
+    with shuffles_removed(documents.sparkSession):
+        model = train_classes(documents.where("taught"))
+        dealt, chunks, size = deal(documents, "taught")
+        bits = size.bit_length() + FEATURE_BITS
+        # A text has several questions for each token, so their ranges are cut finer than the chunks.
+        way = route(2 * chunks, min(size.bit_length() + 26, 64))
+        texts = dealt.groupBy("chunk")
+        # Read twice: to weigh the word features, and to score.
+        found = stored(consult(texts.applyInArrow(_ask(way, bits), _QUESTION), way, TOTALS), "language-model-counts")
+        counted = texts.cogroup(found.groupBy("asker"))
+        own = counted.applyInArrow(_weigh(way, bits, model), _WEIGHTS)
+        mean = F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")
+        means = own.groupBy("feature", "size").agg(mean.alias("w")).collect()
     weights, seen = np.zeros((3, _SIZES)), np.zeros((3, _SIZES), dtype=bool)
-    for row in own.groupBy("feature", "size").agg(mean.alias("w")).collect():
+    for row in means:
         weights[row.feature, row["size"]], seen[row.feature, row["size"]] = row.w, True
     nearest = np.maximum.accumulate(np.where(seen, np.arange(_SIZES), 0), axis=1)
     weights = np.take_along_axis(weights, nearest, axis=1)
-
-    # One plan: the texts are dealt once, for the questions and for the scores. A text has several questions
-    # for each token, so their ranges are cut finer than the chunks.
-    way = route(2 * chunks, space)
-    return counted(dealt, way).applyInArrow(_score(way, bits, model, weights), _SCORES)
+    return counted.applyInArrow(_score(way, bits, model, weights), _SCORES)

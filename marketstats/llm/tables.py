@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstats.sources.workspace import run_folder
 
 BATCH_ROWS = 1000
 _BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -21,6 +25,17 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_KEY, BATCH_ROWS)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark remove what a query shuffled as soon as the query ends, so that steps don't add up on disk."""
+    before = spark.conf.get(_CLEANUP_KEY, "false")
+    spark.conf.set(_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_KEY, before)
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """``table`` written once as Parquet in the shared folder and read back.
 

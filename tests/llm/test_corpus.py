@@ -313,6 +313,20 @@ def test_word_features_tell_familiar_texts(spark):
     assert found[0].score > found[1000].score + 40
 
 
+def test_word_features_are_weighed_by_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 2000)
+    phrases, words = [prose(i, 8) for i in range(40)], prose(99, 400).split()
+    ids = [r.id for r in spark.range(1500).where("pmod(xxhash64(id), 40) >= 8").limit(300).collect()]
+    others = [r.id for r in spark.range(1500).where("pmod(xxhash64(id), 40) < 8").limit(60).collect()]
+    # Only texts outside the first eight of 40 chunks repeat phrases.
+    rows = [(i, " ".join(random.Random(i).choices(phrases, k=6))[:250].ljust(250, "x")) for i in ids]
+    rows += [(i, " ".join(random.Random(i).choices(words, k=60))[:80].ljust(80, "x")) for i in others]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert chunks.deal(documents)[1] == 40
+    found = {r.doc_id: r for r in language_model.score(documents, F.lit(True)).collect()}
+    assert sum(found[i].score / found[i].n_tokens for i in ids) / len(ids) > -0.7
+
+
 def test_held_out_documents_follow_the_checksum(spark):
     found = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", queries.held_out(7, 2)).collect()
     assert all(held == (zlib.crc32(str(i).encode()) % 7 == 2) for i, held in found)
