@@ -29,6 +29,7 @@ from marketstats.llm import (
     repeats,
     rules,
     token_files,
+    tokens,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -182,6 +183,22 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, texts, scra
         start += len(ids)
 
 
+def test_new_pieces_are_encoded_many_at_a_time():
+    pick = random.Random(4)
+    parts = ["ab", "Z", "19", ".", "'s", " ", "  ", "\n", "\u3000", "\x85", "é", "漢", "<|", "end of"]  # made up
+    texts = [prose(i, 300) for i in range(20)] + ["".join(pick.choices(parts, k=40)) for _ in range(500)]
+    encoder = tokens.Encoder(queries.read_tokenizer())
+    given, encode = [], encoder._encode
+    encoder._encode = lambda some: given.extend(some) or encode(some)
+    raw = [t.encode() for t in texts]
+    offsets = np.concatenate(([0], np.cumsum([len(t) for t in raw])))
+    ids, sizes = encoder.encode(np.frombuffer(b"".join(raw), np.uint8), offsets)
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+    words = {w for t in texts[:20] for w in t.split()}
+    assert len(words) > 3000 and len(given) < len(words) / 2
+
+
 def test_repeated_passages_are_removed(documents, texts, empty):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
