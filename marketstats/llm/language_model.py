@@ -232,14 +232,15 @@ class Chunk:
         for which in self.which:
             which[:] = place[which]
 
-    def in_own_text(self) -> np.ndarray:
-        """How often each counted thing occurs in the token's own text."""
-        offsets, out = np.concatenate(([0], np.cumsum(self.sizes))), np.empty_like(self.which)
-        for row, which in zip(out, self.which, strict=True):
+    def leave_out_own_text(self, counts: np.ndarray) -> None:
+        """Takes from each count what the token's own text adds to it; none falls below zero."""
+        offsets = np.concatenate(([0], np.cumsum(self.sizes)))
+        for row, which in zip(counts, self.which, strict=True):
             keys, _ = document_keys(mix(self.distinct[which]), offsets)
-            _, same, n = np.unique(keys, return_inverse=True, return_counts=True)
-            row[:] = n[same]
-        return out
+            keys, same = _numbered(keys, 64)
+            del keys
+            row -= np.bincount(same)[same]
+            np.maximum(row, 0, out=row)
 
     def class_scores(self, model: ClassModel, counts: np.ndarray) -> np.ndarray:
         """The log10 probability of each token, seen ``counts`` times, under the class model."""
@@ -285,11 +286,13 @@ def _odds(weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _ask(way: Route, bits: int):
     def ask(documents: pa.Table) -> pa.Table:
         chunk = Chunk(documents, way, bits)
-        taught = np.repeat(documents["taught"].to_numpy().astype(float), chunk.sizes)
-        counts = np.zeros(chunk.distinct.size)
+        taught = np.repeat(documents["taught"].to_numpy(), chunk.sizes)
+        counts = np.zeros(chunk.distinct.size, dtype=np.int64)
         for which in chunk.which:
-            counts += np.bincount(which, weights=taught, minlength=counts.size)
-        return questions(way, TOTALS, 1, documents["chunk"][0].as_py(), chunk.distinct, counts.astype(np.int64))
+            counts += np.bincount(which[taught], minlength=counts.size)
+        distinct = chunk.distinct
+        del chunk, which
+        return questions(way, TOTALS, 1, documents["chunk"][0].as_py(), distinct, counts)
 
     return ask
 
@@ -302,21 +305,31 @@ def _weigh(way: Route, bits: int, model: ClassModel):
         if documents.num_rows:
             chunk = Chunk(documents, way, bits)
             counts = answers(way, 1, chunk.distinct, found, TOTALS.reply)[chunk.which]
-            counts -= chunk.in_own_text()
-            taught = np.repeat(documents["taught"].to_numpy(), chunk.sizes)
+            chunk.leave_out_own_text(counts)
             # Texts that don't teach are not in the counts, and not predicted here.
-            np.maximum(counts, 0, out=counts)
+            taught = np.repeat(documents["taught"].to_numpy(), chunk.sizes)
             sizes, shares = (x[:, taught] for x in chunk.word_features(counts))
             by_class = 10 ** chunk.class_scores(model, counts[0])[taught]
             del chunk, counts
+            # What is expected depends on the three sizes alone, so equal ones are worked out once.
+            places = np.ravel_multi_index(tuple(sizes), (_SIZES,) * 3)
+            tokens_of = np.bincount(places, minlength=_SIZES**3)
+            some = np.flatnonzero(tokens_of)
+            tokens_of, kinds = tokens_of[some], np.stack(np.unravel_index(some, (_SIZES,) * 3))
+            # A token that none of its features has seen adds nothing to what is counted.
+            seen = shares.any(axis=0)
+            sizes, shares, by_class = sizes[:, seen], shares[:, seen], by_class[seen]
+            del places, seen
             for _ in range(WEIGHING_UPDATES):
                 expected, counted = np.zeros((2, 3, _SIZES))
+                odds = _odds(weights, kinds)
+                before = odds / (1 + odds.sum(axis=0)) * tokens_of
+                for i in range(3):
+                    expected[i] = np.bincount(kinds[i], weights=before[i], minlength=_SIZES)
                 for block in _blocks(by_class.size):
-                    odds = _odds(weights, sizes[:, block])
-                    before, after = odds / (1 + odds.sum(axis=0)), odds * shares[:, block]
+                    after = _odds(weights, sizes[:, block]) * shares[:, block]
                     after /= by_class[block] + after.sum(axis=0)
                     for i in range(3):
-                        expected[i] += np.bincount(sizes[i, block], weights=before[i], minlength=_SIZES)
                         counted[i] += np.bincount(sizes[i, block], weights=after[i], minlength=_SIZES)
                 weights += np.log((counted + 0.5) / (expected + 0.5)) / 2
         feature, size = np.nonzero(expected)

@@ -344,6 +344,16 @@ def test_word_features_are_weighed_by_all_texts(spark, monkeypatch):
     assert sum(found[i].score / found[i].n_tokens for i in ids) / len(ids) > -0.7
 
 
+def test_a_text_is_left_out_of_its_own_counts():
+    texts = ["a b a b c", "a b", None, "b b b"]
+    chunk = language_model.Chunk(pa.table({"text": pa.chunked_array([texts])}), chunks.route(1, 40), 36)
+    counts = np.bincount(chunk.which.ravel())[chunk.which]
+    chunk.leave_out_own_text(counts)
+    words = [[*(t or "").split(), None] for t in texts]
+    others = [sum(o.count(w) for o in words if o is not own) for own in words for w in own]
+    assert counts[0].tolist() == others
+
+
 def test_held_out_documents_follow_the_checksum(spark):
     found = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", queries.held_out(7, 2)).collect()
     assert all(held == (zlib.crc32(str(i).encode()) % 7 == 2) for i, held in found)
