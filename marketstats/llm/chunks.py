@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstats.llm.tables import stored
-from marketstats.llm.text import pack_sorted, unpack_sorted
+from marketstats.llm.text import byte_planes, pack_sorted, unpack_sorted
 
 CHUNK_BYTES = 8 << 20
 FAN_OUT = 256  # a power of two
@@ -32,6 +32,15 @@ _QUESTION = "asker bigint, part bigint, hashes binary, detail binary"
 _ANSWER = "asker bigint, part bigint, found binary"
 
 
+def squeeze(data: bytes) -> bytes:
+    """Packed data as it travels: small from the start, in Python, in the executor and on disk."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
 class Route(NamedTuple):
     """``steps`` splits of the space of ``bits``-bit hashes, each into ``2 ** split`` ranges."""
 
@@ -86,8 +95,7 @@ class Kind(NamedTuple):
 def pack_counts(values: np.ndarray) -> bytes:
     """Numbers from zero on, byte plane by byte plane, with as many planes as the greatest needs."""
     width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + planes.tobytes()
+    return bytes([width]) + byte_planes(values, width)
 
 
 def unpack_counts(data: bytes, size: int) -> np.ndarray:
@@ -115,8 +123,8 @@ def questions(way: Route, kind: Kind, step: int, asker: int, hashes: np.ndarray,
         {
             "asker": pa.array(np.full(parts.size, asker, dtype=np.int64)),
             "part": pa.array(parts),
-            "hashes": pa.array([pack_sorted(hashes[x]) for x in spans], pa.binary()),
-            "detail": pa.array([kind.pack(details[x]) for x in spans], pa.binary()),
+            "hashes": pa.array([squeeze(pack_sorted(hashes[x])) for x in spans], pa.binary()),
+            "detail": pa.array([squeeze(kind.pack(details[x])) for x in spans], pa.binary()),
         }
     )
 
@@ -127,7 +135,7 @@ def answers(way: Route, step: int, hashes: np.ndarray, table: pa.Table, reply: R
     parts, cuts = way.cuts(hashes, step)
     for part, found in zip(table["part"].to_pylist(), table["found"].to_pylist(), strict=True):
         i = np.searchsorted(parts, part)
-        out[cuts[i] : cuts[i + 1]] = reply.unpack(found, cuts[i + 1] - cuts[i])
+        out[cuts[i] : cuts[i + 1]] = reply.unpack(unsqueeze(found), cuts[i + 1] - cuts[i])
     return out
 
 
@@ -136,10 +144,10 @@ class _Met:
 
     def __init__(self, table: pa.Table, kind: Kind) -> None:
         self.table, self.kind = table, kind
-        hashes = [unpack_sorted(x) for x in table["hashes"].to_pylist()]
+        hashes = [unpack_sorted(unsqueeze(x)) for x in table["hashes"].to_pylist()]
         self.ends = np.cumsum([x.size for x in hashes])
         self.details = np.concatenate(
-            [kind.unpack(x, h.size) for x, h in zip(table["detail"].to_pylist(), hashes, strict=True)]
+            [kind.unpack(unsqueeze(x), h.size) for x, h in zip(table["detail"].to_pylist(), hashes, strict=True)]
         )
         self.hashes, self.which = np.unique(np.concatenate(hashes), return_inverse=True)
         self.merged = kind.merge(self.details, self.which, self.hashes.size)
@@ -148,7 +156,7 @@ class _Met:
         """One row for each question with an answer other than zero."""
         own = self.kind.passed_on(self.details, self.merged[self.which], found[self.which])
         rows = [
-            (asker, part, self.kind.reply.pack(x))
+            (asker, part, squeeze(self.kind.reply.pack(x)))
             for asker, part, x in zip(
                 self.table["asker"].to_pylist(), self.table["part"].to_pylist(), np.split(own, self.ends[:-1]), strict=True
             )

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from marketstats.llm.chunks import TOTALS, Route, answers, consult, deal, questions, route
 from marketstats.llm.tables import shuffles_removed, stored
-from marketstats.llm.text import Words, batch_words, document_keys, mix
+from marketstats.llm.text import Words, batch_words, mix
 
 CLASSES = 64
 END = CLASSES - 1  # the class of end marks, also taken to stand before each text
@@ -49,11 +49,13 @@ FEATURES = 1 << 13
 UPDATES = 10
 MOST_TOKENS = 1 << 21  # tokens a task counts before it passes the counts on
 WEIGHING_UPDATES = 20
-BLOCK = 1 << 16  # tokens for which a task works out probabilities at once
-FEATURE_BITS = 6
+BLOCK = 1 << 14  # tokens for which a task works out probabilities at once
+FEATURE_BITS = 5
+KIND_BITS = 3  # of a hash, to tell what is counted
 
 _LOW = np.uint64(CLASSES - 1)
 _END_KEY = np.uint64(0x5DEECE66D1234000) | np.uint64(END)
+_NEAR, _FAR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)  # tell a word's places apart
 _SIZES = 64  # word features are weighed by the number of binary digits of their words' count
 _COUNTS = "context boolean, key bigint, n bigint"
 _QUESTION = "asker bigint, part bigint, hashes binary, detail binary"
@@ -80,17 +82,18 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys, words.offsets[1:], _END_KEY), words.counts + 1
 
 
-def tokens_before(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def tokens_before(keys: np.ndarray, sizes: np.ndarray, end: int = _END_KEY) -> tuple[np.ndarray, np.ndarray]:
     """The tokens two before and one before each; an end mark where the text has none."""
-    far, near = np.full((2, keys.size), _END_KEY)
+    far, near = np.full((2, keys.size), end, dtype=keys.dtype)
     near[1:], far[2:] = keys[:-1], keys[:-2]
-    far[np.cumsum(sizes)[:-1]] = _END_KEY
+    far[np.cumsum(sizes)[:-1]] = end
     return far, near
 
 
 def contexts(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Per token, the classes two and one before it and its own, as one number."""
-    far, near, own = ((x & _LOW).astype(np.int64) for x in (*tokens_before(keys, sizes), keys))
+    own = (keys & _LOW).astype(np.int32)
+    far, near = tokens_before(own, sizes, END)
     return (far * CLASSES + near) * CLASSES + own
 
 
@@ -175,79 +178,104 @@ def train_classes(documents: DataFrame) -> ClassModel:
     return ClassModel(weights.astype(np.float32), class_tokens, class_words)
 
 
+def _ordered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers in ascending order and where each stood; with an index of them, they must fit 64 bits."""
+    index = np.uint64(max(values.size - 1, 1).bit_length())
+    # Number and index in one: plain sorting is several times faster than sorting indices.
+    both = np.sort(values << index | np.arange(values.size, dtype=np.uint64))
+    return both >> index, (both & ((np.uint64(1) << index) - np.uint64(1))).astype(np.int64)
+
+
 def _numbered(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of some numbers of ``bits`` bits in ascending order, and each one's place among them."""
-    index = max(values.size - 1, 1).bit_length()
-    if bits + index > 64:
-        return np.unique(values, return_inverse=True)
-    # Number and index in one: plain sorting is several times faster than sorting indices.
-    both = np.sort(values << np.uint64(index) | np.arange(values.size, dtype=np.uint64))
-    ordered, order = both >> np.uint64(index), both & np.uint64((1 << index) - 1)
+    if bits + max(values.size - 1, 1).bit_length() > 64:
+        coded = pa.array(values).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        order, which = np.argsort(distinct), np.empty(distinct.size, dtype=np.int32)
+        which[order] = np.arange(order.size, dtype=np.int32)
+        return distinct[order], which[coded.indices.to_numpy()]
+    ordered, order = _ordered(values)
     first = np.append(True, ordered[1:] != ordered[:-1])
     which = np.empty(values.size, dtype=np.int32)
     which[order] = np.cumsum(first, dtype=np.int32) - 1
     return ordered[first], which
 
 
-def _places(hashes: np.ndarray, way: Route, bits: int, feature: bool) -> np.ndarray:
-    """Where hashes of ``bits`` bits lie in the space of ``way``; their order stays.
+def _merged(found: list[np.ndarray], bits: list[int], way: Route) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of several kinds in the space of ``way``, ascending, and where those of each kind lie among them.
 
-    In each of its ranges tokens come first, then word features, so that few bits make small gaps.
+    Each of the way's ranges holds one kind after the other, so that they needn't be sorted again and kinds
+    of few bits have small gaps. A kind's own hashes ascend and have ``bits`` bits.
     """
-    low, inner = np.uint64(bits - way.split * way.steps), way.bits - way.split * way.steps
-    start = (hashes >> low) << np.uint64(inner) | np.uint64(feature << inner - 1)
-    return start | hashes & ((np.uint64(1) << low) - np.uint64(1))
+    top = way.split * way.steps
+    ranges = [(x >> np.uint64(b - top)).astype(np.int64) for x, b in zip(found, bits, strict=True)]
+    sizes = np.stack([np.bincount(r, minlength=1 << top) for r in ranges], axis=1)
+    starts = (np.cumsum(sizes) - sizes.ravel()).reshape(sizes.shape)
+    own_starts = np.cumsum(sizes, axis=0) - sizes
+    merged, places = np.empty(sizes.sum(), dtype=np.uint64), []
+    for kind, (hashes, b) in enumerate(zip(found, bits, strict=True)):
+        place = np.repeat((starts - own_starts)[:, kind], sizes[:, kind]) + np.arange(hashes.size)
+        start = ranges[kind].astype(np.uint64) << np.uint64(KIND_BITS) | np.uint64(kind)
+        rest = hashes & ((np.uint64(1) << np.uint64(b - top)) - np.uint64(1))
+        merged[place] = start << np.uint64(way.bits - top - KIND_BITS) | rest
+        places.append(place.astype(np.int32))
+    return merged, places
 
 
 class Chunk:
     """The tokens of a chunk's documents, and the ascending hashes of all that is counted for them.
 
     ``which`` has a row for each kind of count: the token itself, the word two before it as such, then the
-    token with the word before it, with the word two before it, and with both. Hashes are distinct in each kind.
+    token with the word before it, with the word two before it, and with both.
     """
 
     def __init__(self, documents: pa.Table, way: Route, bits: int = 64) -> None:
         rows = [tokens(w) for c in documents["text"].chunks for _, _, w in batch_words(c, lower=True)]
         self.keys, self.sizes = (np.concatenate(x) for x in zip(*rows, strict=True))
+        del rows
         far, near = tokens_before(self.keys, self.sizes)
-        found, self.which = [], np.empty((5, self.keys.size), dtype=np.int32)
+        most = way.bits - KIND_BITS
+        found, own = [], [most, *[min(bits, most)] * 4]
+        self.which = np.empty((5, self.keys.size), dtype=np.int32)
         for kind in range(5):
             if kind == 0:
                 hashes = self.keys
             elif kind == 1:
                 hashes = mix(far + np.uint64(1))
             else:
-                before = (near, far, mix(far) + near)[kind - 2]
-                hashes = mix(mix(before + np.uint64(kind)) + self.keys)
-            own = min(bits, way.bits - 1) if kind else way.bits - 1
-            distinct, which = _numbered(hashes >> np.uint64(64 - own), own)
-            self.which[kind] = which + sum(x.size for x in found)
-            found.append(_places(distinct, way, own, kind > 0))
-        del far, near, distinct, which, hashes
-        found = np.concatenate(found)
-        order = np.argsort(found, kind="stable")
-        self.distinct, place = found[order], np.empty(order.size, dtype=np.int32)
-        del found
-        place[order] = np.arange(order.size, dtype=np.int32)
-        for which in self.which:
+                hashes = self.keys + np.uint64(kind)
+                if kind != 3:
+                    hashes += near * _NEAR
+                if kind != 2:
+                    hashes += far * _FAR
+                hashes = mix(hashes)
+            distinct, self.which[kind] = _numbered(hashes >> np.uint64(64 - own[kind]), own[kind])
+            found.append(distinct)
+        del far, near, distinct, hashes
+        self.distinct, places = _merged(found, own, way)
+        for which, place in zip(self.which, places, strict=True):
             which[:] = place[which]
 
     def leave_out_own_text(self, counts: np.ndarray) -> None:
         """Takes from each count what the token's own text adds to it; none falls below zero."""
-        offsets = np.concatenate(([0], np.cumsum(self.sizes)))
+        texts = np.repeat(np.arange(self.sizes.size, dtype=np.int32), self.sizes)
         for row, which in zip(counts, self.which, strict=True):
-            keys, _ = document_keys(mix(self.distinct[which]), offsets)
-            keys, same = _numbered(keys, 64)
-            del keys
-            row -= np.bincount(same)[same]
-            np.maximum(row, 0, out=row)
-
-    def class_scores(self, model: ClassModel, counts: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token, seen ``counts`` times, under the class model."""
+            some = np.flatnonzero(row > 1)  # whatever was counted once leaves nothing
+            hashes, order = _ordered(which[some].astype(np.uint64))
+            order = some[order]
+            text = texts[order]
+            first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))[: some.size])
+            same = np.diff(np.append(first, some.size))
+            left = np.maximum(row[order] - np.repeat(same, same), 0)
+            row[:] = 0
+            row[order] = left
+
+    def class_model(self, model: ClassModel, counts: np.ndarray) -> np.ndarray:
+        """The probability of each token, seen ``counts`` times, under the class model."""
         pairs = np.arange(CLASSES**2)
-        classes = np.log10(class_probabilities(model.weights, pairs // CLASSES, pairs % CLASSES))
-        classes -= np.log10(model.tokens + model.words + 1.0)
-        return np.log10(counts + 1.0) + classes.ravel()[contexts(self.keys, self.sizes)]
+        classes = class_probabilities(model.weights, pairs // CLASSES, pairs % CLASSES)
+        classes /= model.tokens + model.words + 1.0
+        return (counts + 1.0) * classes.ravel()[contexts(self.keys, self.sizes)]
 
     def word_features(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per word feature and token: the digits of how often its words were seen, and the token's share of that."""
@@ -265,7 +293,7 @@ class Chunk:
     def probabilities(self, model: ClassModel, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The probability of each token after those before it."""
         sizes, shares = self.word_features(counts)
-        out = 10 ** self.class_scores(model, counts[0])
+        out = self.class_model(model, counts[0])
         for block in _blocks(out.size):
             odds = _odds(weights, sizes[:, block])
             out[block] = (out[block] + (odds * shares[:, block]).sum(axis=0)) / (1 + odds.sum(axis=0))
@@ -309,28 +337,39 @@ def _weigh(way: Route, bits: int, model: ClassModel):
             # Texts that don't teach are not in the counts, and not predicted here.
             taught = np.repeat(documents["taught"].to_numpy(), chunk.sizes)
             sizes, shares = (x[:, taught] for x in chunk.word_features(counts))
-            by_class = 10 ** chunk.class_scores(model, counts[0])[taught]
+            by_class = chunk.class_model(model, counts[0])[taught]
             del chunk, counts
-            # What is expected depends on the three sizes alone, so equal ones are worked out once.
+            # What is expected depends on the three sizes alone, so equal ones are worked out once. Tokens are
+            # put in their order, which leaves one sum for each.
             places = np.ravel_multi_index(tuple(sizes), (_SIZES,) * 3)
             tokens_of = np.bincount(places, minlength=_SIZES**3)
             some = np.flatnonzero(tokens_of)
             tokens_of, kinds = tokens_of[some], np.stack(np.unravel_index(some, (_SIZES,) * 3))
             # A token that none of its features has seen adds nothing to what is counted.
-            seen = shares.any(axis=0)
-            sizes, shares, by_class = sizes[:, seen], shares[:, seen], by_class[seen]
-            del places, seen
+            seen = np.flatnonzero(shares.any(axis=0))
+            ordered, order = _ordered(places[seen].astype(np.uint64))
+            seen = seen[order]
+            shares, by_class = shares[:, seen], by_class[seen]
+            first = np.append(True, ordered[1:] != ordered[:-1])[: ordered.size]
+            first[::BLOCK] = True
+            first = np.append(np.flatnonzero(first), ordered.size)
+            repeats, kind = np.diff(first), np.searchsorted(some, ordered[first[:-1]])
+            edges = np.searchsorted(first, [*range(0, ordered.size, BLOCK), ordered.size])
+            del places, seen, ordered, order, sizes
+            after = np.empty((3, kind.size))
             for _ in range(WEIGHING_UPDATES):
                 expected, counted = np.zeros((2, 3, _SIZES))
                 odds = _odds(weights, kinds)
                 before = odds / (1 + odds.sum(axis=0)) * tokens_of
+                for start, end in zip(edges[:-1], edges[1:], strict=True):
+                    block = slice(first[start], first[end])
+                    parts = np.repeat(odds[:, kind[start:end]], repeats[start:end], axis=1)
+                    parts *= shares[:, block]
+                    parts /= by_class[block] + parts.sum(axis=0)
+                    after[:, start:end] = np.add.reduceat(parts, first[start:end] - first[start], axis=1)
                 for i in range(3):
                     expected[i] = np.bincount(kinds[i], weights=before[i], minlength=_SIZES)
-                for block in _blocks(by_class.size):
-                    after = _odds(weights, sizes[:, block]) * shares[:, block]
-                    after /= by_class[block] + after.sum(axis=0)
-                    for i in range(3):
-                        counted[i] += np.bincount(sizes[i, block], weights=after[i], minlength=_SIZES)
+                    counted[i] = np.bincount(kinds[i, kind], weights=after[i], minlength=_SIZES)
                 weights += np.log((counted + 0.5) / (expected + 0.5)) / 2
         feature, size = np.nonzero(expected)
         columns = [pa.array(feature, pa.int32()), pa.array(size, pa.int32()), weights[feature, size], expected[feature, size]]
@@ -374,7 +413,7 @@ def score(documents: DataFrame, taught: Column) -> DataFrame:
         dealt, chunks, size = deal(documents, "taught")
         bits = size.bit_length() + FEATURE_BITS
         # A text has several questions for each token, so their ranges are cut finer than the chunks.
-        way = route(2 * chunks, min(size.bit_length() + 26, 64))
+        way = route(2 * chunks, min(size.bit_length() + 28, 64))
         texts = dealt.groupBy("chunk")
         # Read twice: to weigh the word features, and to score.
         found = stored(consult(texts.applyInArrow(_ask(way, bits), _QUESTION), way, TOTALS), "language-model-counts")

@@ -47,11 +47,12 @@ class Words(NamedTuple):
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit integers, so that every output bit depends on every input bit."""
-    x = x ^ (x >> np.uint64(30))
+    shifted = x >> np.uint64(30)
+    x = x ^ shifted
     x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
+    x ^= np.right_shift(x, np.uint64(27), out=shifted)
     x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
+    x ^= np.right_shift(x, np.uint64(31), out=shifted)
     return x
 
 
@@ -211,14 +212,18 @@ def covered(positions: np.ndarray, length: int, size: int) -> np.ndarray:
     return np.cumsum(change[:size]) > 0
 
 
+def byte_planes(values: np.ndarray, width: int) -> bytes:
+    """The lowest byte of every number, then the next one of every number, up to ``width`` of them."""
+    return b"".join((values >> values.dtype.type(8 * i)).astype(np.uint8).tobytes() for i in range(width))
+
+
 def pack_sorted(values: np.ndarray) -> bytes:
     """Ascending 64-bit integers as their gaps, byte plane by byte plane, so that they compress well."""
     if not values.size:
         return b""
     gaps = np.diff(values)
     width = max((int(gaps.max()).bit_length() + 7) // 8, 1) if gaps.size else 1
-    planes = gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return values[:1].astype("<u8").tobytes() + bytes([width]) + planes.tobytes()
+    return values[:1].astype("<u8").tobytes() + bytes([width]) + byte_planes(gaps, width)
 
 
 def unpack_sorted(data: bytes) -> np.ndarray:

@@ -354,6 +354,18 @@ def test_a_text_is_left_out_of_its_own_counts():
     assert counts[0].tolist() == others
 
 
+def test_counts_are_asked_for_in_few_bytes():
+    texts = [prose(i, 400) for i in range(50)]
+    documents = pa.table({"text": pa.chunked_array([texts]), "taught": [True] * 50, "chunk": [0] * 50})
+    way = chunks.route(8, 50)
+    asked = language_model._ask(way, 20)(documents)
+    chunk = language_model.Chunk(documents, way, 20)
+    assert (chunk.distinct[1:] > chunk.distinct[:-1]).all()
+    met = [chunks.unpack_sorted(chunks.unsqueeze(x)) for x in asked["hashes"].to_pylist()]
+    assert np.concatenate(met).tolist() == chunk.distinct.tolist()
+    assert asked["hashes"].nbytes + asked["detail"].nbytes < 4 * chunk.distinct.size
+
+
 def test_held_out_documents_follow_the_checksum(spark):
     found = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", queries.held_out(7, 2)).collect()
     assert all(held == (zlib.crc32(str(i).encode()) % 7 == 2) for i, held in found)
